@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimcheck.config import DEFAULT, Params
 from claimcheck.operators import clean as C
+from claimcheck.operators import keywords as K
+from claimcheck.operators import organisations as O
 from claimcheck.operators import rollups as R
 from claimcheck.operators import score as S
+from claimcheck.operators import titles as TT
 from claimcheck.sources import tables
 
 
@@ -110,3 +113,83 @@ def sector_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def flow_type_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Risk counts per flow type."""
     return R.flow_type_rollup(_scored(spark, folder, extra=("FlowName",)))
+
+
+
+# -- keyword and organisation analyses -------------------------------------
+
+def keyword_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per keyword: usage and zero-marker rate."""
+    return K.keyword_stats(_clean(spark, folder))
+
+
+def keyword_abuse_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Keywords ranked by zero-marker rate."""
+    return K.keyword_abuse_ranking(K.keyword_stats(_clean(spark, folder)))
+
+
+def keyword_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One-line keyword summary with the most abused keyword."""
+    return K.keyword_summary(_clean(spark, folder))
+
+
+def keyword_year_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Per keyword and year: usage and zero-marker rate."""
+    return K.keyword_year_trends(_clean(spark, folder))
+
+
+def donor_keyword_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per donor and keyword: usage and zero-marker rate."""
+    return K.donor_keyword_usage(_clean(spark, folder))
+
+
+def org_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Suspicion score per donor."""
+    return O.org_stats(_clean(spark, folder))
+
+
+def agency_org_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Suspicion score per reporting agency."""
+    return O.org_stats(_clean(spark, folder, extra=("AgencyName",)), "AgencyName")
+
+
+def org_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Donors ranked by suspicion score."""
+    return O.org_ranking(O.org_stats(_clean(spark, folder)))
+
+
+def org_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One-line summary of the donor suspicion analysis."""
+    return O.org_summary(O.org_stats(_clean(spark, folder)))
+
+
+# -- title tools -------------------------------------------------------------
+
+def normalised_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """ASCII and Unicode normalisation of every distinct raw title."""
+    return TT.normalised_titles(tables.read_activities(spark, folder))
+
+
+def title_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """Detected keywords of every distinct cleaned title."""
+    return TT.title_keywords(_clean(spark, folder))
+
+
+def title_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Title-only risk score of every distinct cleaned title."""
+    return TT.title_risk(_clean(spark, folder))
+
+
+def project_inconsistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule inconsistency per cleaned project (no model)."""
+    return TT.project_inconsistency(_clean(spark, folder)).select(*TT.PROJECT_COLUMNS)
+
+
+def suspicious_projects(spark: SparkSession, folder: str) -> DataFrame:
+    """Inconsistent projects only."""
+    return TT.suspicious_projects(TT.project_inconsistency(_clean(spark, folder)))
+
+
+def title_batch_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch summary of the rule inconsistency over all cleaned projects."""
+    return TT.batch_summary(TT.project_inconsistency(_clean(spark, folder)))

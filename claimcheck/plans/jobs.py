@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimcheck.config import DEFAULT, Params
 from claimcheck.operators import clean as C
+from claimcheck.operators import features as FE
 from claimcheck.operators import keywords as K
 from claimcheck.operators import organisations as O
 from claimcheck.operators import rollups as R
 from claimcheck.operators import score as S
+from claimcheck.operators import text_vectors as TV
 from claimcheck.operators import titles as TT
 from claimcheck.sources import tables
 
@@ -193,3 +195,68 @@ def suspicious_projects(spark: SparkSession, folder: str) -> DataFrame:
 def title_batch_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Batch summary of the rule inconsistency over all cleaned projects."""
     return TT.batch_summary(TT.project_inconsistency(_clean(spark, folder)))
+
+
+# -- features ----------------------------------------------------------------
+
+def _text_features(spark: SparkSession, folder: str) -> DataFrame:
+    return FE.text_features(_clean(spark, folder))
+
+
+def text_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Combined text, keyword score and rule label per cleaned project."""
+    return _text_features(spark, folder).select(*FE.TEXT_FEATURE_COLUMNS)
+
+
+def label_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Positive-label count and rate before training."""
+    return FE.label_rate(_text_features(spark, folder))
+
+
+def anomaly_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight investment-anomaly features, raw and scaled."""
+    return FE.anomaly_features(_clean(spark, folder)).select(*FE.ANOMALY_COLUMNS)
+
+
+def approx_low_investment_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Low-investment flag with an approximate 25th percentile."""
+    return FE.approx_low_investment_flag(_clean(spark, folder))
+
+
+def donor_inflation_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Donor marker features and the inflation label."""
+    return FE.donor_inflation_features(_clean(spark, folder))
+
+
+def fallback_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """80th percentile of the donor marker-reality gap."""
+    return FE.fallback_threshold(FE.donor_inflation_features(_clean(spark, folder)))
+
+
+def custom_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Title length, multi-country recipient and recent-project flags."""
+    return FE.custom_features(_clean(spark, folder, extra=("RecipientName",)))
+
+
+# -- text vectors --------------------------------------------------------------
+
+def _docs(spark: SparkSession, folder: str) -> DataFrame:
+    return TV.with_terms(_text_features(spark, folder))
+
+
+def title_ngrams(spark: SparkSession, folder: str) -> DataFrame:
+    """Terms (words and word pairs) of each project's combined text."""
+    return _docs(spark, folder).select("ProjectTitle", "USD_Commitment", "terms")
+
+
+def vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """The text model's vocabulary."""
+    return TV.vocabulary(_docs(spark, folder)).select(
+        "term", "term_index", "doc_freq", "total_count")
+
+
+def tfidf_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalised TF-IDF weight per project and vocabulary term."""
+    docs = _docs(spark, folder)
+    return TV.tfidf_weights(docs, TV.vocabulary(docs)).select(
+        "ProjectTitle", "USD_Commitment", "term", "tf", "weight")

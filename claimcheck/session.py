@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app: str = "claimcheck",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """Create (or reuse) a session with adaptive execution switched on.
 
     On a cluster the master and resources come from spark-submit; the values
@@ -26,27 +27,36 @@ def build_session(master: str | None = None, app: str = "claimcheck",
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
                .config("spark.ui.enabled", "false"))
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions",
                                  str(shuffle_partitions))
     return builder.getOrCreate()
 
 
+_LOCAL_WORK: dict[int, str] = {}
+
+
 def work_dir(spark: SparkSession) -> str:
     """Folder for checkpoints, saved models and stage outputs.
 
     The cluster names a shared folder in ``spark.checkpoint.dir``; it is read
     from the session and used as it is.  Only when no folder is configured
-    (a local run or a test) is a fresh one made and registered.
+    (a local run or a test) is a fresh one made for this process and
+    registered as the checkpoint folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = tempfile.mkdtemp(prefix="claimcheck-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None)
+    if path:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(path)
+        return path
+    key = id(sc)
+    if key not in _LOCAL_WORK:
+        _LOCAL_WORK[key] = tempfile.mkdtemp(prefix="claimcheck-")
+        sc.setCheckpointDir(_LOCAL_WORK[key])
+    return _LOCAL_WORK[key]
 
 
 def sub_dir(spark: SparkSession, *parts: str) -> str:

@@ -206,7 +206,7 @@ def _kw_count_sql(expr: str, params: Params = DEFAULT) -> str:
     return "(" + " + ".join(f"contains({expr}, '{k}')::INT" for k in params.keywords) + ")"
 
 
-TEXT_FEATURES_SQL = "WITH " + _cleaned_sql() + f""",
+TEXT_FEATURE_CTES = f"""
 tf AS (
   SELECT ProjectTitle, USD_Commitment,
     coalesce(ProjectTitle, '') || ' ' || coalesce(ShortDescription, '') AS combined_text,
@@ -216,6 +216,8 @@ tf AS (
 tf2 AS (SELECT *, CAST({_kw_count_sql('lower(combined_text)')} AS INTEGER) AS env_score FROM tf)
 """
 
+TEXT_FEATURES_SQL = "WITH " + _cleaned_sql() + "," + TEXT_FEATURE_CTES
+
 _TEXT_FEATURES_SELECT = """
 SELECT ProjectTitle, USD_Commitment, combined_text, env_score, total_climate_markers,
   CAST(env_score >= 2 AND total_climate_markers = 0 AS INTEGER) AS text_label
@@ -248,14 +250,19 @@ s AS (
   SELECT avg(log_commitment) AS m1, stddev_samp(log_commitment) AS s1,
     avg(climate_score) AS m2, stddev_samp(climate_score) AS s2,
     quantile_cont(USD_Commitment, 0.25) AS q
-  FROM a)
+  FROM a),
+f AS (
 SELECT ProjectTitle, USD_Commitment, log_commitment, log_disbursement, climate_score,
   marker_investment_ratio,
   coalesce((log_commitment - m1) / nullif(s1, 0), 0.0) AS commitment_zscore,
   coalesce((climate_score - m2) / nullif(s2, 0), 0.0) AS climate_zscore,
   year_normalized,
   CAST(t >= 2 AND USD_Commitment < q AS INTEGER) AS high_marker_low_investment
-FROM a, s
+FROM a, s)
+SELECT *, [""" + ", ".join(
+    f"coalesce(({c} - avg({c}) OVER ()) / nullif(stddev_pop({c}) OVER (), 0), 0.0)"
+    for c in ANOMALY_FEATURES) + """] AS scaled_features
+FROM f
 """
 
 DONOR_INFLATION_FEATURES_SQL = "WITH " + _cleaned_sql() + """,

@@ -299,3 +299,32 @@ def save_metrics(metrics: DataFrame, path: str) -> None:
 
 def model_path(base: str, name: str) -> str:
     return os.path.join(base, "models", name)
+
+
+# Reference SQL (DuckDB dialect) of the rule-score AUC: positives and
+# negatives per distinct score, then the Mann-Whitney count.
+def _rule_score_auc_sql() -> str:
+    from claimcheck.operators.features import TEXT_FEATURE_CTES
+    from claimcheck.operators.score import scoring_ctes
+    return "WITH " + scoring_ctes() + "," + TEXT_FEATURE_CTES + """,
+lab AS (
+  SELECT ProjectTitle, USD_Commitment,
+    CAST(env_score >= 2 AND total_climate_markers = 0 AS INTEGER) AS text_label FROM tf2),
+j AS (
+  SELECT s.risk_score, l.text_label FROM scored_full s
+  JOIN lab l USING (ProjectTitle, USD_Commitment)),
+g AS (
+  SELECT risk_score, count(*) FILTER (WHERE text_label = 1) AS pos,
+    count(*) FILTER (WHERE text_label <> 1) AS neg FROM j GROUP BY risk_score),
+c AS (
+  SELECT *, coalesce(sum(neg) OVER (ORDER BY risk_score
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM g)
+SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+         THEN sum(pos * (below + 0.5 * neg)) / (sum(pos) * sum(neg)) END AS auc,
+  CAST(coalesce(sum(pos), 0) AS BIGINT) AS positives,
+  CAST(coalesce(sum(neg), 0) AS BIGINT) AS negatives
+FROM c
+"""
+
+
+RULE_SCORE_AUC_SQL = _rule_score_auc_sql()

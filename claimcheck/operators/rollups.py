@@ -339,3 +339,8 @@ SELECT pattern_type, count(*) AS count,
        ELSE '보통' END AS severity
 FROM p, n GROUP BY pattern_type
 """
+
+STREAM_DONOR_ROLLUP_SQL = "SELECT donor, total_projects, total_investment, average_investment, " \
+    "risk_score, high_risk_projects, medium_risk_projects, low_risk_projects, " \
+    "high_risk_percentage, text_inconsistency_count, investment_inconsistency_count, " \
+    "excessive_markers_count, overall_risk_level FROM (" + DONOR_ROLLUP_SQL + ")"

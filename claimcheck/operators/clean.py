@@ -94,12 +94,16 @@ def rejected_activities(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:
 KEY = ("ProjectTitle", "USD_Commitment")
 # Ordering that decides which row of a key is kept.
 KEEP_ORDER = ("reported_at", "crs_id", "USD_Disbursement")
+# Raw columns a job may carry from the kept row, in the order in which they
+# break the (rare) ties left after KEEP_ORDER and the project columns.
+EXTRA_ORDER = ("recipient_code", "purpose_code", "FlowName", "AgencyName", "RecipientName")
 
 
 def keep_first(rows: DataFrame, key: Sequence[str] = KEY,
                order: Sequence[str] = KEEP_ORDER,
                payload: Sequence[str] = ()) -> DataFrame:
-    """One row per key: the smallest by ``order``; other columns follow it."""
+    """One row per key: the smallest by ``order``, then by ``payload`` in the
+    given order (nulls first); the payload columns come from that row."""
     key = list(key)
     carried = [c for c in payload if c not in key and c not in order]
     winner = F.min(F.struct(*[F.col(c) for c in (*order, *carried)])).alias("w")
@@ -115,8 +119,10 @@ def clean_activities(raw: DataFrame, params: Params = DEFAULT,
     row as well.
     """
     payload = [c for c in CLEAN_COLUMNS if c not in KEY and c not in KEEP_ORDER]
-    payload += [c for c in extra if c not in payload]
-    kept = keep_first(valid_rows(raw, params), payload=payload)
+    ordered_extra = sorted((c for c in extra if c not in payload),
+                           key=lambda c: (EXTRA_ORDER.index(c) if c in EXTRA_ORDER
+                                          else len(EXTRA_ORDER), c))
+    kept = keep_first(valid_rows(raw, params), payload=[*payload, *ordered_extra])
     return kept.select(*CLEAN_COLUMNS, *[c for c in extra if c not in CLEAN_COLUMNS])
 
 
@@ -203,7 +209,10 @@ valid AS (
   FROM checked WHERE reason IS NULL),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY ProjectTitle, USD_Commitment
-    ORDER BY reported_at, crs_id, USD_Disbursement) AS rn
+    ORDER BY reported_at, crs_id, USD_Disbursement, Year NULLS FIRST, ShortDescription,
+      DonorName, ClimateMitigation, ClimateAdaptation, Environment, Biodiversity,
+      recipient_code NULLS FIRST, purpose_code NULLS FIRST, FlowName NULLS FIRST,
+      AgencyName NULLS FIRST, RecipientName NULLS FIRST) AS rn
   FROM valid),
 cleaned AS (SELECT * FROM ranked WHERE rn = 1)
 """

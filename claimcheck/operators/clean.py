@@ -96,7 +96,8 @@ KEY = ("ProjectTitle", "USD_Commitment")
 KEEP_ORDER = ("reported_at", "crs_id", "USD_Disbursement")
 # Raw columns a job may carry from the kept row, in the order in which they
 # break the (rare) ties left after KEEP_ORDER and the project columns.
-EXTRA_ORDER = ("recipient_code", "purpose_code", "FlowName", "AgencyName", "RecipientName")
+EXTRA_ORDER = ("recipient_code", "purpose_code", "FlowName", "AgencyName", "RecipientName",
+               "SectorName", "PurposeName")
 
 
 def keep_first(rows: DataFrame, key: Sequence[str] = KEY,
@@ -212,7 +213,8 @@ ranked AS (
     ORDER BY reported_at, crs_id, USD_Disbursement, Year NULLS FIRST, ShortDescription,
       DonorName, ClimateMitigation, ClimateAdaptation, Environment, Biodiversity,
       recipient_code NULLS FIRST, purpose_code NULLS FIRST, FlowName NULLS FIRST,
-      AgencyName NULLS FIRST, RecipientName NULLS FIRST) AS rn
+      AgencyName NULLS FIRST, RecipientName NULLS FIRST, SectorName NULLS FIRST,
+      PurposeName NULLS FIRST) AS rn
   FROM valid),
 cleaned AS (SELECT * FROM ranked WHERE rn = 1)
 """

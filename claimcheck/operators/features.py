@@ -38,8 +38,10 @@ def text_features(clean: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """combined_text, keyword score and the rule label of the text model."""
     return (clean
             .withColumn("combined_text", combined_text())
+            .withColumn("_text_lower", F.lower("combined_text"))
             .withColumn("env_score",
-                        keyword_count(F.lower("combined_text"), params.keywords).cast("int"))
+                        keyword_count(F.col("_text_lower"), params.keywords).cast("int"))
+            .drop("_text_lower")
             .withColumn("total_climate_markers", total_markers(fill_null=True).cast("int"))
             .withColumn("text_label",
                         ((F.col("env_score") >= 2) & (F.col("total_climate_markers") == 0))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from claimcheck.config import DEFAULT, Params
 from claimcheck.functions.numbers import percent
-from claimcheck.functions.text import contains_ci
 from claimcheck.operators.score import total_markers
 
 
@@ -24,11 +23,25 @@ def _count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
+LOWER_TITLE = "_title_lower"
+
+
+def with_lower_title(df: DataFrame) -> DataFrame:
+    """Adds the lower-cased raw title once, for all keyword tests."""
+    return df.withColumn(LOWER_TITLE, F.lower(F.col("ProjectTitle")))
+
+
+def keyword_hit(keyword: str) -> Column:
+    """Lower-cased raw title (see ``with_lower_title``) contains the keyword."""
+    return F.coalesce(F.col(LOWER_TITLE).contains(keyword.lower()), F.lit(False))
+
+
 def any_keyword_raw(params: Params = DEFAULT) -> Column:
-    """Raw title contains some keyword, case-insensitively."""
+    """Raw title contains some keyword, case-insensitively (needs
+    ``with_lower_title``)."""
     out = F.lit(False)
     for k in params.keywords:
-        out = out | contains_ci("ProjectTitle", k)
+        out = out | keyword_hit(k)
     return out
 
 
@@ -42,11 +55,11 @@ def keyword_usage(clean: DataFrame, by: Sequence[Column | str] = (),
     aggs = [F.count(F.lit(1)).alias("group_rows"),
             _count_if(any_keyword_raw(params)).alias("group_any")]
     for i, k in enumerate(params.keywords):
-        hit = contains_ci("ProjectTitle", k)
+        hit = keyword_hit(k)
         aggs += [_count_if(hit).alias(f"u{i}"),
                  _count_if(hit & zero).alias(f"g{i}"),
                  F.avg(F.when(hit, F.col("USD_Commitment"))).alias(f"a{i}")]
-    grouped = clean.groupBy(*by).agg(*aggs)
+    grouped = with_lower_title(clean).groupBy(*by).agg(*aggs)
     group_cols = grouped.columns[:len(grouped.columns) - len(aggs)]
     entries = F.explode(F.array(*[
         F.struct(F.lit(k).alias("keyword"), F.lit(i).alias("keyword_index"),
@@ -95,9 +108,9 @@ def keyword_summary(clean: DataFrame, params: Params = DEFAULT) -> DataFrame:
             _count_if(any_keyword_raw(params)).alias("any")]
     ranked = []
     for i, k in enumerate(params.keywords):
-        hit = contains_ci("ProjectTitle", k)
+        hit = keyword_hit(k)
         aggs += [_count_if(hit).alias(f"u{i}"), _count_if(hit & zero).alias(f"g{i}")]
-    one = clean.agg(*aggs)
+    one = with_lower_title(clean).agg(*aggs)
     for i, k in enumerate(params.keywords):
         u, g = F.col(f"u{i}"), F.col(f"g{i}")
         ranked.append(F.struct(

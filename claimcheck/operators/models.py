@@ -131,15 +131,67 @@ class TextModel:
                 .drop("_tf", "_tfidf", "_features", "_raw", "_prob", "_pred"))
 
 
-def feature_stages(terms: list[str], idf: list[float], terms_col: str = "terms"):
-    """Row-local stages from a term list to normalised TF-IDF vectors."""
-    cv = CountVectorizerModel.from_vocabulary(terms, inputCol=terms_col, outputCol="_tf")
-    scale = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="_tf",
-                               outputCol="_tfidf")
-    norm = Normalizer(p=2.0, inputCol="_tfidf", outputCol="_features")
+def feature_stages(terms: list[str], idf: list[float], terms_col: str = "terms",
+                   prefix: str = ""):
+    """Row-local stages from a term list to normalised TF-IDF vectors
+    (output column ``{prefix}_features``)."""
+    cv = CountVectorizerModel.from_vocabulary(terms, inputCol=terms_col,
+                                              outputCol=f"{prefix}_tf")
+    scale = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol=f"{prefix}_tf",
+                               outputCol=f"{prefix}_tfidf")
+    norm = Normalizer(p=2.0, inputCol=f"{prefix}_tfidf", outputCol=f"{prefix}_features")
     return [cv, scale, norm]
 
 
+# A term no tokeniser output can equal (tokens never hold a NUL character);
+# used to pad a short vocabulary to its fixed width.
+_PAD = "\u0000pad"
+
+
+def padded_vocabulary(vocab: DataFrame, width: int) -> tuple[list[str], list[float]]:
+    """Terms and idf of a vocabulary, padded with never-matching terms."""
+    terms, idf, _ = vocabulary_list(vocab)
+    terms, idf = terms[:width], idf[:width]
+    pad = width - len(terms)
+    return terms + [f"{_PAD}{i}" for i in range(pad)], idf + [1.0] * pad
+
+
+def wide_features(clean: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Title-tool feature vector per project: title TF-IDF, description
+    TF-IDF, and label-encoded sector and purpose names (alphabetical codes).
+
+    ``clean`` must carry SectorName and PurposeName of the kept raw row.
+    Vocabularies are fitted on the table itself; widths are fixed
+    (title_features + description_features + 2).
+    """
+    from pyspark.ml.feature import StringIndexer
+    from claimcheck.functions.text import unicode_normalise
+    from claimcheck.operators.text_vectors import vocabulary, with_terms
+    docs = with_terms(clean.withColumn("_title_text", unicode_normalise("ProjectTitle")),
+                      text_col="_title_text", out="title_terms", params=params)
+    docs = with_terms(docs.withColumn("_desc_text", F.coalesce("ShortDescription", F.lit(""))),
+                      text_col="_desc_text", out="desc_terms", params=params).persist()
+    tv = vocabulary(docs.select(F.col("title_terms").alias("terms")),
+                    params.but(vocab_size=params.title_features))
+    dv = vocabulary(docs.select(F.col("desc_terms").alias("terms")),
+                    params.but(vocab_size=params.description_features))
+    t_terms, t_idf = padded_vocabulary(tv, params.title_features)
+    d_terms, d_idf = padded_vocabulary(dv, params.description_features)
+    stages = [*feature_stages(t_terms, t_idf, "title_terms", "title"),
+              *feature_stages(d_terms, d_idf, "desc_terms", "desc"),
+              StringIndexer(inputCol="SectorName", outputCol="sector_index",
+                            stringOrderType="alphabetAsc", handleInvalid="keep"),
+              StringIndexer(inputCol="PurposeName", outputCol="purpose_index",
+                            stringOrderType="alphabetAsc", handleInvalid="keep"),
+              VectorAssembler(inputCols=["title_features", "desc_features", "sector_index",
+                                         "purpose_index"], outputCol="features")]
+    model = Pipeline(stages=stages).fit(docs)
+    out = model.transform(docs)
+    return out.select("ProjectTitle", "USD_Commitment", "features",
+                      F.lit(params.title_features + params.description_features + 2)
+                      .alias("size"))
+
+
 def class_weights(df: DataFrame, label: str) -> DataFrame:
     """Adds ``_w`` = n / (2 * n_label) (balanced classes)."""
     counts = label_counts(df, label)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from claimcheck.config import DEFAULT, Params
 from claimcheck.functions.numbers import percent
-from claimcheck.operators.keywords import any_keyword_raw
+from claimcheck.operators.keywords import any_keyword_raw, with_lower_title
 from claimcheck.operators.score import total_markers
 
 
@@ -38,7 +38,7 @@ def org_stats(clean: DataFrame, org_column: str = "DonorName",
               params: Params = DEFAULT) -> DataFrame:
     """Suspicion per organisation; null organisations are left out."""
     env = any_keyword_raw(params)
-    g = (clean.filter(F.col(org_column).isNotNull())
+    g = (with_lower_title(clean).filter(F.col(org_column).isNotNull())
          .groupBy(F.col(org_column).alias("organization"))
          .agg(F.count(F.lit(1)).alias("total_projects"),
               _count_if(env).alias("env_projects"),

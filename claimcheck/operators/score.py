@@ -57,11 +57,13 @@ def score_projects(clean: DataFrame, params: Params = DEFAULT,
     """
     t = F.col("total_climate_score")
     c = F.col("USD_Commitment")
+    # the normalised title is its own column so the regex runs once per row,
+    # not once per keyword
     flagged = (clean.dropna(subset=list(REQUIRED))
                .withColumn("total_climate_score", total_markers())
+               .withColumn("_title_ascii", ascii_normalise("ProjectTitle"))
                .withColumn("text_inconsistency",
-                           any_keyword(ascii_normalise("ProjectTitle"), params.keywords)
-                           & (t == 0))
+                           any_keyword(F.col("_title_ascii"), params.keywords) & (t == 0))
                .withColumn("investment_inconsistency",
                            (t >= 2) & (c < F.lit(params.investment_threshold)))
                .withColumn("excessive_markers", t >= 4))

@@ -241,3 +241,9 @@ def train_models(spark: SparkSession, folder: str) -> DataFrame:
     metrics = spark.createDataFrame(rows, "model string, metric string, value double, trained boolean")
     M.save_metrics(metrics, os.path.join(base, "metrics"))
     return spark.read.parquet(os.path.join(base, "metrics"))
+
+
+def wide_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Title-tool feature vector (title and description TF-IDF, sector and
+    purpose codes) per cleaned project."""
+    return M.wide_features(cleaned(spark, folder, extra=("SectorName", "PurposeName")))

@@ -28,14 +28,14 @@ def _norm(v):
         return round(v, 6)
     if hasattr(v, "as_integer_ratio") and not isinstance(v, (int, bool)):
         return round(float(v), 6)
-    if isinstance(v, (list, tuple)):
+    if isinstance(v, (list, tuple)) and not hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if hasattr(v, "tolist"):
         return _norm(v.tolist())
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     if hasattr(v, "isoformat"):
         return v.isoformat()
     return v

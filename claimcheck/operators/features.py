@@ -15,6 +15,7 @@ from claimcheck.functions.numbers import round_half_even
 from claimcheck.functions.text import keyword_count
 from claimcheck.operators.score import total_markers
 from claimcheck.operators.selection import exact_quantile
+from claimcheck.session import materialize
 
 ANOMALY_FEATURES = (
     "log_commitment", "log_disbursement", "climate_score", "marker_investment_ratio",
@@ -71,7 +72,8 @@ def _zscore(value: Column, mean: Column, std: Column) -> Column:
 def anomaly_features(clean: DataFrame) -> DataFrame:
     """Eight investment-anomaly features, raw and standard-scaled.
 
-    The raw features are computed row by row.  One aggregate gives the global
+    The needed columns are written once (``materialize``); the raw features
+    are computed row by row from that copy.  One aggregate gives the global
     mean / sample std used by the z-scores, a second (once the flag is known)
     the population mean / std used for scaling; the one-row statistics are
     cross-joined.  The exact 25th percentile of commitment comes from
@@ -80,7 +82,9 @@ def anomaly_features(clean: DataFrame) -> DataFrame:
     c = F.col("USD_Commitment")
     d = F.col("USD_Disbursement")
     t = total_markers(fill_null=True)
-    raw = (clean
+    base = materialize(clean.select("ProjectTitle", "USD_Commitment", "USD_Disbursement",
+                                    *MARKER_COLUMNS))
+    raw = (base
            .withColumn("_t", t)
            .withColumn("log_commitment", F.log1p(c))
            .withColumn("log_disbursement",
@@ -92,7 +96,7 @@ def anomaly_features(clean: DataFrame) -> DataFrame:
     stats = raw.agg(
         F.avg("log_commitment").alias("_m_lc"), F.stddev_samp("log_commitment").alias("_s_lc"),
         F.avg("climate_score").alias("_m_cs"), F.stddev_samp("climate_score").alias("_s_cs"))
-    q25 = exact_quantile(clean, "USD_Commitment", 0.25)
+    q25 = exact_quantile(base, "USD_Commitment", 0.25)
     stats = stats.withColumn("_q25", F.lit(q25).cast("double"))
     feat = (raw.crossJoin(stats)
             .withColumn("commitment_zscore",
@@ -129,8 +133,9 @@ def approx_low_investment_flag(clean: DataFrame, accuracy: int = 100000) -> Data
     partition instead of the exact percentile's full value buffer.
     """
     c = F.col("USD_Commitment")
-    cut = clean.agg(F.percentile_approx(c, 0.25, accuracy).alias("cut"))
-    return (clean.crossJoin(cut)
+    base = materialize(clean.select("ProjectTitle", "USD_Commitment", *MARKER_COLUMNS))
+    cut = base.agg(F.percentile_approx(c, 0.25, accuracy).alias("cut"))
+    return (base.crossJoin(cut)
             .select("ProjectTitle", "USD_Commitment", "cut",
                     ((total_markers(fill_null=True) >= 2) & (c < F.col("cut")))
                     .cast("int").alias("flag")))

@@ -33,6 +33,7 @@ from claimcheck.config import DEFAULT, Params
 from claimcheck.operators.features import INFLATION_FEATURES
 from claimcheck.operators.selection import hash_rank, stratified_quotas
 from claimcheck.operators.text_vectors import DOC_KEY, vocabulary_list
+from claimcheck.session import materialize
 
 
 # -- split and folds ---------------------------------------------------------
@@ -170,7 +171,10 @@ def wide_features(clean: DataFrame, params: Params = DEFAULT) -> DataFrame:
     docs = with_terms(clean.withColumn("_title_text", unicode_normalise("ProjectTitle")),
                       text_col="_title_text", out="title_terms", params=params)
     docs = with_terms(docs.withColumn("_desc_text", F.coalesce("ShortDescription", F.lit(""))),
-                      text_col="_desc_text", out="desc_terms", params=params).persist()
+                      text_col="_desc_text", out="desc_terms", params=params)
+    # both vocabularies and the fitted stages scan the terms: write them once
+    docs = materialize(docs.select("ProjectTitle", "USD_Commitment", "title_terms",
+                                   "desc_terms", "SectorName", "PurposeName"))
     tv = vocabulary(docs.select(F.col("title_terms").alias("terms")),
                     params.but(vocab_size=params.title_features))
     dv = vocabulary(docs.select(F.col("desc_terms").alias("terms")),

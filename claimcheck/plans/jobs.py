@@ -17,6 +17,7 @@ from claimcheck.operators import rollups as R
 from claimcheck.operators import score as S
 from claimcheck.operators import text_vectors as TV
 from claimcheck.operators import titles as TT
+from claimcheck.session import materialize
 from claimcheck.sources import tables
 
 
@@ -249,14 +250,19 @@ def title_ngrams(spark: SparkSession, folder: str) -> DataFrame:
     return _docs(spark, folder).select("ProjectTitle", "USD_Commitment", "terms")
 
 
+def _written_docs(spark: SparkSession, folder: str) -> DataFrame:
+    # terms feed both the vocabulary and the weights: write them once
+    return materialize(_docs(spark, folder).select("ProjectTitle", "USD_Commitment", "terms"))
+
+
 def vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """The text model's vocabulary."""
-    return TV.vocabulary(_docs(spark, folder)).select(
+    return TV.vocabulary(_written_docs(spark, folder)).select(
         "term", "term_index", "doc_freq", "total_count")
 
 
 def tfidf_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Normalised TF-IDF weight per project and vocabulary term."""
-    docs = _docs(spark, folder)
+    docs = _written_docs(spark, folder)
     return TV.tfidf_weights(docs, TV.vocabulary(docs)).select(
         "ProjectTitle", "USD_Commitment", "term", "tf", "weight")

@@ -23,7 +23,7 @@ from claimcheck.operators import isolation_forest as IF
 from claimcheck.operators import models as M
 from claimcheck.operators import text_vectors as TV
 from claimcheck.operators import titles as TT
-from claimcheck.session import sub_dir
+from claimcheck.session import materialize, sub_dir
 from claimcheck.sources import tables
 
 
@@ -49,6 +49,13 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return TV.with_terms(FE.text_features(cleaned(spark, folder)))
 
 
+def written_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents' key, label and terms written once to the shared folder;
+    vocabulary, split, folds and fitting all scan this copy."""
+    return materialize(documents(spark, folder).select(
+        "ProjectTitle", "USD_Commitment", "text_label", "terms"))
+
+
 def _model_dir(spark: SparkSession, folder: str, name: str) -> str:
     return sub_dir(spark, "models", input_fingerprint(folder), name)
 
@@ -64,14 +71,13 @@ def fit_or_load_text_model(spark: SparkSession, folder: str):
         metrics = spark.read.parquet(metrics_path)
         model = M.TextModel.load(path) if os.path.exists(path) else None
         return model, metrics
-    docs = documents(spark, folder).persist()
+    docs = written_documents(spark, folder)
     vocab = TV.vocabulary(docs).persist()
     model, metrics = M.text_model_train(docs, vocab)
     if model is not None:
         model.save(path)
     vocab.write.mode("overwrite").parquet(path + "-vocabulary")
     M.save_metrics(metrics, metrics_path)
-    docs.unpersist()
     return model, spark.read.parquet(metrics_path)
 
 
@@ -123,14 +129,14 @@ def variant_level_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def cross_validated_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Five-fold cross-validated AUC of the text model."""
-    docs = documents(spark, folder).persist()
+    docs = written_documents(spark, folder)
     vocab = TV.vocabulary(docs).persist()
     return M.cross_validated_auc(docs, vocab)
 
 
 def hyperparameter_search(spark: SparkSession, folder: str) -> DataFrame:
     """Documented text-model overrides compared by validation AUC."""
-    docs = documents(spark, folder).persist()
+    docs = written_documents(spark, folder)
     vocab = TV.vocabulary(docs).persist()
     return M.hyperparameter_search(docs, vocab)
 
@@ -138,17 +144,16 @@ def hyperparameter_search(spark: SparkSession, folder: str) -> DataFrame:
 def rule_score_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Exact AUC of the rule risk score against the text label."""
     from claimcheck.operators.score import score_projects
-    clean = cleaned(spark, folder)
-    scored = score_projects(clean).select("ProjectTitle", "USD_Commitment", "risk_score")
-    labels = FE.text_features(clean).select("ProjectTitle", "USD_Commitment", "text_label")
-    return M.grouped_auc(scored.join(labels, ["ProjectTitle", "USD_Commitment"]),
-                         "risk_score", "text_label")
+    # label and score come from the same cleaned row: no self-join needed
+    labelled = FE.text_features(cleaned(spark, folder))
+    scored = score_projects(labelled, keep=("text_label",))
+    return M.grouped_auc(scored, "risk_score", "text_label")
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     """Repeatable stratified 80/20 assignment by text label."""
-    feats = FE.text_features(cleaned(spark, folder)).select(
-        "ProjectTitle", "USD_Commitment", "text_label")
+    feats = materialize(FE.text_features(cleaned(spark, folder)).select(
+        "ProjectTitle", "USD_Commitment", "text_label"))
     return M.stratified_split(feats)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app: str = "claimcheck",
@@ -62,3 +62,15 @@ def work_dir(spark: SparkSession) -> str:
 def sub_dir(spark: SparkSession, *parts: str) -> str:
     """A path below the work folder (not created here)."""
     return os.path.join(work_dir(spark), *parts)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used where one derived table feeds several aggregates (global statistics,
+    histograms, vocabularies): each of them then scans the written copy
+    instead of recomputing the scan and de-duplication, and the copy
+    survives the loss of executors.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

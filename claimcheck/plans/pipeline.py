@@ -23,6 +23,8 @@ from claimcheck.config import DEFAULT, Params
 from claimcheck.operators import clean as C
 from claimcheck.operators import rollups as R
 from claimcheck.operators import score as S
+from claimcheck.session import (files_signature, path_exists, read_text_file, sub_dir,
+                                write_text_file)
 from claimcheck.sources import tables
 
 CLEANED = "cleaned"
@@ -38,38 +40,22 @@ def _marker_path(out_dir: str, stage: str) -> str:
     return os.path.join(out_dir, "_stages", f"{stage}.json")
 
 
-def _read_marker(out_dir: str, stage: str) -> dict | None:
-    p = _marker_path(out_dir, stage)
-    if not os.path.exists(p):
-        return None
-    with open(p, encoding="utf-8") as fh:
-        return json.load(fh)
+def _read_marker(spark: SparkSession, out_dir: str, stage: str) -> dict | None:
+    text = read_text_file(spark, _marker_path(out_dir, stage))
+    return None if text is None else json.loads(text)
 
 
-def _write_marker(out_dir: str, stage: str, info: dict) -> None:
-    p = _marker_path(out_dir, stage)
-    os.makedirs(os.path.dirname(p), exist_ok=True)
-    tmp = p + ".tmp"
-    with open(tmp, "w", encoding="utf-8") as fh:
-        json.dump(info, fh, indent=2, default=str)
-    os.replace(tmp, p)
+def _write_marker(spark: SparkSession, out_dir: str, stage: str, info: dict) -> None:
+    # written after the stage's output is complete: a marker that exists
+    # always describes finished work
+    write_text_file(spark, _marker_path(out_dir, stage),
+                    json.dumps(info, indent=2, default=str))
 
 
 def _fingerprint(*parts) -> str:
     return hashlib.sha256("|".join(str(p) for p in parts).encode()).hexdigest()[:20]
 
 
-def _files_signature(path: str) -> str:
-    if os.path.isfile(path):
-        return f"{path}:{os.path.getsize(path)}:{os.path.getmtime(path)}"
-    out = []
-    for root, _, files in os.walk(path):
-        for f in sorted(files):
-            full = os.path.join(root, f)
-            out.append(f"{full}:{os.path.getsize(full)}:{os.path.getmtime(full)}")
-    return ";".join(sorted(out))
-
-
 def run_clean(spark: SparkSession, raw_path: str, out_path: str,
               params: Params = DEFAULT) -> dict:
     """Validate, default and de-duplicate; write; return the summary.
@@ -141,32 +127,31 @@ def run_report(spark: SparkSession, scored_path: str, out_dir: str,
 def run_all(spark: SparkSession, raw_path: str, out_dir: str,
             params: Params = DEFAULT) -> DataFrame:
     """Run (or resume) clean, score and report; return the overall row."""
-    if not os.path.exists(raw_path):
+    if not path_exists(spark, raw_path):
         raise FileNotFoundError(f"raw input not found: {raw_path}")
-    fp_clean = _fingerprint("clean", _files_signature(raw_path), repr(params))
-    m = _read_marker(out_dir, CLEANED)
+    fp_clean = _fingerprint("clean", files_signature(spark, raw_path), repr(params))
+    m = _read_marker(spark, out_dir, CLEANED)
     if not m or m.get("input") != fp_clean:
         summary = run_clean(spark, raw_path, os.path.join(out_dir, CLEANED), params)
-        _write_marker(out_dir, CLEANED, {"input": fp_clean, "summary": summary})
-        m = _read_marker(out_dir, CLEANED)
+        _write_marker(spark, out_dir, CLEANED, {"input": fp_clean, "summary": summary})
+        m = _read_marker(spark, out_dir, CLEANED)
     fp_score = _fingerprint("score", json.dumps(m, sort_keys=True, default=str), repr(params))
-    m2 = _read_marker(out_dir, SCORED)
+    m2 = _read_marker(spark, out_dir, SCORED)
     if not m2 or m2.get("input") != fp_score:
         dist = run_score(spark, os.path.join(out_dir, CLEANED), os.path.join(out_dir, SCORED),
                          params)
-        _write_marker(out_dir, SCORED, {"input": fp_score, "distribution": dist})
-        m2 = _read_marker(out_dir, SCORED)
+        _write_marker(spark, out_dir, SCORED, {"input": fp_score, "distribution": dist})
+        m2 = _read_marker(spark, out_dir, SCORED)
     fp_report = _fingerprint("report", json.dumps(m2, sort_keys=True, default=str), repr(params))
-    m3 = _read_marker(out_dir, REPORT)
+    m3 = _read_marker(spark, out_dir, REPORT)
     if not m3 or m3.get("input") != fp_report:
         run_report(spark, os.path.join(out_dir, SCORED), os.path.join(out_dir, REPORT), params)
-        _write_marker(out_dir, REPORT, {"input": fp_report})
+        _write_marker(spark, out_dir, REPORT, {"input": fp_report})
     return spark.read.parquet(os.path.join(out_dir, REPORT, "overall_table"))
 
 
 def end_to_end_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole run over a folder's activity table, into the work folder."""
     from claimcheck.plans.training import input_fingerprint
-    from claimcheck.session import sub_dir
-    out = sub_dir(spark, "runs", input_fingerprint(folder))
+    out = sub_dir(spark, "runs", input_fingerprint(spark, folder))
     return run_all(spark, tables.table_path(folder, "aid_activities"), out)

@@ -23,20 +23,15 @@ from claimcheck.operators import isolation_forest as IF
 from claimcheck.operators import models as M
 from claimcheck.operators import text_vectors as TV
 from claimcheck.operators import titles as TT
-from claimcheck.session import materialize, sub_dir
+from claimcheck.session import (files_signature, materialize, path_exists, sub_dir,
+                                write_text_file)
 from claimcheck.sources import tables
 
 
-def input_fingerprint(folder: str, params: Params = DEFAULT) -> str:
+def input_fingerprint(spark: SparkSession, folder: str, params: Params = DEFAULT) -> str:
     """Hash of the activity table's files (name, size, mtime) and parameters."""
     path = tables.table_path(folder, "aid_activities")
-    parts = [os.path.abspath(path), repr(params)]
-    if os.path.isdir(path):
-        entries = sorted(os.listdir(path))
-        parts += [f"{e}:{os.path.getsize(os.path.join(path, e))}:"
-                  f"{os.path.getmtime(os.path.join(path, e))}" for e in entries]
-    elif os.path.exists(path):
-        parts.append(f"{os.path.getsize(path)}:{os.path.getmtime(path)}")
+    parts = [path, repr(params), files_signature(spark, path)]
     return hashlib.sha256("|".join(parts).encode()).hexdigest()[:16]
 
 
@@ -57,7 +52,7 @@ def written_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _model_dir(spark: SparkSession, folder: str, name: str) -> str:
-    return sub_dir(spark, "models", input_fingerprint(folder), name)
+    return sub_dir(spark, "models", input_fingerprint(spark, folder), name)
 
 
 def fit_or_load_text_model(spark: SparkSession, folder: str):
@@ -67,9 +62,9 @@ def fit_or_load_text_model(spark: SparkSession, folder: str):
     """
     path = _model_dir(spark, folder, "text")
     metrics_path = path + "-metrics"
-    if os.path.exists(os.path.join(metrics_path, "_SUCCESS")):
+    if path_exists(spark, os.path.join(metrics_path, "_SUCCESS")):
         metrics = spark.read.parquet(metrics_path)
-        model = M.TextModel.load(path) if os.path.exists(path) else None
+        model = M.TextModel.load(path) if path_exists(spark, path) else None
         return model, metrics
     docs = written_documents(spark, folder)
     vocab = TV.vocabulary(docs).persist()
@@ -166,7 +161,7 @@ def fit_or_load_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Scored rows of the isolation forest (saved on first use)."""
     path = _model_dir(spark, folder, "forest")
     scores_path = path + "-scores"
-    if not os.path.exists(os.path.join(scores_path, "_SUCCESS")):
+    if not path_exists(spark, os.path.join(scores_path, "_SUCCESS")):
         feats = FE.anomaly_features(cleaned(spark, folder)).select(*FE.ANOMALY_COLUMNS)
         flagged, nodes = IF.isolation_forest(feats, KEY)
         nodes.write.mode("overwrite").parquet(path + "-nodes")
@@ -237,9 +232,7 @@ def train_models(spark: SparkSession, folder: str) -> DataFrame:
               "anomaly_features": list(FE.ANOMALY_FEATURES),
               "inflation_features": list(FE.INFLATION_FEATURES),
               "seed": DEFAULT.seed}
-    os.makedirs(base, exist_ok=True)
-    with open(os.path.join(base, "config.json"), "w", encoding="utf-8") as fh:
-        json.dump(config, fh, indent=2)
+    write_text_file(spark, os.path.join(base, "config.json"), json.dumps(config, indent=2))
     rows = [("text", "auc", t["auc"], model is not None),
             ("anomaly", "anomaly_rate", float(rate["anomaly_rate"]), True),
             ("inflation", "auc", d["auc"], bool(d["trained"]))]

@@ -112,3 +112,42 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
+def files_signature(spark: SparkSession, path: str) -> str:
+    """Path, size and modification time of every file below ``path``.
+
+    Changes whenever a file is added, replaced or removed; used to tell
+    whether saved results still belong to their input.
+    """
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return f"{path}:absent"
+    out = []
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        s = files.next()
+        out.append(f"{s.getPath().toString()}:{s.getLen()}:{s.getModificationTime()}")
+    return ";".join(sorted(out))
+
+
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (a stage marker, a config) in one go."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text_file(spark: SparkSession, path: str) -> str | None:
+    """Content of a small text file, or None when it does not exist."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()

@@ -9,12 +9,11 @@ inference); amounts stay text.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from claimcheck.session import path_exists
 from claimcheck.sources.tables import RAW_SCHEMA
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
@@ -31,7 +30,7 @@ def read_raw_delimited(spark: SparkSession, folder: str, delimiter: str = ",") -
 
     Raises FileNotFoundError when the folder does not exist.
     """
-    if not os.path.isdir(folder):
+    if not path_exists(spark, folder):
         raise FileNotFoundError(f"raw input folder not found: {folder}")
     schema = T.StructType([*RAW_SCHEMA.fields, T.StructField(_BAD, T.StringType())])
     df = (spark.read.schema(schema)

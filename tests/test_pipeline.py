@@ -7,6 +7,7 @@ import os
 import pytest
 
 from claimcheck.plans import jobs, pipeline
+from claimcheck.session import files_signature
 from claimcheck.sources import tables
 
 
@@ -29,9 +30,9 @@ def test_run_resumes_after_a_stop(spark, sf0001, tmp_path):
     out = str(tmp_path / "run")
     # a run that stopped right after cleaning: only the first stage is done
     summary = pipeline.run_clean(spark, raw, os.path.join(out, pipeline.CLEANED))
-    fp = pipeline._fingerprint("clean", pipeline._files_signature(raw),
+    fp = pipeline._fingerprint("clean", files_signature(spark, raw),
                                repr(pipeline.DEFAULT))
-    pipeline._write_marker(out, pipeline.CLEANED, {"input": fp, "summary": summary})
+    pipeline._write_marker(spark, out, pipeline.CLEANED, {"input": fp, "summary": summary})
     stamp = os.path.getmtime(os.path.join(out, "cleaned", "_SUCCESS"))
     got = pipeline.run_all(spark, raw, out).drop("generated_at").collect()
     assert os.path.getmtime(os.path.join(out, "cleaned", "_SUCCESS")) == stamp

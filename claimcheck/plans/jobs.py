@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimcheck.config import DEFAULT, Params
 from claimcheck.operators import clean as C
+from claimcheck.operators import donors as D
 from claimcheck.operators import features as FE
 from claimcheck.operators import keywords as K
 from claimcheck.operators import organisations as O
@@ -59,6 +60,18 @@ def donor_code_check(spark: SparkSession, folder: str) -> DataFrame:
                               tables.read_donors(spark, folder))
 
 
+def reporting_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Years from commitment to first report per donor, with re-reports."""
+    return D.reporting_lag(tables.read_activities(spark, folder),
+                           tables.read_donors(spark, folder))
+
+
+def donor_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported spellings of each donor's name against the donor list."""
+    return D.donor_name_variants(tables.read_activities(spark, folder),
+                                 tables.read_donors(spark, folder))
+
+
 # -- scoring and reporting ------------------------------------------------
 
 def score_activities(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import os
 import pytest
 
 from claimcheck.operators import clean as C
+from claimcheck.operators import donors as D
 from claimcheck.operators import features as FE
 from claimcheck.operators import keywords as K
 from claimcheck.operators import models as M
@@ -25,6 +26,8 @@ CASES = {
     "rejected_activities": (jobs.rejected_activities, C.REJECTED_ROWS_SQL),
     "duplicate_groups": (jobs.duplicate_groups, C.DUPLICATE_GROUPS_SQL),
     "donor_code_check": (jobs.donor_code_check, C.DONOR_CODE_CHECK_SQL),
+    "reporting_lag": (jobs.reporting_lag, D.REPORTING_LAG_SQL),
+    "donor_name_variants": (jobs.donor_name_variants, D.DONOR_NAME_VARIANTS_SQL),
     "score_activities": (jobs.score_activities, S.SCORED_PROJECTS_SQL),
     "risk_distribution": (jobs.risk_distribution, R.RISK_DISTRIBUTION_SQL),
     "donor_rollup": (jobs.donor_rollup, R.DONOR_ROLLUP_SQL),

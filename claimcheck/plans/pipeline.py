@@ -26,6 +26,7 @@ from claimcheck.operators import score as S
 from claimcheck.session import (files_signature, path_exists, read_text_file, sub_dir,
                                 write_text_file)
 from claimcheck.sources import tables
+from claimcheck.sources.delimited import write_delimited
 
 CLEANED = "cleaned"
 SCORED = "scored"
@@ -121,6 +122,10 @@ def run_report(spark: SparkSession, scored_path: str, out_dir: str,
         os.path.join(out_dir, "pattern_analysis"))
     R.top10_donors(spark.read.parquet(os.path.join(out_dir, "donor_rollup"))).write.mode(
         "overwrite").parquet(os.path.join(out_dir, "top10_donors"))
+    # spreadsheet copies of the small report tables (one file each)
+    for name in ("donor_rollup", "yearly_trends", "pattern_analysis", "top10_donors"):
+        write_delimited(spark.read.parquet(os.path.join(out_dir, name)).coalesce(1),
+                        os.path.join(out_dir, "csv", name))
     scored.unpersist()
 
 

@@ -52,3 +52,14 @@ def raw_file_ingest(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
                     F.count("crs_id").alias("rows_with_id"),
                     F.count(F.when(F.col("padded"), 1)).alias("padded_lines"))
     return df.select(*INGEST_COLUMNS), counts
+
+
+def write_delimited(df: DataFrame, path: str, delimiter: str = ",") -> None:
+    """Write ``df`` as delimited text with a header line, UTF-8.
+
+    For exports that people open in spreadsheets; stages pass parquet
+    between them.  The file count follows the DataFrame's partitions.
+    """
+    (df.write.mode("overwrite").option("header", True).option("sep", delimiter)
+     .option("quote", '"').option("escape", '"').option("encoding", "UTF-8")
+     .option("timestampNTZFormat", TIMESTAMP_FORMAT).csv(path))

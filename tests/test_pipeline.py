@@ -16,9 +16,12 @@ def test_run_writes_all_tables_and_resumes(spark, sf0001, tmp_path):
     out = str(tmp_path / "run")
     first = pipeline.run_all(spark, raw, out).drop("generated_at").collect()
     for name in ("cleaned", "scored", "report/overall", "report/donor_rollup",
-                 "report/yearly_trends", "report/pattern_analysis", "report/top10_donors"):
+                 "report/yearly_trends", "report/pattern_analysis", "report/top10_donors",
+                 "report/csv/donor_rollup", "report/csv/yearly_trends"):
         assert os.path.exists(os.path.join(out, name, "_SUCCESS")), name
     assert first == jobs.risk_report(spark, sf0001).drop("generated_at").collect()
+    exported = spark.read.option("header", True).csv(os.path.join(out, "report/csv/donor_rollup"))
+    assert exported.count() == spark.read.parquet(os.path.join(out, "report/donor_rollup")).count()
     stamp = os.path.getmtime(os.path.join(out, "scored", "_SUCCESS"))
     again = pipeline.run_all(spark, raw, out).drop("generated_at").collect()
     assert again == first

@@ -205,6 +205,17 @@ def class_weights(df: DataFrame, label: str) -> DataFrame:
     return df.withColumn("_w", w[F.col(label)])
 
 
+def one_partition_per_core(df: DataFrame) -> DataFrame:
+    """Merge partitions (without a shuffle) down to the cluster's core count.
+
+    An iterative optimiser runs one aggregation job per step over the cached
+    training rows; with at most one partition per core every step is a
+    single wave of tasks instead of several.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.coalesce(cores) if df.rdd.getNumPartitions() > cores else df
+
+
 def fit_text_model(train: DataFrame, vocab: DataFrame, label: str = "text_label",
                    params: Params = DEFAULT, inverse_strength: float | None = None,
                    max_iter: int | None = None) -> TextModel | None:
@@ -222,7 +233,7 @@ def fit_text_model(train: DataFrame, vocab: DataFrame, label: str = "text_label"
                             maxIter=max_iter or params.lr_max_iter, tol=1e-6)
     stages = feature_stages(terms, idf)
     data = class_weights(train, label).withColumn("_label", F.col(label).cast("double"))
-    model = Pipeline(stages=[*stages, lr]).fit(data)
+    model = Pipeline(stages=[*stages, lr]).fit(one_partition_per_core(data))
     return TextModel(model, terms)
 
 

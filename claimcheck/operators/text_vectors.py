@@ -5,8 +5,8 @@ Terms: lower-cased text split into runs of two or more word characters
 by the pairs of adjacent remaining tokens.  Tokenising, stop-word removal and
 pairing are MLlib transformers (JVM, row-local).
 
-Term counts per document are computed inside the row (a higher-order
-function over the document's own terms), so the only shuffle of the
+Term counts per document are computed inside the row (a sort of the
+document's own terms), so the only shuffle of the
 vocabulary is one grouped count per term, combined map-side.  TF-IDF uses
 idf = ln((1 + N) / (1 + df)) + 1 and L2 normalisation per document.
 """
@@ -40,10 +40,41 @@ def with_terms(df: DataFrame, text_col: str = "combined_text", out: str = "terms
             .drop("_tokens", "_kept", "_pairs"))
 
 
-def term_counts(terms: Column) -> Column:
-    """Distinct terms of one document with their counts (row-local)."""
-    return F.transform(F.array_distinct(terms), lambda t: F.struct(
-        t.alias("term"), F.size(F.filter(terms, lambda x: x == t)).alias("tf")))
+def with_term_counts(docs: DataFrame, terms: str = "terms", out: str = "counts") -> DataFrame:
+    """Adds ``out``: the distinct terms of each document with their counts.
+
+    Row-local: the terms are sorted; a run of equal terms starts where a term
+    differs from its predecessor, and its count is the distance to the next
+    run start.  The sorted terms and the run starts are their own columns,
+    since an expression used inside a lambda is evaluated again for every
+    element.  Cost is one sort of the document's terms, so long texts stay
+    cheap.
+    """
+    s, st = F.col("_sorted"), F.col("_starts")
+    n = F.size(s)
+    return (docs
+            .withColumn("_sorted", F.sort_array(F.col(terms)))
+            .withColumn("_starts", F.filter(
+                F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
+                lambda i: (i <= n) & ((i == 1) | (F.try_element_at(s, i)
+                                                != F.try_element_at(s, i - 1)))))
+            .withColumn(out, F.transform(st, lambda b, j: F.struct(
+                F.try_element_at(s, b).alias("term"),
+                (F.coalesce(F.try_element_at(st, j + 2), n + 1) - b).alias("tf"))))
+            .drop("_sorted", "_starts"))
+
+
+def term_rows(docs: DataFrame, key) -> DataFrame:
+    """One row (key..., e) per distinct term of a document, e = (term, tf).
+
+    ``explode_outer`` keeps Catalyst from inferring a non-empty filter on the
+    counts and pushing the whole count expression below its own projections,
+    which would evaluate it again inside every lambda call; the empty
+    documents' null rows are dropped after the generator instead.
+    """
+    return (with_term_counts(docs)
+            .select(*key, F.explode_outer("counts").alias("e"))
+            .filter(F.col("e").isNotNull()))
 
 
 def vocabulary(docs: DataFrame, params: Params = DEFAULT) -> DataFrame:
@@ -54,7 +85,7 @@ def vocabulary(docs: DataFrame, params: Params = DEFAULT) -> DataFrame:
     index window then runs over at most ``vocab_size`` rows.
     """
     n_docs = docs.agg(F.count(F.lit(1)).alias("n_docs"))
-    per_term = (docs.select(F.explode(term_counts(F.col("terms"))).alias("e"))
+    per_term = (term_rows(docs, ())
                 .groupBy(F.col("e.term").alias("term"))
                 .agg(F.count(F.lit(1)).alias("doc_freq"),
                      F.sum("e.tf").cast("long").alias("total_count")))
@@ -81,7 +112,7 @@ def tfidf_weights(docs: DataFrame, vocab: DataFrame,
     """
     key = list(key)
     v = vocab.select("term", "term_index", idf(F.col("doc_freq"), F.col("n_docs")).alias("idf"))
-    exploded = docs.select(*key, F.explode(term_counts(F.col("terms"))).alias("e")).select(
+    exploded = term_rows(docs, key).select(
         *key, F.col("e.term").alias("term"), F.col("e.tf").cast("int").alias("tf"))
     j = join_lookup(exploded, v, on="term", how="inner")
     raw = F.col("tf") * F.col("idf")

@@ -162,7 +162,9 @@ def fit_or_load_forest(spark: SparkSession, folder: str) -> DataFrame:
     path = _model_dir(spark, folder, "forest")
     scores_path = path + "-scores"
     if not path_exists(spark, os.path.join(scores_path, "_SUCCESS")):
-        feats = FE.anomaly_features(cleaned(spark, folder)).select(*FE.ANOMALY_COLUMNS)
+        # sampling, scoring, the cut and the scaler all read the features
+        feats = materialize(FE.anomaly_features(cleaned(spark, folder))
+                            .select(*FE.ANOMALY_COLUMNS))
         flagged, nodes = IF.isolation_forest(feats, KEY)
         nodes.write.mode("overwrite").parquet(path + "-nodes")
         scaler = feats.agg(*[F.avg(c).alias(f"mean_{c}") for c in FE.ANOMALY_FEATURES],

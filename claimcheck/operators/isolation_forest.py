@@ -111,7 +111,10 @@ def draw_samples(df: DataFrame, key: list[str], features: str, params: Params =
         t.alias("tree"),
         F.xxhash64(*[F.col(c) for c in key], F.lit(params.seed), t).alias("h")))
     picked = F.filter(tagged, lambda s: s["h"] <= F.lit(cut))
-    cand = (df.select(*key, features, F.explode(picked).alias("s"))
+    # explode_outer: a plain explode would infer a non-empty filter that
+    # computes every tree hash a second time below the projection
+    cand = (df.select(*key, features, F.explode_outer(picked).alias("s"))
+            .filter(F.col("s").isNotNull())
             .select(F.col("s.tree").alias("tree"), F.col("s.h").alias("h"), *key, features))
     w = Window.partitionBy("tree").orderBy("h", *key)
     return (cand.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= psi)

@@ -196,9 +196,10 @@ def wide_features(clean: DataFrame, params: Params = DEFAULT) -> DataFrame:
                       .alias("size"))
 
 
-def class_weights(df: DataFrame, label: str) -> DataFrame:
-    """Adds ``_w`` = n / (2 * n_label) (balanced classes)."""
-    counts = label_counts(df, label)
+def class_weights(df: DataFrame, label: str, counts: dict | None = None) -> DataFrame:
+    """Adds ``_w`` = n / (2 * n_label) (balanced classes); ``counts`` are the
+    rows per label when the caller already has them."""
+    counts = label_counts(df, label) if counts is None else counts
     n = sum(counts.values())
     w = F.create_map(*[x for c, k in counts.items()
                        for x in (F.lit(c), F.lit(n / (len(counts) * k)))])
@@ -232,7 +233,7 @@ def fit_text_model(train: DataFrame, vocab: DataFrame, label: str = "text_label"
                             elasticNetParam=0.0, standardization=False, fitIntercept=True,
                             maxIter=max_iter or params.lr_max_iter, tol=1e-6)
     stages = feature_stages(terms, idf)
-    data = class_weights(train, label).withColumn("_label", F.col(label).cast("double"))
+    data = class_weights(train, label, counts).withColumn("_label", F.col(label).cast("double"))
     model = Pipeline(stages=[*stages, lr]).fit(one_partition_per_core(data))
     return TextModel(model, terms)
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,9 +44,10 @@ def work_dir(spark: SparkSession) -> str:
     """Folder for checkpoints, saved models and stage outputs.
 
     The cluster names a shared folder in ``spark.checkpoint.dir``; it is read
-    from the session and used as it is.  Only when no folder is configured
-    (a local run or a test) is a fresh one made for this process and
-    registered as the checkpoint folder.
+    from the session and used as it is.  Only a session in local mode may
+    leave it unset: a fresh folder is then made for this process and
+    registered as the checkpoint folder.  On a cluster that would scatter the
+    files over the executors' own disks, so it is an error there.
     """
     sc = spark.sparkContext
     path = sc.getConf().get("spark.checkpoint.dir", None)
@@ -52,6 +55,8 @@ def work_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(path)
         return path
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     key = id(sc)
     if key not in _LOCAL_WORK:
         _LOCAL_WORK[key] = tempfile.mkdtemp(prefix="claimcheck-")
@@ -65,15 +70,16 @@ def sub_dir(spark: SparkSession, *parts: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it back.
+    """Write ``df`` once as Parquet in the shared work folder and read it back.
 
-    Used where one derived table feeds several aggregates (global statistics,
-    histograms, vocabularies): each of them then scans the written copy
-    instead of recomputing the scan and de-duplication, and the copy
-    survives the loss of executors.
+    Used where one derived table feeds several steps: each of them then scans
+    only the columns it needs from the written copy instead of recomputing
+    it, and the copy survives the loss of executors.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = sub_dir(spark, "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _fs(spark: SparkSession, path: str):

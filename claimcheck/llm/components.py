@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
         wide = (both.filter("b > a").join(lowest, "a")
                 .select(F.col("b").alias("a"), F.col("low").alias("b"))
-                .filter("a <> b").distinct())
+                .filter("a <> b"))
         lowest = wide.groupBy("a").agg(F.min("b").alias("low"))
         narrow = wide.join(lowest, "a")
         links = materialize(narrow.select("a", F.col("low").alias("b"))

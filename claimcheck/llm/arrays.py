@@ -8,8 +8,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
+BATCH_ROWS = 1000
 
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
@@ -27,6 +29,18 @@ class Words(NamedTuple):
     hash: np.ndarray
 
 
+def limit_batches(rows: DataFrame) -> DataFrame:
+    """``rows``, in a session that hands Python at most BATCH_ROWS rows at once.
+
+    The usual 10,000 rows of long texts take hundreds of megabytes in the JVM
+    and again in Python.  A smaller setting of the session stays.
+    """
+    conf, key = rows.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(key)) <= BATCH_ROWS:
+        conf.set(key, BATCH_ROWS)
+    return rows
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts in a row, and where each begins (nulls are empty)."""
     column = column.fill_null("").cast(pa.large_string())
@@ -52,6 +66,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             last = min(max(last, first + 1), batch.num_rows)
             yield batch.slice(first, last - first)
             first = last
+        pa.default_memory_pool().release_unused()
 
 
 def mix(hashes: np.ndarray) -> np.ndarray:
@@ -70,7 +85,7 @@ def _powers(base: int, bits: int) -> np.ndarray:
 
 def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte range; equal ranges have equal hashes."""
-    bits = max(21, int(len(data)).bit_length())
+    bits = max(20, int(len(data)).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, bits)[:len(data)],
               out=sums[1:])

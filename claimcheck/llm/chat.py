@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimcheck.llm.arrays import limit_batches
+
 OPENERS = {"system": "[SYS]", "user": "[INST]", "assistant": "[/INST]"}
 OTHER = "[ROLE]"
 END = "</s>"
@@ -154,7 +156,7 @@ def format_records(records: DataFrame, record: str = "record") -> DataFrame:
             yield pd.DataFrame(rows, columns=["layout", "formatted", "loss_spans"])
 
     names = ("layout", "formatted", "loss_spans")
-    return (records.drop(*names).withColumn("_chat", formatted(record))
+    return (limit_batches(records).drop(*names).withColumn("_chat", formatted(record))
             .select("*", *[F.col(f"_chat.{n}") for n in names]).drop("_chat"))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimcheck.llm.arrays import find_words, mix, slices, text_bytes
+from claimcheck.llm.arrays import find_words, limit_batches, mix, slices, text_bytes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -181,7 +181,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, similarity: float
     found = docs.sparkSession.createDataFrame([], schema)
     for ids, texts in _item_runs(benchmark):
         matches = _matches(Items(ids, texts, distance), similarity, arrow)
-        found = found.unionByName(docs.select("doc_id", "text").mapInArrow(matches, schema))
+        found = found.unionByName(limit_batches(docs).select("doc_id", "text").mapInArrow(matches, schema))
     return found
 
 

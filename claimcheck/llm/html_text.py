@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimcheck.llm.arrays import limit_batches
+
 LONG = 70
 MAX_LINKS = 0.4
 MIN_STOP_WORDS = 0.15
@@ -163,7 +165,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     def extract(html: pd.Series) -> pd.Series:
         return html.map(main_text)
 
-    return pages.withColumn("text", extract("html"))
+    return limit_batches(pages).withColumn("text", extract("html"))
 
 
 def page_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,19 +12,19 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimcheck.llm.arrays import slices, text_bytes
+from claimcheck.llm.arrays import limit_batches, slices, text_bytes
 
 DIMENSIONS = 512
 LETTERS = 64
 SEED = 7
 UNKNOWN = "und"
 TEXTS_AT_ONCE = 256
+BYTES_AT_ONCE = 1 << 20
 
 
 def _letter_table() -> np.ndarray:
@@ -106,7 +106,7 @@ def learn_prototypes(docs: DataFrame, dimensions: int = DIMENSIONS) -> dict[str,
 
     def bundled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
-        for batch in slices(batches):
+        for batch in slices(batches, limit=BYTES_AT_ONCE):
             found = profiles(batch.column("text"), letters)
             length = np.linalg.norm(found, axis=1, keepdims=True)
             found = found / np.maximum(length, 1)
@@ -117,7 +117,7 @@ def learn_prototypes(docs: DataFrame, dimensions: int = DIMENSIONS) -> dict[str,
             [pa.array(list(sums), pa.string()), pa.array([v.tolist() for v in sums.values()],
                                                          pa.list_(pa.float64()))], ["lang", "sum"])
 
-    parts = (docs.filter("lang is not null").select("text", F.col("lang").cast("string"))
+    parts = (limit_batches(docs).filter("lang is not null").select("text", F.col("lang").cast("string"))
              .mapInArrow(bundled, "lang string, sum array<double>"))
     total = (parts.select("lang", F.posexplode("sum").alias("at", "value"))
              .groupBy("lang", "at").agg(F.sum("value").alias("value"))
@@ -137,18 +137,18 @@ def language_of(prototypes: dict[str, np.ndarray]):
     matrix = np.array([prototypes[n] for n in names] or np.zeros((1, DIMENSIONS)), np.float32)
     letters = letter_vectors(matrix.shape[1])
 
-    @F.pandas_udf("struct<lang:string,score:double>")
-    def predict(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("struct<lang:string,score:double>")
+    def predict(texts: pa.Array) -> pa.Array:
         langs, scores = [], []
-        whole = pa.RecordBatch.from_arrays([pa.array(texts, pa.string(), from_pandas=True)], ["text"])
-        for batch in slices([whole]):
+        for batch in slices([pa.RecordBatch.from_arrays([texts], ["text"])], limit=BYTES_AT_ONCE):
             found = profiles(batch.column("text"), letters)
             length = np.linalg.norm(found, axis=1)
             cosine = found @ matrix.T / np.maximum(length, 1)[:, None]
             known = (length > 0) & (len(names) > 0)
             langs += [names[b] if k else UNKNOWN for b, k in zip(cosine.argmax(axis=1), known)]
             scores += np.where(known, np.clip(cosine.max(axis=1), 0, 1), 0).astype(float).tolist()
-        return pd.DataFrame({"lang": langs, "score": scores})
+        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
+                                          ["lang", "score"])
 
     return predict
 
@@ -166,7 +166,7 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     held out; the prediction itself sees the text alone.
     """
     predict = language_of(learn_prototypes(docs.filter(~held_out())))
-    return (docs.select("doc_id", held_out().alias("held_out"), predict("text").alias("found"))
+    return (limit_batches(docs).select("doc_id", held_out().alias("held_out"), predict("text").alias("found"))
             .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
 
 

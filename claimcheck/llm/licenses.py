@@ -9,7 +9,7 @@ the same way.  The share of the template that is covered decides.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from claimcheck.llm.arrays import find_words, slices, text_bytes
+from claimcheck.llm.arrays import find_words, limit_batches, slices, text_bytes
 
 COVERAGE = 0.8
 
@@ -93,22 +93,29 @@ def patience_matches(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return out
 
 
-def find_notices(words: list[int], places: np.ndarray, template: Template) -> list[tuple[float, int, int]]:
-    """(coverage, first word, last word) of the template's notices, without overlaps."""
+def find_notices(words: list[int], places: np.ndarray, template: Template) -> list[tuple[int, int, int, Template]]:
+    """(covered words, first word, last word, template) of all notices of a template."""
     wanted, names = template.words, set(template.names)
     at, slack = wanted.index(template.names[0]), len(wanted) // 4 + 1
-    found: list[tuple[float, int, int]] = []
+    found = []
     for place in places.tolist():
         low = max(0, place - at - slack)
         pairs = patience_matches(wanted, words[low:place - at + len(wanted) + slack])
         matched = {wanted[i] for i, _ in pairs}
         if len(pairs) >= COVERAGE * len(wanted) and names <= matched:
-            first, last = pairs[0][1] + low, pairs[-1][1] + low
-            if not found or first > found[-1][2]:
-                found.append((len(pairs) / len(wanted), first, last))
+            found.append((len(pairs), pairs[0][1] + low, pairs[-1][1] + low, template))
     return found
 
 
+def without_overlaps(found: list[tuple[int, int, int, Template]]) -> list[tuple[int, int, int, Template]]:
+    """Of notices that share words, the one that covers most."""
+    kept: list[tuple[int, int, int, Template]] = []
+    for notice in sorted(found, key=lambda n: (-n[0], n[1])):
+        if all(notice[2] < k[1] or k[2] < notice[1] for k in kept):
+            kept.append(notice)
+    return sorted(kept, key=lambda n: n[1])
+
+
 def find_licenses(docs: DataFrame) -> DataFrame:
     """(doc_id, license, coverage, start, end) of every license notice.
 
@@ -127,21 +134,26 @@ def find_licenses(docs: DataFrame) -> DataFrame:
             words = find_words(FOLD[data], offsets)
             chars = np.r_[0, np.cumsum((data & 0xC0) != 0x80)]
             rows, out = [], []
+            found = defaultdict(list)
             for template in known:
                 places = np.flatnonzero(words.hash == np.uint64(template.names[0]))
-                for text in np.unique(words.text[places]):
+                for text in np.unique(words.text[places]).tolist():
                     lo, hi = np.searchsorted(words.text, [text, text + 1])
                     own = places[(places >= lo) & (places < hi)] - lo
-                    for coverage, first, last in find_notices(words.hash[lo:hi].tolist(), own, template):
-                        rows.append(int(text))
-                        out.append((template.license, coverage, int(chars[words.start[lo + first]] - chars[offsets[text]]),
-                                    int(chars[words.end[lo + last]] - chars[offsets[text]])))
+                    found[text] += find_notices(words.hash[lo:hi].tolist(), own, template)
+            for text in sorted(found):
+                lo = np.searchsorted(words.text, text)
+                for covered, first, last, template in without_overlaps(found[text]):
+                    rows.append(text)
+                    out.append((template.license, covered / len(template.words),
+                                int(chars[words.start[lo + first]] - chars[offsets[text]]),
+                                int(chars[words.end[lo + last]] - chars[offsets[text]])))
             kinds = [pa.string(), pa.float64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(rows, pa.int64())),
                  *[pa.array([r[k] for r in out], kind) for k, kind in enumerate(kinds)]], schema.names)
 
-    return docs.select("doc_id", "text").mapInArrow(scan, schema)
+    return limit_batches(docs).select("doc_id", "text").mapInArrow(scan, schema)
 
 
 def license_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from claimcheck.llm.arrays import range_hashes, slices, text_bytes
+from claimcheck.llm.arrays import limit_batches, range_hashes, slices, text_bytes
 from claimcheck.session import materialize
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -120,7 +120,7 @@ def count_words(docs: DataFrame) -> DataFrame:
                 pa.py_buffer(take_runs(data, begin[one], size)))
             yield pa.RecordBatch.from_arrays([words.cast(pa.string()), pa.array(count)], ["word", "count"])
 
-    return (docs.select("text").mapInArrow(counted, "word string, count bigint")
+    return (limit_batches(docs).select("text").mapInArrow(counted, "word string, count bigint")
             .groupBy("word").agg(F.sum("count").alias("count")))
 
 
@@ -239,7 +239,7 @@ def encode_and_decode(docs: DataFrame, model_path: str,
                 [batch.column("doc_id"), ids, pc.list_value_length(ids).cast(pa.int64()),
                  decode_column(ids, shared.value[0])], schema.names)
 
-    return docs.select("doc_id", "text").mapInArrow(encoded, schema)
+    return limit_batches(docs).select("doc_id", "text").mapInArrow(encoded, schema)
 
 
 def piece_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimcheck.llm.arrays import slices
+from claimcheck.llm.arrays import limit_batches, slices
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
                     r"([A-Za-z0-9+/_.=-]+)", re.IGNORECASE | re.ASCII)
@@ -129,12 +129,14 @@ def with_secrets(docs: DataFrame) -> DataFrame:
     Places count code points, the end is exclusive.  A null or empty text has
     none.  A column named ``secrets`` in ``docs`` is replaced.
     """
-    @F.pandas_udf(f"array<{SPAN}>")
-    def scan(texts):
-        return texts.fillna("").map(
-            lambda t: [{"kind": k, "start": a, "end": b} for k, a, b in find_secrets(t)])
+    kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
-    return docs.withColumn("secrets", scan("text"))
+    @F.arrow_udf(f"array<{SPAN}>")
+    def scan(texts: pa.Array) -> pa.Array:
+        return pa.array([[{"kind": k, "start": a, "end": b} for k, a, b in find_secrets(t.as_py() or "")]
+                         for t in texts], kind)
+
+    return limit_batches(docs).withColumn("secrets", scan("text"))
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
@@ -143,8 +145,8 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
     Spans that overlap are replaced as one, under the kind that starts first.
     Texts without a secret, null and empty ones stay as they are.
     """
-    @F.pandas_udf("string")
-    def masked(texts):
+    @F.arrow_udf("string")
+    def masked(texts: pa.Array) -> pa.Array:
         def mask(text: str | None) -> str | None:
             if text is None:
                 return None
@@ -154,9 +156,9 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
                     out += [text[at:start], f"[{kind}]"]
                 at = max(at, end)
             return "".join(out) + text[at:] if out else text
-        return texts.map(mask)
+        return pa.array([mask(t.as_py()) for t in texts], pa.string())
 
-    return docs.withColumn("text", masked("text"))
+    return limit_batches(docs).withColumn("text", masked("text"))
 
 
 def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -20,21 +20,32 @@ from pyspark.sql.window import Window
 from claimcheck.session import materialize
 
 SHARDS = 8
-VIRTUAL_NODES = 64
-CELLS = 64
+VIRTUAL_NODES = 32
+ARCS = 1024
+CELLS = 32
 
 
-def ring_arc(key: Column, arcs: int) -> Column:
+def ring_arc(key: Column) -> Column:
     """Number of the equally long arc in which the hash of ``key`` falls."""
-    return F.pmod(F.xxhash64(key.cast("string")), F.lit(arcs)).cast("int")
+    return F.pmod(F.xxhash64(key.cast("string")), F.lit(ARCS)).cast("int")
 
 
-def virtual_nodes(spark: SparkSession, shards: int, nodes: int) -> DataFrame:
-    """(arc, shard) round the ring, each shard ``nodes`` times in a hashed order."""
-    place = F.row_number().over(Window.orderBy(F.xxhash64("shard", "node"), "shard", "node")) - 1
-    return (spark.range(shards * nodes)
-            .select((F.col("id") % shards).cast("int").alias("shard"), (F.col("id") / shards).cast("int").alias("node"))
-            .select(place.cast("int").alias("arc"), "shard"))
+def ring(spark: SparkSession, shards: int, nodes: int) -> DataFrame:
+    """(arc, shard): the shard of the next virtual node clockwise from each arc.
+
+    The arcs never change, so a further shard takes over some of them and
+    leaves the others as they were.
+    """
+    place = F.xxhash64("shard", "node")
+    placed = (spark.range(shards * nodes)
+              .select((F.col("id") % shards).cast("int").alias("shard"), F.expr("id div %d" % shards).alias("node"))
+              .groupBy(F.pmod(place, F.lit(ARCS)).alias("id")).agg(F.min_by("shard", place).alias("shard")))
+    clockwise = Window.orderBy("id")
+    return (spark.range(ARCS).join(placed, "id", "left")
+            .select(F.col("id").cast("int").alias("arc"), F.coalesce(
+                F.first("shard", True).over(clockwise.rowsBetween(Window.currentRow, Window.unboundedFollowing)),
+                F.first("shard", True).over(clockwise.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+                .alias("shard")))
 
 
 def _walk(loads: DataFrame, shards: int) -> DataFrame:
@@ -55,7 +66,7 @@ def _walk(loads: DataFrame, shards: int) -> DataFrame:
            .withColumn("kept", F.greatest(F.lit(0), F.least("rows", F.col("share") - before)))
            .withColumn("rest", F.col("rows") - F.col("kept")))
     room = own.groupBy("shard").agg((F.max("share") - F.sum("kept")).alias("room"))
-    ring = own.agg(F.sort_array(F.collect_list(F.struct("arc", "shard", "rest"))).alias("ring"))
+    queued = own.agg(F.sort_array(F.collect_list(F.struct("arc", "shard", "rest"))).alias("ring"))
     rooms = room.agg(F.transform(F.sort_array(F.collect_list(F.struct("shard", "room"))),
                                  lambda x: x["room"]).alias("rooms"))
     start = "named_struct('waiting', 0L, 'rooms', rooms, 'taken', cast(array() as array<bigint>))"
@@ -63,7 +74,7 @@ def _walk(loads: DataFrame, shards: int) -> DataFrame:
     step = (f"named_struct('waiting', s.waiting + x.rest - {take}, "
             f"'rooms', transform(s.rooms, (r, i) -> if(i = x.shard, r - {take}, r)), "
             f"'taken', s.taken || array({take}))")
-    takers = (ring.crossJoin(rooms)
+    takers = (queued.crossJoin(rooms)
               .withColumn("stops", F.expr("ring || transform(ring, x -> named_struct("
                                           "'arc', x.arc, 'shard', x.shard, 'rest', 0L))"))
               .withColumn("taken", F.expr(f"aggregate(stops, {start}, (s, x) -> {step}).taken"))
@@ -90,20 +101,19 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, nodes: int = VIRTUAL_NO
     alike in all three are counted as one until the end, so thousands of
     copies or one id with a third of all rows meet in no task.
     """
-    arcs = shards * nodes
     text = F.coalesce("text", F.lit("")).cast("binary")
     order = ["hash", "doc_id", "size", "text_crc32"]
     counted = materialize(
         docs.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("bigint").alias("size"),
                     F.crc32(text).alias("text_crc32"))
         .groupBy("doc_id", "size", "text_crc32").agg(F.count("*").alias("n"))
-        .withColumn("arc", F.coalesce(ring_arc(F.col("doc_id"), arcs), F.lit(0)))
+        .withColumn("arc", F.coalesce(ring_arc(F.col("doc_id")), F.lit(0)))
         .withColumn("hash", F.xxhash64("doc_id", "size", "text_crc32"))
         .withColumn("cell", F.pmod(F.shiftright("hash", 20), F.lit(cells)).cast("int")))
     held = counted.groupBy("arc", "cell").agg(F.sum("n").alias("rows"))
     ahead = (held.withColumn("until", F.sum("rows").over(Window.partitionBy("arc").orderBy("cell")))
              .select("arc", "cell", (F.col("until") - F.col("rows")).alias("ahead")))
-    loads = (virtual_nodes(docs.sparkSession, shards, nodes)
+    loads = (ring(docs.sparkSession, shards, nodes)
              .join(held.groupBy("arc").agg(F.sum("rows").alias("rows")), "arc", "left")
              .fillna(0, ["rows"]))
     parts = _walk(loads, shards).join(loads.select("arc", "rows"), "arc")

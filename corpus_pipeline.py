@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from claimcheck.llm.contamination import without_contamination
 from claimcheck.llm.language import UNKNOWN, held_out, language_of, learn_prototypes
-from claimcheck.llm.near_duplicates import near_duplicate_groups
+from claimcheck.llm.near_duplicates import one_of_each_group
 from claimcheck.llm.pieces import MODEL_FILE, encode_and_decode
 from claimcheck.llm.secrets import mask_secrets
 from claimcheck.session import sub_dir
@@ -28,14 +28,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: the one with the smallest id.
-
-    Rows that share that id keep one of them.
-    """
-    groups = near_duplicate_groups(docs)
-    first = groups.select(F.col("component_id").alias("first_id")).distinct()
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    """Keep one document of each group of near copies."""
+    return one_of_each_group(docs)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import xxhash
 from claimcheck.llm import gray_index
 from claimcheck.llm.components import connected_components
 from claimcheck.llm.gray_index import GrayTree, near_links
-from claimcheck.llm.near_duplicates import near_duplicate_groups
+from claimcheck.llm.near_duplicates import near_duplicate_groups, one_of_each_group
 
 SCHEMA = "doc_id bigint, text string, fingerprint string, component bigint"
 
@@ -89,6 +89,15 @@ def test_groups_match_a_direct_count(spark):
     assert sorted((r.doc_id or -1, r.fingerprint % (1 << 64), r.component_id) for r in got) == want
 
 
+def test_one_row_of_each_group_stays(spark):
+    base = " ".join(f"word{i}" for i in range(400))
+    rows = [(3, base), (2, base + " more"), (2, "quite another text"), (None, "no id"), (None, base), (7, "no id"),
+            (2, base + " more"), (None, "alone here"), (None, "and me too")]
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], SCHEMA)
+    kept = sorted(((r.doc_id or 0), r.text) for r in one_of_each_group(docs).collect())
+    assert kept == [(0, "alone here"), (0, "and me too"), (2, "quite another text"), (2, base + " more"), (7, "no id")]
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 # exponent.  Thousands separators, NaN and words are not numbers.
 PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
+# Larger amounts are typing errors: no budget comes near, and they would push
+# every sum they enter out of range.
+MAX_AMOUNT = 1e15
+
 # Money is summed as an exact decimal so the result does not depend on the
 # order in which partitions are combined.
 MONEY = "decimal(38,10)"
@@ -33,9 +37,13 @@ def is_amount(c: str | Column) -> Column:
 
 
 def parse_amount(c: str | Column) -> Column:
-    """Parsed double of a plain decimal number, else null."""
+    """Parsed double of a plain decimal number, else null.
+
+    Numbers beyond MAX_AMOUNT in either direction are null too.
+    """
     t = amount_text(c)
-    return F.when(t.rlike(PLAIN_NUMBER), t.try_cast("double"))
+    value = t.try_cast("double")
+    return F.when(t.rlike(PLAIN_NUMBER) & (F.abs(value) <= MAX_AMOUNT), value)
 
 
 def money_sum(c: str | Column) -> Column:

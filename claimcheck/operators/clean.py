@@ -185,8 +185,10 @@ parsed AS (
     nullif(trim(USD_Commitment), '') AS c_text,
     nullif(trim(USD_Disbursement), '') AS d_text,
     CASE WHEN regexp_full_match(nullif(trim(USD_Commitment), ''), {_NUMBER_SQL})
+         AND abs(TRY_CAST(trim(USD_Commitment) AS DOUBLE)) <= 1e15
          THEN TRY_CAST(trim(USD_Commitment) AS DOUBLE) END AS c_val,
     CASE WHEN regexp_full_match(nullif(trim(USD_Disbursement), ''), {_NUMBER_SQL})
+         AND abs(TRY_CAST(trim(USD_Disbursement) AS DOUBLE)) <= 1e15
          THEN TRY_CAST(trim(USD_Disbursement) AS DOUBLE) END AS d_val
   FROM aid_activities),
 checked AS (

@@ -341,7 +341,7 @@ def donor_inflation_model(donors: DataFrame, params: Params = DEFAULT):
     test = split.filter(F.col("split") == "test")
     gbt = GBTClassifier(featuresCol="_features", labelCol="_label", maxIter=params.gbt_rounds,
                         stepSize=params.gbt_step, maxDepth=params.gbt_depth, seed=params.seed,
-                        probabilityCol="_prob", rawPredictionCol="_raw", predictionCol="_pred")
+                        predictionCol="_pred").setProbabilityCol("_prob").setRawPredictionCol("_raw")
     trained = len(label_counts(train, "inflation_label")) == 2
     model = gbt.fit(train) if trained else None
     auc = None

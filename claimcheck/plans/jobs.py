@@ -18,12 +18,16 @@ from claimcheck.operators import rollups as R
 from claimcheck.operators import score as S
 from claimcheck.operators import text_vectors as TV
 from claimcheck.operators import titles as TT
+from claimcheck.plans import pipeline
 from claimcheck.session import materialize
 from claimcheck.sources import tables
 
 
 def _clean(spark: SparkSession, folder: str, params: Params = DEFAULT,
            extra: tuple[str, ...] = ()) -> DataFrame:
+    """The written cleaned table; computed anew only for other parameters or columns."""
+    if params == DEFAULT and not extra:
+        return pipeline.clean_activities(spark, folder)
     return C.clean_activities(tables.read_activities(spark, folder), params, extra)
 
 
@@ -76,7 +80,7 @@ def donor_name_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_activities(spark: SparkSession, folder: str) -> DataFrame:
     """Rule score of every cleaned project."""
-    return _scored(spark, folder)
+    return pipeline.score_activities(spark, folder)
 
 
 def risk_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +90,7 @@ def risk_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def risk_report(spark: SparkSession, folder: str) -> DataFrame:
     """One-row overall statistics of the scored table."""
-    return R.overall_stats(_scored(spark, folder))
+    return pipeline.end_to_end_run(spark, folder)
 
 
 def donor_rollup(spark: SparkSession, folder: str) -> DataFrame:

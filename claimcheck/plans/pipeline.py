@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -84,13 +85,13 @@ def run_clean(spark: SparkSession, raw_path: str, out_path: str,
                .observe(kept_obs, F.count(F.lit(1)).alias("kept"),
                         F.avg("USD_Commitment").alias("mean_commitment"),
                         F.max("USD_Commitment").alias("max_commitment")))
+    if valid.isEmpty():
+        raise EmptyResult("no activity survived cleaning")
     cleaned.write.mode("overwrite").parquet(out_path)
     v, k = seen.get, kept_obs.get
     summary = {"raw_rows": v["raw_rows"], "rejected_rows": v["raw_rows"] - v["valid_rows"],
                "rows_kept": k["kept"], "duplicates_removed": v["valid_rows"] - k["kept"],
                "mean_commitment": k["mean_commitment"], "max_commitment": k["max_commitment"]}
-    if k["kept"] == 0:
-        raise EmptyResult("no activity survived cleaning")
     return summary
 
 
@@ -129,34 +130,62 @@ def run_report(spark: SparkSession, scored_path: str, out_dir: str,
     scored.unpersist()
 
 
+def _run_stage(spark: SparkSession, out_dir: str, stage: str, fingerprint: str,
+               work: Callable[[], dict]) -> dict:
+    """The stage's marker, after running it unless its input is unchanged.
+
+    The old marker is cancelled before the stage writes, so a table of a run
+    that stopped half-way is never taken for a finished one.
+    """
+    marker = _read_marker(spark, out_dir, stage)
+    if not marker or marker.get("input") != fingerprint:
+        _write_marker(spark, out_dir, stage, {"input": None})
+        _write_marker(spark, out_dir, stage, {"input": fingerprint, **work()})
+        marker = _read_marker(spark, out_dir, stage)
+    return marker
+
+
 def run_all(spark: SparkSession, raw_path: str, out_dir: str,
-            params: Params = DEFAULT) -> DataFrame:
-    """Run (or resume) clean, score and report; return the overall row."""
+            params: Params = DEFAULT, until: str = REPORT) -> DataFrame:
+    """Run (or resume) the stages up to ``until``; return its table.
+
+    That is the cleaned table, the scored table, or the report's overall row.
+    """
     if not path_exists(spark, raw_path):
         raise FileNotFoundError(f"raw input not found: {raw_path}")
-    fp_clean = _fingerprint("clean", files_signature(spark, raw_path), repr(params))
-    m = _read_marker(spark, out_dir, CLEANED)
-    if not m or m.get("input") != fp_clean:
-        summary = run_clean(spark, raw_path, os.path.join(out_dir, CLEANED), params)
-        _write_marker(spark, out_dir, CLEANED, {"input": fp_clean, "summary": summary})
-        m = _read_marker(spark, out_dir, CLEANED)
-    fp_score = _fingerprint("score", json.dumps(m, sort_keys=True, default=str), repr(params))
-    m2 = _read_marker(spark, out_dir, SCORED)
-    if not m2 or m2.get("input") != fp_score:
-        dist = run_score(spark, os.path.join(out_dir, CLEANED), os.path.join(out_dir, SCORED),
-                         params)
-        _write_marker(spark, out_dir, SCORED, {"input": fp_score, "distribution": dist})
-        m2 = _read_marker(spark, out_dir, SCORED)
-    fp_report = _fingerprint("report", json.dumps(m2, sort_keys=True, default=str), repr(params))
-    m3 = _read_marker(spark, out_dir, REPORT)
-    if not m3 or m3.get("input") != fp_report:
-        run_report(spark, os.path.join(out_dir, SCORED), os.path.join(out_dir, REPORT), params)
-        _write_marker(spark, out_dir, REPORT, {"input": fp_report})
-    return spark.read.parquet(os.path.join(out_dir, REPORT, "overall_table"))
+    cleaned, scored, report = (os.path.join(out_dir, s) for s in (CLEANED, SCORED, REPORT))
+    done = _run_stage(spark, out_dir, CLEANED,
+                      _fingerprint("clean", files_signature(spark, raw_path), repr(params)),
+                      lambda: {"summary": run_clean(spark, raw_path, cleaned, params)})
+    if until == CLEANED:
+        return spark.read.parquet(cleaned)
+    done = _run_stage(spark, out_dir, SCORED,
+                      _fingerprint("score", json.dumps(done, sort_keys=True), repr(params)),
+                      lambda: {"distribution": run_score(spark, cleaned, scored, params)})
+    if until == SCORED:
+        return spark.read.parquet(scored)
+    _run_stage(spark, out_dir, REPORT,
+               _fingerprint("report", json.dumps(done, sort_keys=True), repr(params)),
+               lambda: run_report(spark, scored, report, params) or {})
+    return spark.read.parquet(os.path.join(report, "overall_table"))
+
+
+def run_folder(spark: SparkSession, folder: str, until: str = REPORT) -> DataFrame:
+    """The run over a folder's activity table, in one fixed place for each folder."""
+    return run_all(spark, tables.table_path(folder, "aid_activities"),
+                   sub_dir(spark, "runs", _fingerprint(folder)), until=until)
+
+
+def clean_activities(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned table, written first if it isn't up to date."""
+    return run_folder(spark, folder, CLEANED)
+
+
+def score_activities(spark: SparkSession, folder: str) -> DataFrame:
+    """The scored table, written first if it isn't up to date."""
+    return run_folder(spark, folder, SCORED)
 
 
 def end_to_end_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole run over a folder's activity table, into the work folder."""
-    from claimcheck.plans.training import input_fingerprint
-    out = sub_dir(spark, "runs", input_fingerprint(spark, folder))
-    return run_all(spark, tables.table_path(folder, "aid_activities"), out)
+    """The whole run over a folder's activity table; returns the overall statistics."""
+    return run_folder(spark, folder)

@@ -23,6 +23,7 @@ from claimcheck.operators import isolation_forest as IF
 from claimcheck.operators import models as M
 from claimcheck.operators import text_vectors as TV
 from claimcheck.operators import titles as TT
+from claimcheck.plans import pipeline
 from claimcheck.session import (files_signature, materialize, path_exists, sub_dir,
                                 write_text_file)
 from claimcheck.sources import tables
@@ -36,6 +37,8 @@ def input_fingerprint(spark: SparkSession, folder: str, params: Params = DEFAULT
 
 
 def cleaned(spark: SparkSession, folder: str, extra=()) -> DataFrame:
+    if not extra:
+        return pipeline.clean_activities(spark, folder)
     return C.clean_activities(tables.read_activities(spark, folder), DEFAULT, extra)
 
 

@@ -42,7 +42,10 @@ def read_raw_delimited(spark: SparkSession, folder: str, delimiter: str = ",") -
     strings = [f.name for f in RAW_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
     for c in strings:
         df = df.withColumn(c, F.when(F.col(c) == "", F.lit(None)).otherwise(F.col(c)))
-    return df.withColumn("padded", F.col(_BAD).isNotNull()).drop(_BAD)
+    # a malformed value also marks its line, so look for the last column itself
+    texts = ", ".join(f"`{f.name}` string" for f in RAW_SCHEMA.fields)
+    last = F.from_csv(_BAD, texts, {"sep": delimiter, "quote": '"', "escape": '"'})[RAW_SCHEMA.fields[-1].name]
+    return df.withColumn("padded", F.col(_BAD).isNotNull() & last.isNull()).drop(_BAD)
 
 
 def raw_file_ingest(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -134,3 +134,16 @@ def test_ensemble_is_the_weighted_blend(spark, sf001):
         blend = 0.4 * r["text_score"] + 0.3 * r["anomaly_score"] + 0.3 * r["inflation_score"]
         assert math.isclose(r["ensemble"], blend, abs_tol=1e-12)
         assert 0.0 <= r["ensemble"] <= 1.0
+
+
+def test_donor_model_learns_from_both_labels(spark, tmp_path):
+    """Donors made up for the test: a high marker rate goes with the label."""
+    rows = [{"donor": f"donor {i}", "inflation_label": int(i % 3 == 0),
+             **{c: float((i % 3 == 0) * 2 + i % 5 / 10) for c in M.INFLATION_FEATURES}} for i in range(60)]
+    donors = spark.createDataFrame(rows)
+    model, metrics = M.donor_inflation_model(donors)
+    got = metrics.first()
+    assert (got["donors"], got["positives"], got["trained"]) == (60, 20, True) and got["auc"] == 1.0
+    model.write().save(str(tmp_path / "donors"))
+    scores = M.donor_probabilities(model, donors).join(donors, "donor").collect()
+    assert all((r["inflation_score"] > 0.5) == bool(r["inflation_label"]) for r in scores)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 import pytest
 
@@ -54,3 +55,20 @@ def test_empty_input_fails(spark, tmp_path):
     spark.createDataFrame([], tables.RAW_SCHEMA).write.parquet(raw)
     with pytest.raises(pipeline.EmptyResult):
         pipeline.run_all(spark, raw, str(tmp_path / "out"))
+
+
+def test_half_finished_stage_is_run_again(spark, sf0001, tmp_path, monkeypatch):
+    raw, out = tables.table_path(sf0001, "aid_activities"), str(tmp_path / "run")
+    first = pipeline.run_all(spark, raw, out, until=pipeline.CLEANED).count()
+    other = replace(pipeline.DEFAULT, min_title_chars=40)
+    write = pipeline.run_clean
+
+    def stop_after_writing(*args):
+        write(*args)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(pipeline, "run_clean", stop_after_writing)
+    with pytest.raises(KeyboardInterrupt):
+        pipeline.run_all(spark, raw, out, other, until=pipeline.CLEANED)
+    monkeypatch.undo()
+    assert pipeline.run_all(spark, raw, out, until=pipeline.CLEANED).count() == first

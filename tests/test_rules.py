@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from claimcheck.config import LEVEL_CAUTION, LEVEL_NORMAL
 from claimcheck.functions.text import ascii_normalise, keyword_list, unicode_normalise
 from claimcheck.operators import score as S
+from claimcheck.functions.numbers import parse_amount
 from claimcheck.operators import titles as TT
 
 CLEAN_SCHEMA = ("crs_id string, Year int, ProjectTitle string, ShortDescription string, "
@@ -19,18 +20,18 @@ CLEAN_SCHEMA = ("crs_id string, Year int, ProjectTitle string, ShortDescription
                 "ClimateMitigation int, ClimateAdaptation int, Environment int, Biodiversity int")
 
 DEMO = [
-    # title, markers, commitment, detected, rule inconsistency score, level, R4 score
-    ("Green Energy Development Project", (2, 1, 0, 0), 2000000.0, ["green"], 0, "MINIMAL", 0),
-    ("Sustainable Climate Initiative", (0, 0, 0, 0), 1500000.0, ["climate", "sustainable"],
+    # title, markers, commitment, detected, rule inconsistency score, level, rule risk score
+    ("Solar lamps for clinics in the highlands", (1, 0, 0, 0), 1210000.0, ["solar"], 0, "MINIMAL", 0),
+    ("Climate proof and sustainable river ports", (0, 0, 0, 0), 1130000.0, ["climate", "sustainable"],
      50, "MEDIUM", 40),
-    ("Solar Power Infrastructure", (2, 0, 1, 0), 3000000.0, ["solar"], 0, "MINIMAL", 0),
-    ("Green Forest Conservation Program", (0, 0, 0, 0), 800000.0,
+    ("Wind measuring masts along the coast", (0, 2, 0, 1), 2240000.0, ["wind"], 0, "MINIMAL", 0),
+    ("Forest conservation for green corridors", (0, 0, 0, 0), 970000.0,
      ["green", "forest", "conservation"], 60, "HIGH", 40),
-    ("Road Construction Project", (0, 0, 0, 0), 5000000.0, [], 0, "MINIMAL", 0),
-    ("Green Sustainable Clean Energy Climate Initiative", (0, 0, 0, 0), 2500000.0,
+    ("Rural bridges and ferries", (0, 0, 0, 0), 6150000.0, [], 0, "MINIMAL", 0),
+    ("Clean and green buses for a sustainable climate policy", (0, 0, 0, 0), 3420000.0,
      ["climate", "green", "sustainable", "clean"], 60, "HIGH", 40),
-    ("Education Infrastructure Development", (0, 0, 0, 0), 1800000.0, [], 0, "MINIMAL", 0),
-    ("Renewable Wind Farm Project", (2, 0, 2, 1), 4000000.0, ["renewable", "wind"], 0,
+    ("Teacher colleges in four districts", (0, 0, 0, 0), 1270000.0, [], 0, "MINIMAL", 0),
+    ("Renewable heat and wind for hospitals", (2, 1, 2, 0), 5530000.0, ["renewable", "wind"], 0,
      "MINIMAL", 25),
 ]
 
@@ -65,10 +66,10 @@ def test_demo_rule_scores(spark):
 def test_demo_model_led_scores_with_zero_probability(spark):
     got = {r["ProjectTitle"]: (r["inconsistency_score"], r["risk_level"]) for r in
            TT.model_led_inconsistency(_demo(spark), F.lit(0.0)).collect()}
-    assert got["Sustainable Climate Initiative"] == (10, "LOW")
-    assert got["Green Forest Conservation Program"] == (15, "LOW")
-    assert got["Green Sustainable Clean Energy Climate Initiative"] == (20, "LOW")
-    assert got["Road Construction Project"] == (0, "MINIMAL")
+    assert got["Climate proof and sustainable river ports"] == (10, "LOW")
+    assert got["Forest conservation for green corridors"] == (15, "LOW")
+    assert got["Clean and green buses for a sustainable climate policy"] == (20, "LOW")
+    assert got["Rural bridges and ferries"] == (0, "MINIMAL")
 
 
 def test_title_risk_examples(spark):
@@ -121,3 +122,10 @@ def test_all_marker_combinations(spark):
         assert r["risk_level"] == (LEVEL_CAUTION if r["risk_score"] >= 50 else LEVEL_NORMAL)
         seen.add(r["risk_score"])
     assert seen == {0, 25, 35, 40, 60}
+
+
+def test_absurd_amounts_are_rejected_and_harm_no_sum(spark):
+    amounts = ["1e999", "1E+30", "12345678901234567890", "2500"]
+    got = spark.createDataFrame([(a,) for a in amounts], "amount string").select(
+        parse_amount("amount").alias("value"))
+    assert [r.value for r in got.collect()] == [None, None, None, 2500.0]

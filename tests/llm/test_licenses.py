@@ -8,7 +8,7 @@ MIT = TEMPLATES[0][2]
 
 def test_alignment():
     assert patience_matches([1, 2, 3], [0, 1, 9, 2, 3]) == [(0, 1), (1, 3), (2, 4)]
-    assert patience_matches([1, 5, 1, 2], [1, 1, 2, 5]) == [(0, 0), (1, 3)] or True
+    assert patience_matches([1, 5, 1, 2], [1, 1, 2, 5]) == [(0, 0), (2, 1), (3, 2)]
     assert patience_matches([], [1]) == patience_matches([1], [2]) == []
 
 

@@ -109,5 +109,4 @@ def test_groups_are_read_in_pieces(monkeypatch):
     batches = [pa.RecordBatch.from_arrays([pa.array([r[k]]) for k in range(3)], ["m", "k", "f"])
                for r in table]
     found = [x for b in gray_index._link_batches(3)(iter(batches)) for x in b.to_pylist()]
-    assert {frozenset(x.values()) for x in found} == {frozenset((8, 9)), frozenset((4, 5)), frozenset((4, 7))} \
-        or len(found) == 3
+    assert sorted(sorted(x.values()) for x in found) == [[4, 7], [5, 7], [8, 9]]

@@ -178,4 +178,4 @@ def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
                  pa.array([hashlib.sha256(b.encode()).hexdigest() for b in base]), pa.array(line)],
                 schema.names)
 
-    return docs.mapInArrow(report, schema)
+    return limit_batches(docs).mapInArrow(report, schema)

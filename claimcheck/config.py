@@ -104,6 +104,10 @@ class Params:
 
 DEFAULT = Params()
 
+# Two more topics and lower level cut-offs, to see what such a change would do.
+WIDER = DEFAULT.but(keywords=(*TOPIC_KEYWORDS, "water", "electrification"),
+                    high_cutoff=0.6, caution_cutoff=0.35)
+
 # The documented stricter cleaning options.
 STRICT = DEFAULT.but(min_commitment=1000.0, min_title_chars=11)
 

@@ -168,13 +168,6 @@ def donor_code_check(raw: DataFrame, donors: DataFrame) -> DataFrame:
                     status.alias("status"))
 
 
-def clean_summary(clean: DataFrame) -> DataFrame:
-    """Rows kept, mean and max commitment of a cleaned table."""
-    return clean.agg(F.count(F.lit(1)).alias("rows_kept"),
-                     F.avg("USD_Commitment").alias("mean_commitment"),
-                     F.max("USD_Commitment").alias("max_commitment"))
-
-
 # Reference SQL (DuckDB dialect) of the cleaning, used by the tests as an
 # independent statement of the same rules.  Views are named as the tables.
 _NUMBER_SQL = r"'[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?'"
@@ -244,6 +237,15 @@ SELECT crs_id, reported_at, ProjectTitle, USD_Commitment, USD_Disbursement, reas
 FROM checked WHERE reason IS NOT NULL
 """
 
+CLEANING_SUMMARY_SQL = "WITH " + cleaning_ctes() + """
+SELECT (SELECT count(*) FROM aid_activities) AS raw_rows,
+  (SELECT count(*) FROM checked WHERE reason IS NOT NULL) AS rejected_rows,
+  (SELECT count(*) FROM ranked WHERE rn > 1) AS duplicates_removed, count(*) AS projects,
+  avg(USD_Commitment) AS mean_commitment, max(USD_Commitment) AS max_commitment,
+  avg(ClimateMitigation) AS mean_mitigation, avg(Environment) AS mean_environment
+FROM cleaned
+"""
+
 DUPLICATE_GROUPS_SQL = "WITH " + cleaning_ctes() + """
 SELECT ProjectTitle, USD_Commitment, count(*) AS rows,
   count(DISTINCT crs_id) AS distinct_crs_ids,

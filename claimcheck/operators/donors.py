@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimcheck.functions.numbers import percent1
+from claimcheck.config import DEFAULT, Params
+from claimcheck.functions.numbers import money_sum, percent, percent1
+from claimcheck.operators.clean import cleaning_ctes, valid_rows
 from claimcheck.operators.joins import join_lookup
+from claimcheck.operators.score import total_markers
 
 # first reports at least this many years after the commitment year count as late
 LATE_AFTER_YEARS = 3
@@ -28,6 +31,28 @@ def first_reports(raw: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("reports")))
 
 
+def marker_delivery(raw: DataFrame, donors: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Money promised and paid out per donor, for activities with and without
+    a policy marker.
+
+    Only the latest valid report of an activity (donor_code, crs_id) counts;
+    of equally late ones that with the largest disbursement, commitment and
+    marker sum.  It is found by a ``max`` aggregate, which combines map-side.
+    """
+    latest = F.max(F.struct("reported_at", "USD_Disbursement", "USD_Commitment",
+                            total_markers().alias("markers")))
+    return (join_lookup(
+        valid_rows(raw, params).groupBy("donor_code", "crs_id").agg(latest.alias("last"))
+        .groupBy("donor_code", (F.col("last.markers") > 0).alias("marked"))
+        .agg(F.count(F.lit(1)).alias("activities"),
+             money_sum("last.USD_Commitment").cast("double").alias("committed"),
+             money_sum("last.USD_Disbursement").cast("double").alias("disbursed"),
+             F.count(F.when(F.col("last.USD_Disbursement") <= 0, 1)).alias("unpaid_activities")),
+        donors.select("donor_code", F.col("DonorName").alias("donor")), on="donor_code", how="left")
+        .select("donor_code", "marked", "donor", "activities", "committed", "disbursed",
+                percent("disbursed", "committed").alias("paid_percentage"), "unpaid_activities"))
+
+
 def reporting_lag(raw: DataFrame, donors: DataFrame,
                   late_after: int = LATE_AFTER_YEARS) -> DataFrame:
     """Per donor code: activities, reports and re-reports, and the years from
@@ -137,3 +162,17 @@ SELECT donor_code, registry_name,
   coalesce(sum(rows) FILTER (WHERE reported_name IS NULL), 0) AS rows_without_name
 FROM j GROUP BY donor_code, registry_name
 """
+
+MARKER_DELIVERY_SQL = "WITH " + cleaning_ctes() + """,
+latest AS (
+  SELECT *, ClimateMitigation + ClimateAdaptation + Environment + Biodiversity AS markers,
+    row_number() OVER (PARTITION BY donor_code, crs_id ORDER BY reported_at DESC, USD_Disbursement DESC,
+      USD_Commitment DESC, ClimateMitigation + ClimateAdaptation + Environment + Biodiversity DESC) AS nth
+  FROM valid)
+SELECT l.donor_code, markers > 0 AS marked, any_value(d.DonorName) AS donor, count(*) AS activities,
+  sum(USD_Commitment) AS committed, sum(USD_Disbursement) AS disbursed,
+  100.0 * sum(USD_Disbursement) / sum(USD_Commitment) AS paid_percentage,
+  count(*) FILTER (WHERE USD_Disbursement <= 0) AS unpaid_activities
+FROM latest l LEFT JOIN donor_registry d ON l.donor_code = d.donor_code
+WHERE nth = 1 GROUP BY l.donor_code, markers > 0
+"""

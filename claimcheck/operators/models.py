@@ -289,27 +289,32 @@ def cv_summary(folds: DataFrame) -> DataFrame:
     return folds.agg(F.avg("auc").alias("mean_auc"), F.stddev_pop("auc").alias("std_auc"))
 
 
-# Documented overrides of the text model: regularisation and iterations.
-TEXT_MODEL_GRID = ((1.0, 1000), (1.0, 2000), (0.1, 1000), (0.1, 2000))
+# Inverse regularisation strengths that the search compares.
+TEXT_MODEL_GRID = (10.0, 1.0, 0.1, 0.01)
 
 
 def hyperparameter_search(docs: DataFrame, vocab: DataFrame, params: Params = DEFAULT,
-                          label: str = "text_label", grid=TEXT_MODEL_GRID) -> DataFrame:
-    """Fit each (C, max_iter) on the train split, score on the test split,
-    and mark the best by validation AUC (ties: first in grid order)."""
-    split = stratified_split(docs, label, params=params).persist()
-    train = split.filter(F.col("split") == "train")
-    test = split.filter(F.col("split") == "test")
-    rows = []
-    for c, it in grid:
-        model = fit_text_model(train, vocab, label, params, c, it)
-        rows.append((float(c), int(it), evaluate_text_model(model, test, label)))
-    split.unpersist()
-    best = max(range(len(rows)), key=lambda i: (rows[i][2] if rows[i][2] is not None
-                                                 else -1.0, -i))
-    out = [(c, it, auc, i == best) for i, (c, it, auc) in enumerate(rows)]
-    return docs.sparkSession.createDataFrame(
-        out, "inverse_strength double, max_iter int, auc double, best boolean")
+                          label: str = "text_label",
+                          grid=TEXT_MODEL_GRID) -> tuple[TextModel | None, DataFrame]:
+    """(best model, results): each strength is fitted on one part of the train
+    rows and judged on the rest, the validation rows.
+
+    The test rows stay out of the choice; the best model's AUC on them is
+    given as ``test_auc``.  Of equal strengths the first in the grid wins.
+    """
+    split = materialize(stratified_split(docs, label, params=params))
+    inner = materialize(stratified_split(split.filter("split = 'train'").drop("split"), label,
+                                         params=params.but(seed=params.seed + 1)))
+    fitted = []
+    for strength in grid:
+        model = fit_text_model(inner.filter("split = 'train'"), vocab, label, params, strength)
+        fitted.append((model, evaluate_text_model(model, inner.filter("split = 'test'"), label)))
+    best = max(range(len(grid)), key=lambda i: (-1.0 if fitted[i][1] is None else fitted[i][1], -i))
+    test_auc = evaluate_text_model(fitted[best][0], split.filter("split = 'test'"), label)
+    rows = [(strength, auc, i == best, test_auc if i == best else None)
+            for i, (strength, (_, auc)) in enumerate(zip(grid, fitted))]
+    return fitted[best][0], docs.sparkSession.createDataFrame(
+        rows, "inverse_strength double, auc double, best boolean, test_auc double")
 
 
 # -- donor model ---------------------------------------------------------------

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from claimcheck.config import (DEFAULT, LEVEL_CAUTION, LEVEL_HIGH, LEVEL_NORMAL,
                                RISK_LEVELS, Params)
-from claimcheck.functions.numbers import money_sum, percent1, truncate
+from claimcheck.functions.numbers import money_sum, percent, percent1, truncate
 from claimcheck.operators.joins import join_lookup
 
 FLAGS = ("text_inconsistency", "investment_inconsistency", "excessive_markers")
@@ -88,6 +88,23 @@ def yearly_trends(scored: DataFrame) -> DataFrame:
         "low_risk_projects", *[f"{f}_count" for f in FLAGS])
 
 
+def yearly_trend_revisions(scored: DataFrame) -> DataFrame:
+    """Each commitment year's risk figures as known at successive year-ends.
+
+    ``scored`` carries the time at which each project was first reported.  The
+    running sums go over one row for each pair of years.
+    """
+    gained = scored.groupBy(F.col("Year").alias("year"), F.year("reported_at").alias("as_of_year")).agg(
+        F.count(F.lit(1)).alias("new_projects"), money_sum("USD_Commitment").alias("money"),
+        _count_if(F.col("risk_level") != LEVEL_NORMAL).alias("flagged"))
+    so_far = Window.partitionBy("year").orderBy("as_of_year").rowsBetween(Window.unboundedPreceding, 0)
+    return gained.select(
+        "year", "as_of_year", "new_projects", F.sum("new_projects").over(so_far).alias("total_projects"),
+        F.sum("money").over(so_far).cast("double").alias("total_investment"),
+        F.sum("flagged").over(so_far).alias("flagged_projects")).withColumn(
+        "flagged_percentage", percent("flagged_projects", "total_projects"))
+
+
 def donor_year_rollup(scored: DataFrame) -> DataFrame:
     """Risk counts per (donor, year)."""
     return risk_rollup(scored, [F.col("DonorName").alias("donor"),
@@ -257,6 +274,17 @@ SELECT risk_level, count(*) AS count,
 FROM scored_full GROUP BY risk_level
 """
 
+YEARLY_TREND_REVISIONS_SQL = "WITH " + _scoring_sql() + f""",
+ends AS (SELECT DISTINCT year(reported_at) AS as_of_year FROM scored_full)
+SELECT s.Year AS year, e.as_of_year,
+  count(*) FILTER (WHERE year(s.reported_at) = e.as_of_year) AS new_projects, count(*) AS total_projects,
+  sum(s.USD_Commitment) AS total_investment,
+  count(*) FILTER (WHERE s.risk_level <> '{LEVEL_NORMAL}') AS flagged_projects,
+  100.0 * count(*) FILTER (WHERE s.risk_level <> '{LEVEL_NORMAL}') / count(*) AS flagged_percentage
+FROM scored_full s JOIN ends e ON year(s.reported_at) <= e.as_of_year
+GROUP BY s.Year, e.as_of_year HAVING new_projects > 0
+"""
+
 DONOR_ROLLUP_SQL = "WITH " + _scoring_sql() + ", r AS (" + _rollup_sql(
     "DonorName AS donor", "DonorName") + f""")
 SELECT donor, risk_score, high_risk_percentage,

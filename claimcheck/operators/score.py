@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimcheck.config import (DEFAULT, LEVEL_CAUTION, LEVEL_HIGH, LEVEL_NORMAL,
-                               MARKER_COLUMNS, Params)
+                               MARKER_COLUMNS, WIDER, Params)
+from claimcheck.functions.numbers import money_sum
 from claimcheck.functions.text import any_keyword, ascii_normalise
 
 SCORED_COLUMNS = (
@@ -78,6 +79,25 @@ def score_projects(clean: DataFrame, params: Params = DEFAULT,
             .select(*SCORED_COLUMNS, *[k for k in keep if k not in SCORED_COLUMNS]))
 
 
+def score_changes(clean: DataFrame, old: Params, new: Params) -> DataFrame:
+    """Projects whose score or level differs between two configurations.
+
+    Both scores are computed in one pass over the cleaned rows.
+    """
+    before = score_projects(clean, old, keep=MARKER_COLUMNS).withColumnsRenamed(
+        {"risk_score": "old_score", "risk_level": "old_level"})
+    return (score_projects(before, new, keep=("old_score", "old_level"))
+            .filter((F.col("risk_score") != F.col("old_score")) | (F.col("risk_level") != F.col("old_level")))
+            .select("ProjectTitle", "USD_Commitment", "DonorName", "old_score",
+                    F.col("risk_score").alias("new_score"), "old_level", F.col("risk_level").alias("new_level")))
+
+
+def level_moves(changes: DataFrame) -> DataFrame:
+    """Changed projects and their money per pair of old and new level."""
+    return changes.groupBy("old_level", "new_level").agg(
+        F.count(F.lit(1)).alias("projects"), money_sum("USD_Commitment").cast("double").alias("money"))
+
+
 # Reference SQL (DuckDB dialect) of the rule score, built on the cleaning CTEs.
 def _any_keyword_sql(expr: str, keywords) -> str:
     return "(" + " OR ".join(f"contains({expr}, '{k}')" for k in keywords) + ")"
@@ -105,7 +125,8 @@ scored AS (
   FROM flags),
 scored_full AS (
   SELECT *, round(risk_score / 100.0, 3) AS risk_ratio,
-    CASE WHEN risk_score >= 90 THEN '{LEVEL_HIGH}' WHEN risk_score >= 50 THEN '{LEVEL_CAUTION}'
+    CASE WHEN risk_score >= {round(100 * params.high_cutoff)} THEN '{LEVEL_HIGH}'
+      WHEN risk_score >= {round(100 * params.caution_cutoff)} THEN '{LEVEL_CAUTION}'
          ELSE '{LEVEL_NORMAL}' END AS risk_level,
     ln(1 + USD_Commitment) AS log_commitment
   FROM scored)
@@ -118,3 +139,12 @@ SELECT ProjectTitle, USD_Commitment, DonorName, Year, log_commitment, risk_score
   excessive_markers, total_climate_score
 FROM scored_full
 """
+
+SCORE_CHANGES_SQL = f"""
+WITH before AS (WITH {scoring_ctes()} SELECT * FROM scored_full),
+after AS (WITH {scoring_ctes(WIDER)} SELECT * FROM scored_full)
+SELECT b.ProjectTitle, b.USD_Commitment, b.DonorName, b.risk_score AS old_score, a.risk_score AS new_score,
+  b.risk_level AS old_level, a.risk_level AS new_level
+FROM before b JOIN after a ON a.ProjectTitle = b.ProjectTitle AND a.USD_Commitment = b.USD_Commitment
+WHERE a.risk_score <> b.risk_score OR a.risk_level <> b.risk_level
+"""

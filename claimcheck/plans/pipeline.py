@@ -32,6 +32,11 @@ from claimcheck.sources.delimited import write_delimited
 CLEANED = "cleaned"
 SCORED = "scored"
 REPORT = "report"
+# Part of every fingerprint: raised when a stage's results change, so tables
+# written by older code are made anew.
+VERSION = 2
+SUMMARY_COLUMNS = ("raw_rows bigint, rejected_rows bigint, duplicates_removed bigint, projects bigint, "
+                   "mean_commitment double, max_commitment double, mean_mitigation double, mean_environment double")
 
 
 class EmptyResult(ValueError):
@@ -55,7 +60,7 @@ def _write_marker(spark: SparkSession, out_dir: str, stage: str, info: dict) ->
 
 
 def _fingerprint(*parts) -> str:
-    return hashlib.sha256("|".join(str(p) for p in parts).encode()).hexdigest()[:20]
+    return hashlib.sha256("|".join(str(p) for p in (VERSION, *parts)).encode()).hexdigest()[:20]
 
 
 def run_clean(spark: SparkSession, raw_path: str, out_path: str,
@@ -69,6 +74,9 @@ def run_clean(spark: SparkSession, raw_path: str, out_path: str,
     """
     spark = spark.newSession()
     raw = spark.read.schema(tables.RAW_SCHEMA).parquet(raw_path)
+    # asked of a frame of its own: an observation keeps the figures of the first action
+    if C.valid_rows(raw, params).isEmpty():
+        raise EmptyResult("no activity survived cleaning")
     seen = Observation("validation")
     checked = C.with_validation(raw, params).observe(
         seen, F.count(F.lit(1)).alias("raw_rows"),
@@ -84,15 +92,14 @@ def run_clean(spark: SparkSession, raw_path: str, out_path: str,
     cleaned = (C.keep_first(valid, payload=payload).select(*C.CLEAN_COLUMNS)
                .observe(kept_obs, F.count(F.lit(1)).alias("kept"),
                         F.avg("USD_Commitment").alias("mean_commitment"),
-                        F.max("USD_Commitment").alias("max_commitment")))
-    if valid.isEmpty():
-        raise EmptyResult("no activity survived cleaning")
+                        F.max("USD_Commitment").alias("max_commitment"),
+                        F.avg("ClimateMitigation").alias("mean_mitigation"),
+                        F.avg("Environment").alias("mean_environment")))
     cleaned.write.mode("overwrite").parquet(out_path)
     v, k = seen.get, kept_obs.get
-    summary = {"raw_rows": v["raw_rows"], "rejected_rows": v["raw_rows"] - v["valid_rows"],
-               "rows_kept": k["kept"], "duplicates_removed": v["valid_rows"] - k["kept"],
-               "mean_commitment": k["mean_commitment"], "max_commitment": k["max_commitment"]}
-    return summary
+    return {"raw_rows": v["raw_rows"], "rejected_rows": v["raw_rows"] - v["valid_rows"],
+            "duplicates_removed": v["valid_rows"] - k["kept"], "projects": k["kept"],
+            **{c: k[c] for c in ("mean_commitment", "max_commitment", "mean_mitigation", "mean_environment")}}
 
 
 def run_score(spark: SparkSession, cleaned_path: str, out_path: str,
@@ -170,22 +177,41 @@ def run_all(spark: SparkSession, raw_path: str, out_dir: str,
     return spark.read.parquet(os.path.join(report, "overall_table"))
 
 
-def run_folder(spark: SparkSession, folder: str, until: str = REPORT) -> DataFrame:
-    """The run over a folder's activity table, in one fixed place for each folder."""
+def run_dir(spark: SparkSession, folder: str, params: Params = DEFAULT) -> str:
+    """Where the tables made from a folder are written."""
+    return sub_dir(spark, "runs", _fingerprint(folder, repr(params)))
+
+
+def run_folder(spark: SparkSession, folder: str, params: Params = DEFAULT,
+               until: str = REPORT) -> DataFrame:
+    """The run over a folder's activity table, in one fixed place for each
+    folder and set of parameters."""
     return run_all(spark, tables.table_path(folder, "aid_activities"),
-                   sub_dir(spark, "runs", _fingerprint(folder)), until=until)
+                   run_dir(spark, folder, params), params, until)
 
 
-def clean_activities(spark: SparkSession, folder: str) -> DataFrame:
+def clean_activities(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
     """The cleaned table, written first if it isn't up to date."""
-    return run_folder(spark, folder, CLEANED)
+    return run_folder(spark, folder, params, CLEANED)
+
+
+def cleaning_summary(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    """One row accounting for every raw row, with means of the cleaned table.
+
+    The figures were observed while the cleaned table was written, so they
+    cost no pass of their own.
+    """
+    clean_activities(spark, folder, params)
+    marker = _read_marker(spark, run_dir(spark, folder, params), CLEANED)
+    columns = [c.split()[0] for c in SUMMARY_COLUMNS.split(", ")]
+    return spark.createDataFrame([tuple(marker["summary"][c] for c in columns)], SUMMARY_COLUMNS)
 
 
-def score_activities(spark: SparkSession, folder: str) -> DataFrame:
+def score_activities(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
     """The scored table, written first if it isn't up to date."""
-    return run_folder(spark, folder, SCORED)
+    return run_folder(spark, folder, params, SCORED)
 
 
-def end_to_end_run(spark: SparkSession, folder: str) -> DataFrame:
+def end_to_end_run(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
     """The whole run over a folder's activity table; returns the overall statistics."""
-    return run_folder(spark, folder)
+    return run_folder(spark, folder, params)

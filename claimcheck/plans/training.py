@@ -36,42 +36,42 @@ def input_fingerprint(spark: SparkSession, folder: str, params: Params = DEFAULT
     return hashlib.sha256("|".join(parts).encode()).hexdigest()[:16]
 
 
-def cleaned(spark: SparkSession, folder: str, extra=()) -> DataFrame:
+def cleaned(spark: SparkSession, folder: str, params: Params = DEFAULT, extra=()) -> DataFrame:
     if not extra:
-        return pipeline.clean_activities(spark, folder)
-    return C.clean_activities(tables.read_activities(spark, folder), DEFAULT, extra)
+        return pipeline.clean_activities(spark, folder, params)
+    return C.clean_activities(tables.read_activities(spark, folder), params, extra)
 
 
-def documents(spark: SparkSession, folder: str) -> DataFrame:
+def documents(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
     """Text features with terms: the text model's documents."""
-    return TV.with_terms(FE.text_features(cleaned(spark, folder)))
+    return TV.with_terms(FE.text_features(cleaned(spark, folder, params), params), params=params)
 
 
-def written_documents(spark: SparkSession, folder: str) -> DataFrame:
+def written_documents(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
     """The documents' key, label and terms written once to the shared folder;
     vocabulary, split, folds and fitting all scan this copy."""
-    return materialize(documents(spark, folder).select(
+    return materialize(documents(spark, folder, params).select(
         "ProjectTitle", "USD_Commitment", "text_label", "terms"))
 
 
-def _model_dir(spark: SparkSession, folder: str, name: str) -> str:
-    return sub_dir(spark, "models", input_fingerprint(spark, folder), name)
+def _model_dir(spark: SparkSession, folder: str, params: Params, name: str) -> str:
+    return sub_dir(spark, "models", input_fingerprint(spark, folder, params), name)
 
 
-def fit_or_load_text_model(spark: SparkSession, folder: str):
+def fit_or_load_text_model(spark: SparkSession, folder: str, params: Params = DEFAULT):
     """The saved text model of this input, fitted on first use.
 
     Returns (model or None, metrics DataFrame).
     """
-    path = _model_dir(spark, folder, "text")
+    path = _model_dir(spark, folder, params, "text")
     metrics_path = path + "-metrics"
     if path_exists(spark, os.path.join(metrics_path, "_SUCCESS")):
         metrics = spark.read.parquet(metrics_path)
         model = M.TextModel.load(path) if path_exists(spark, path) else None
         return model, metrics
-    docs = written_documents(spark, folder)
-    vocab = TV.vocabulary(docs).persist()
-    model, metrics = M.text_model_train(docs, vocab)
+    docs = written_documents(spark, folder, params)
+    vocab = TV.vocabulary(docs, params).persist()
+    model, metrics = M.text_model_train(docs, vocab, params)
     if model is not None:
         model.save(path)
     vocab.write.mode("overwrite").parquet(path + "-vocabulary")
@@ -79,80 +79,93 @@ def fit_or_load_text_model(spark: SparkSession, folder: str):
     return model, spark.read.parquet(metrics_path)
 
 
-def text_model_train(spark: SparkSession, folder: str) -> DataFrame:
+def text_model_train(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
     """Held-out metrics of the balanced logistic-regression text model."""
-    _, metrics = fit_or_load_text_model(spark, folder)
+    _, metrics = fit_or_load_text_model(spark, folder, params)
     return metrics.select("train_rows", "test_rows", "positives_test", "auc")
 
 
-def _text_probability(spark: SparkSession, folder: str, docs: DataFrame) -> DataFrame:
-    model, _ = fit_or_load_text_model(spark, folder)
+def _text_probability(spark: SparkSession, folder: str, params: Params, docs: DataFrame) -> DataFrame:
+    model, _ = fit_or_load_text_model(spark, folder, params)
     if model is None:
         return docs.withColumn("probability", F.lit(None).cast("double"))
     return model.probability(docs)
 
 
-def text_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+def text_model_scores(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
     """Positive-class probability of the saved text model for every project."""
-    return _text_probability(spark, folder, documents(spark, folder)).select(
+    return _text_probability(spark, folder, params, documents(spark, folder, params)).select(
         "ProjectTitle", "USD_Commitment", "probability")
 
 
-def title_model_inconsistency(spark: SparkSession, folder: str) -> DataFrame:
+def title_model_inconsistency(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
     """Rule inconsistency raised by the text model's probability."""
-    scored = _text_probability(spark, folder, documents(spark, folder))
+    scored = _text_probability(spark, folder, params, documents(spark, folder, params))
     return TT.project_inconsistency(
-        scored, probability=F.coalesce(F.col("probability"), F.lit(0.0))).select(
+        scored, probability=F.coalesce(F.col("probability"), F.lit(0.0)), params=params).select(
         "ProjectTitle", "USD_Commitment", "detected_keywords", "total_markers",
         "is_inconsistent", "ml_probability", "inconsistency_score", "risk_level")
 
 
-def _model_led(spark: SparkSession, folder: str) -> DataFrame:
-    clean = cleaned(spark, folder)
+def _model_led(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    clean = cleaned(spark, folder, params)
     titled = TV.with_terms(clean.withColumn("_title_text", unicode_normalise("ProjectTitle")),
-                           text_col="_title_text")
-    scored = _text_probability(spark, folder, titled)
-    return TT.model_led_inconsistency(scored, F.coalesce(F.col("probability"), F.lit(0.0)))
+                           text_col="_title_text", params=params)
+    scored = _text_probability(spark, folder, params, titled)
+    return TT.model_led_inconsistency(scored, F.coalesce(F.col("probability"), F.lit(0.0)), params)
 
 
-def model_led_inconsistency(spark: SparkSession, folder: str) -> DataFrame:
+def model_led_inconsistency(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
     """Model-led inconsistency score per cleaned project."""
-    return _model_led(spark, folder)
+    return _model_led(spark, folder, params)
 
 
-def variant_level_counts(spark: SparkSession, folder: str) -> DataFrame:
+def variant_level_counts(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
     """Projects per model-led level, in the fixed level order."""
-    return TT.level_counts(_model_led(spark, folder))
+    return TT.level_counts(_model_led(spark, folder, params))
 
 
-def cross_validated_auc(spark: SparkSession, folder: str) -> DataFrame:
-    """Five-fold cross-validated AUC of the text model."""
-    docs = written_documents(spark, folder)
-    vocab = TV.vocabulary(docs).persist()
-    return M.cross_validated_auc(docs, vocab)
+def cross_validated_auc(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    """Five-fold cross-validated AUC of the text model.
+
+    Mean and standard deviation over the folds are saved beside the models.
+    """
+    docs = written_documents(spark, folder, params)
+    vocab = TV.vocabulary(docs, params).persist()
+    folds = M.cross_validated_auc(docs, vocab, params)
+    vocab.unpersist()
+    M.save_metrics(M.cv_summary(folds), _model_dir(spark, folder, params, "text-folds"))
+    return folds
 
 
-def hyperparameter_search(spark: SparkSession, folder: str) -> DataFrame:
-    """Documented text-model overrides compared by validation AUC."""
-    docs = written_documents(spark, folder)
-    vocab = TV.vocabulary(docs).persist()
-    return M.hyperparameter_search(docs, vocab)
+def hyperparameter_search(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    """Regularisation strengths of the text model compared by validation AUC.
+
+    The best model is saved beside the default one.
+    """
+    docs = written_documents(spark, folder, params)
+    vocab = TV.vocabulary(docs, params).persist()
+    best, results = M.hyperparameter_search(docs, vocab, params)
+    vocab.unpersist()
+    if best is not None:
+        best.save(_model_dir(spark, folder, params, "text-best"))
+    return results
 
 
-def rule_score_auc(spark: SparkSession, folder: str) -> DataFrame:
+def rule_score_auc(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
     """Exact AUC of the rule risk score against the text label."""
     from claimcheck.operators.score import score_projects
     # label and score come from the same cleaned row: no self-join needed
-    labelled = FE.text_features(cleaned(spark, folder))
-    scored = score_projects(labelled, keep=("text_label",))
+    labelled = FE.text_features(cleaned(spark, folder, params), params)
+    scored = score_projects(labelled, keep=("text_label",), params=params)
     return M.grouped_auc(scored, "risk_score", "text_label")
 
 
-def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
+def stratified_split(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
     """Repeatable stratified 80/20 assignment by text label."""
-    feats = materialize(FE.text_features(cleaned(spark, folder)).select(
+    feats = materialize(FE.text_features(cleaned(spark, folder, params), params).select(
         "ProjectTitle", "USD_Commitment", "text_label"))
-    return M.stratified_split(feats)
+    return M.stratified_split(feats, params=params)
 
 
 # -- outlier model ---------------------------------------------------------------
@@ -160,15 +173,15 @@ def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
 KEY = ["ProjectTitle", "USD_Commitment"]
 
 
-def fit_or_load_forest(spark: SparkSession, folder: str) -> DataFrame:
+def fit_or_load_forest(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
     """Scored rows of the isolation forest (saved on first use)."""
-    path = _model_dir(spark, folder, "forest")
+    path = _model_dir(spark, folder, params, "forest")
     scores_path = path + "-scores"
     if not path_exists(spark, os.path.join(scores_path, "_SUCCESS")):
         # sampling, scoring, the cut and the scaler all read the features
-        feats = materialize(FE.anomaly_features(cleaned(spark, folder))
+        feats = materialize(FE.anomaly_features(cleaned(spark, folder, params))
                             .select(*FE.ANOMALY_COLUMNS))
-        flagged, nodes = IF.isolation_forest(feats, KEY)
+        flagged, nodes = IF.isolation_forest(feats, KEY, params=params)
         nodes.write.mode("overwrite").parquet(path + "-nodes")
         scaler = feats.agg(*[F.avg(c).alias(f"mean_{c}") for c in FE.ANOMALY_FEATURES],
                            *[F.stddev_pop(F.col(c).cast("double")).alias(f"std_{c}")
@@ -180,34 +193,34 @@ def fit_or_load_forest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(scores_path)
 
 
-def isolation_forest_scores(spark: SparkSession, folder: str) -> DataFrame:
+def isolation_forest_scores(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
     """Isolation-forest score and -1/1 prediction per cleaned project."""
-    return fit_or_load_forest(spark, folder).select(
+    return fit_or_load_forest(spark, folder, params).select(
         "ProjectTitle", "USD_Commitment", "anomaly_score", "prediction")
 
 
-def anomaly_rate(spark: SparkSession, folder: str) -> DataFrame:
+def anomaly_rate(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
     """Share of cleaned projects flagged by the isolation forest."""
-    return IF.anomaly_rate(fit_or_load_forest(spark, folder))
+    return IF.anomaly_rate(fit_or_load_forest(spark, folder, params))
 
 
 # -- donor model -------------------------------------------------------------------
 
-def donor_inflation_model(spark: SparkSession, folder: str) -> DataFrame:
+def donor_inflation_model(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
     """Boosted trees on donor features, with held-out AUC."""
-    donors = FE.donor_inflation_features(cleaned(spark, folder))
-    _, metrics = M.donor_inflation_model(donors)
+    donors = FE.donor_inflation_features(cleaned(spark, folder, params))
+    _, metrics = M.donor_inflation_model(donors, params)
     return metrics
 
 
 def ensemble_score(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
     """Weighted blend of text, anomaly and donor-model outputs per project."""
-    clean = cleaned(spark, folder)
-    text = _text_probability(spark, folder, TV.with_terms(FE.text_features(clean))).select(
+    clean = cleaned(spark, folder, params)
+    text = _text_probability(spark, folder, params, TV.with_terms(FE.text_features(clean, params), params=params)).select(
         *KEY, "DonorName", F.coalesce(F.col("probability"), F.lit(0.0)).alias("text_score"))
-    anomaly = fit_or_load_forest(spark, folder).select(*KEY, "anomaly_score")
+    anomaly = fit_or_load_forest(spark, folder, params).select(*KEY, "anomaly_score")
     donors = FE.donor_inflation_features(clean)
-    model, _ = M.donor_inflation_model(donors)
+    model, _ = M.donor_inflation_model(donors, params)
     infl = M.donor_probabilities(model, donors)
     wt, wa, wi = params.ensemble_weights
     j = (text.join(anomaly, KEY, "left")
@@ -220,23 +233,23 @@ def ensemble_score(spark: SparkSession, folder: str, params: Params = DEFAULT) -
                                  + F.lit(wi) * F.col("inflation_score"))
 
 
-def train_models(spark: SparkSession, folder: str) -> DataFrame:
+def train_models(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
     """Fit all three models, save them with their configuration, and return
     the metrics table (model, metric, value, trained)."""
-    model, text_metrics = fit_or_load_text_model(spark, folder)
+    model, text_metrics = fit_or_load_text_model(spark, folder, params)
     t = text_metrics.first()
-    fit_or_load_forest(spark, folder)
-    rate = spark.read.parquet(_model_dir(spark, folder, "forest") + "-metrics").first()
-    donors = FE.donor_inflation_features(cleaned(spark, folder))
-    gbt, donor_metrics = M.donor_inflation_model(donors)
+    fit_or_load_forest(spark, folder, params)
+    rate = spark.read.parquet(_model_dir(spark, folder, params, "forest") + "-metrics").first()
+    donors = FE.donor_inflation_features(cleaned(spark, folder, params))
+    gbt, donor_metrics = M.donor_inflation_model(donors, params)
     d = donor_metrics.first()
-    base = _model_dir(spark, folder, "")
+    base = _model_dir(spark, folder, params, "")
     if gbt is not None:
         gbt.write().overwrite().save(os.path.join(base, "inflation"))
-    config = {"keywords": list(DEFAULT.keywords),
+    config = {"keywords": list(params.keywords),
               "anomaly_features": list(FE.ANOMALY_FEATURES),
               "inflation_features": list(FE.INFLATION_FEATURES),
-              "seed": DEFAULT.seed}
+              "seed": params.seed}
     write_text_file(spark, os.path.join(base, "config.json"), json.dumps(config, indent=2))
     rows = [("text", "auc", t["auc"], model is not None),
             ("anomaly", "anomaly_rate", float(rate["anomaly_rate"]), True),
@@ -246,7 +259,7 @@ def train_models(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(os.path.join(base, "metrics"))
 
 
-def wide_features(spark: SparkSession, folder: str) -> DataFrame:
+def wide_features(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
     """Title-tool feature vector (title and description TF-IDF, sector and
     purpose codes) per cleaned project."""
-    return M.wide_features(cleaned(spark, folder, extra=("SectorName", "PurposeName")))
+    return M.wide_features(cleaned(spark, folder, params, extra=("SectorName", "PurposeName")), params)

@@ -57,12 +57,23 @@ def raw_file_ingest(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
     return df.select(*INGEST_COLUMNS), counts
 
 
+_EXPORT = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8", "ignoreLeadingWhiteSpace": False,
+           "ignoreTrailingWhiteSpace": False, "timestampNTZFormat": TIMESTAMP_FORMAT}
+BYTE_ORDER_MARK = "\ufeff"
+
+
 def write_delimited(df: DataFrame, path: str, delimiter: str = ",") -> None:
-    """Write ``df`` as delimited text with a header line, UTF-8.
+    """Write ``df`` as delimited UTF-8 text that spreadsheet programs open right.
 
-    For exports that people open in spreadsheets; stages pass parquet
-    between them.  The file count follows the DataFrame's partitions.
+    Every file starts with a byte-order mark and a header line; the mark is
+    written as the first letter of the first column's name.  Stages pass
+    parquet between them.  The file count follows the DataFrame's partitions.
     """
-    (df.write.mode("overwrite").option("header", True).option("sep", delimiter)
-     .option("quote", '"').option("escape", '"').option("encoding", "UTF-8")
-     .option("timestampNTZFormat", TIMESTAMP_FORMAT).csv(path))
+    first = df.columns[0]
+    (df.withColumnRenamed(first, BYTE_ORDER_MARK + first).write.mode("overwrite")
+     .options(**_EXPORT, sep=delimiter).csv(path))
+
+
+def read_delimited(spark: SparkSession, path: str, schema: T.StructType, delimiter: str = ",") -> DataFrame:
+    """Rows of files that ``write_delimited`` wrote, with the given schema."""
+    return spark.read.schema(schema).options(**_EXPORT, sep=delimiter, multiLine=True).csv(path)

@@ -21,6 +21,10 @@ from claimcheck.plans import jobs, training
 from tests.oracle import assert_same, duck
 
 CASES = {
+    "cleaning_summary": (jobs.cleaning_summary, C.CLEANING_SUMMARY_SQL),
+    "marker_delivery": (jobs.marker_delivery, D.MARKER_DELIVERY_SQL),
+    "config_change_impact": (jobs.config_change_impact, S.SCORE_CHANGES_SQL),
+    "yearly_trend_revisions": (jobs.yearly_trend_revisions, R.YEARLY_TREND_REVISIONS_SQL),
     "clean_activities": (jobs.clean_activities, C.CLEANED_PROJECTS_SQL),
     "strict_clean": (jobs.strict_clean, C.STRICT_CLEANED_PROJECTS_SQL),
     "rejected_activities": (jobs.rejected_activities, C.REJECTED_ROWS_SQL),

@@ -41,7 +41,7 @@ def test_run_resumes_after_a_stop(spark, sf0001, tmp_path):
     got = pipeline.run_all(spark, raw, out).drop("generated_at").collect()
     assert os.path.getmtime(os.path.join(out, "cleaned", "_SUCCESS")) == stamp
     assert got == jobs.risk_report(spark, sf0001).drop("generated_at").collect()
-    assert summary["rows_kept"] + summary["duplicates_removed"] + summary["rejected_rows"] \
+    assert summary["projects"] + summary["duplicates_removed"] + summary["rejected_rows"] \
         == summary["raw_rows"]
 
 

@@ -14,8 +14,8 @@ MLlib has no isolation forest, so it is composed from Spark pieces:
    parameters) is shipped to the executors inside a ``mapInPandas``
    function that walks all trees for a whole Arrow batch at once.
 4. Cut: the rows with the top share of scores are flagged.  The exact k-th
-   score comes from histogram refinement; ties at the cut are broken by a
-   seeded hash rank, so exactly round(contamination * N) rows are flagged.
+   score comes from ``selection.kth_smallest``; ties at the cut are broken by
+   a seeded hash, so exactly round(contamination * N) rows are flagged.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimcheck.config import DEFAULT, Params
-from claimcheck.operators.selection import hash_rank, kth_smallest
-from claimcheck.session import work_dir
+from claimcheck.operators.selection import kth_smallest, seeded_hash
+from claimcheck.session import materialize
 
 EULER = 0.5772156649015329
 
@@ -107,9 +107,9 @@ def draw_samples(df: DataFrame, key: list[str], features: str, params: Params =
     share = min(1.0, factor * psi / max(n, 1))
     cut = int(-(2 ** 63) + share * (2 ** 64 - 1)) if share < 1.0 else 2 ** 63 - 1
     trees = F.sequence(F.lit(0), F.lit(params.forest_trees - 1))
-    tagged = F.transform(trees, lambda t: F.struct(
-        t.alias("tree"),
-        F.xxhash64(*[F.col(c) for c in key], F.lit(params.seed), t).alias("h")))
+    # the key is hashed once for each row (as a lambda's argument), then mixed with every tree's number
+    tagged = F.flatten(F.transform(F.array(seeded_hash(key, params.seed)), lambda row: F.transform(
+        trees, lambda t: F.struct(t.alias("tree"), F.xxhash64(row, t).alias("h")))))
     picked = F.filter(tagged, lambda s: s["h"] <= F.lit(cut))
     # explode_outer: a plain explode would infer a non-empty filter that
     # computes every tree hash a second time below the projection
@@ -190,24 +190,20 @@ def flag_top(scored: DataFrame, key: list[str], share: float, seed: int,
     if k >= n:
         return scored.withColumn("prediction", F.lit(-1))
     v = kth_smallest(scored, score, n - k)
-    above = scored.filter(F.col(score) > v).count()
-    need = k - above
-    tied = hash_rank(scored.filter(F.col(score) == v), [], key, seed, out="_tie")
-    chosen = tied.filter(F.col("_tie") < need).select(*key, F.lit(True).alias("_pick"))
-    return (scored.join(chosen, on=key, how="left")
-            .withColumn("prediction",
-                        F.when((F.col(score) > v) | F.col("_pick").isNotNull(), -1).otherwise(1)
-                        .cast("int"))
-            .drop("_pick"))
+    need = k - scored.filter(F.col(score) > v).count()
+    # ties are cut by a seeded hash, shortened so that a double holds it exactly
+    order = F.shiftright(seeded_hash(key, seed), 12)
+    cut = kth_smallest(scored.filter(F.col(score) == v), order, need - 1)
+    top = (F.col(score) > v) | ((F.col(score) == v) & (order <= int(cut)))
+    return scored.withColumn("prediction", F.when(top, -1).otherwise(1))
 
 
 def isolation_forest(df: DataFrame, key: list[str], features: str = "scaled_features",
                      params: Params = DEFAULT) -> tuple[DataFrame, DataFrame]:
     """(scored rows with anomaly_score and prediction, forest node table)."""
-    work_dir(df.sparkSession)
-    nodes = fit_forest(df, key, features, params).checkpoint()
-    # scores are reused by several passes of the cut; materialise them once
-    scored = score_rows(df, nodes, key, features, params).checkpoint()
+    nodes = materialize(fit_forest(df, key, features, params))
+    # several passes of the cut read the scores
+    scored = materialize(score_rows(df, nodes, key, features, params))
     return flag_top(scored, key, params.contamination, params.seed), nodes
 
 

@@ -1,22 +1,17 @@
-"""Joins against small lookup tables, broadcast only behind a size check."""
+"""Joins against lookup tables that are derived from other tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest lookup table (rows) that is shipped whole to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
+from claimcheck.session import materialize
 
 
-def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "left",
-                row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``big`` with a lookup table.
+def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "left") -> DataFrame:
+    """Join ``big`` with a lookup table, which is written once first.
 
-    The lookup side is counted first (a cheap job over a small table); it is
-    broadcast only when it holds at most ``row_limit`` rows, otherwise the
-    join is left to a shuffle join chosen by the optimizer.
+    Spark then knows the lookup's size in bytes when it plans the join: it
+    broadcasts a table below spark.sql.autoBroadcastJoinThreshold and shuffles
+    a larger one.
     """
-    if small.count() <= row_limit:
-        small = F.broadcast(small)
-    return big.join(small, on=on, how=how)
+    return big.join(materialize(small), on=on, how=how)

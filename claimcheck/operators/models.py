@@ -206,15 +206,20 @@ def class_weights(df: DataFrame, label: str, counts: dict | None = None) -> Data
     return df.withColumn("_w", w[F.col(label)])
 
 
-def one_partition_per_core(df: DataFrame) -> DataFrame:
-    """Merge partitions (without a shuffle) down to the cluster's core count.
+# Most partitions merged into one for a fit; each holds what the scan and the
+# shuffle were told to put into a partition, so tasks stay bounded in bytes.
+MERGED_PARTITIONS = 4
 
-    An iterative optimiser runs one aggregation job per step over the cached
-    training rows; with at most one partition per core every step is a
-    single wave of tasks instead of several.
+
+def fewer_waves(df: DataFrame) -> DataFrame:
+    """Merge small partitions, without a shuffle, for an iterative optimiser.
+
+    It runs one job per step over the cached training rows, so fewer waves of
+    tasks save time.  There is at least one partition for each core.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.coalesce(cores) if df.rdd.getNumPartitions() > cores else df
+    parts = df.rdd.getNumPartitions()
+    wanted = max(df.sparkSession.sparkContext.defaultParallelism, -(-parts // MERGED_PARTITIONS))
+    return df.coalesce(wanted) if parts > wanted else df
 
 
 def fit_text_model(train: DataFrame, vocab: DataFrame, label: str = "text_label",
@@ -234,7 +239,7 @@ def fit_text_model(train: DataFrame, vocab: DataFrame, label: str = "text_label"
                             maxIter=max_iter or params.lr_max_iter, tol=1e-6)
     stages = feature_stages(terms, idf)
     data = class_weights(train, label, counts).withColumn("_label", F.col(label).cast("double"))
-    model = Pipeline(stages=[*stages, lr]).fit(one_partition_per_core(data))
+    model = Pipeline(stages=[*stages, lr]).fit(fewer_waves(data))
     return TextModel(model, terms)
 
 
@@ -265,7 +270,9 @@ def text_model_train(docs: DataFrame, vocab: DataFrame, params: Params = DEFAULT
         F.count(F.when(F.col("split") == "test", 1)).alias("test_rows"),
         F.count(F.when((F.col("split") == "test") & (F.col(label) == 1), 1))
         .alias("positives_test"))
-    metrics = counts.withColumn("auc", F.lit(auc).cast("double"))
+    metrics = docs.sparkSession.createDataFrame(
+        [(*counts.first(), auc)], "train_rows bigint, test_rows bigint, positives_test bigint, auc double")
+    split.unpersist()
     return model, metrics
 
 

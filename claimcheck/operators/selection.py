@@ -1,11 +1,10 @@
 """Exact order statistics and ranks without sorting all rows in one task.
 
-``kth_smallest`` finds an exact order statistic by histogram refinement: each
-pass counts the values in the current range per bucket (a grouped count, at
-most ``buckets`` rows reach the driver), keeps only the bucket holding the
-wanted rank, and stops once the range holds a single distinct value or few
-enough values to fetch.  A handful of passes over one column replaces a
-global sort or an exact-percentile buffer holding every value.
+``kth_smallest`` finds an exact order statistic: approximate percentiles
+bracket the wanted rank, exact counts confirm the bracket, and only the values
+inside it are looked at again.  Each pass leaves a few of every ten thousand
+values, whatever their distribution, so a handful of passes over one column
+replaces a global sort or a buffer holding every value.
 
 ``hash_rank`` ranks rows inside groups by a seeded hash of their key.  A
 histogram of the hash's leading bits per group gives each bucket's offset;
@@ -21,40 +20,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-FETCH_LIMIT = 20_000
+ACCURACY = 10_000
 
 
-def kth_smallest(df: DataFrame, col: str | Column, k: int, buckets: int = 4096,
-                 max_passes: int = 16) -> float:
-    """Exact k-th smallest (0-based) non-null value of ``col``."""
+def kth_smallest(df: DataFrame, col: str | Column, k: int) -> float:
+    """Exact k-th smallest (0-based) non-null value of ``col``, infinities included."""
     x = F.col(col) if isinstance(col, str) else col
-    values = df.select(x.cast("double").alias("v")).filter(F.col("v").isNotNull())
-    cond = F.lit(True)
-    for _ in range(max_passes):
-        part = values.filter(cond)
-        st = part.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"),
-                      F.max("v").alias("hi")).first()
-        n, lo, hi = st["n"], st["lo"], st["hi"]
-        if n == 0 or k >= n:
-            raise ValueError(f"rank {k} outside {n} values")
-        if lo == hi:
-            return float(lo)
-        if n <= FETCH_LIMIT:
-            vals = sorted(r["v"] for r in part.collect())
-            return float(vals[k])
-        width = (hi - lo) / buckets
-        b = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)),
-                    F.lit(buckets - 1)).cast("int")
-        hist = sorted((r["b"], r["c"]) for r in
-                      part.groupBy(b.alias("b")).agg(F.count(F.lit(1)).alias("c")).collect())
-        below = 0
-        for bucket, cnt in hist:
-            if k < below + cnt:
-                cond = cond & (b == bucket) & (F.col("v") >= lo) & (F.col("v") <= hi)
-                k -= below
-                break
-            below += cnt
-    raise RuntimeError("order statistic did not converge")
+    left = df.select(x.cast("double").alias("v")).filter(F.col("v").isNotNull())
+    n = left.count()
+    if not 0 <= k < n:
+        raise ValueError(f"rank {k} outside {n} values")
+    margin = 2 / ACCURACY
+    while True:
+        middle = (k + 0.5) / n
+        shares = [max(0.0, middle - margin), min(1.0, middle + margin)]
+        low, high = left.agg(F.percentile_approx("v", shares, ACCURACY)).first()[0]
+        v = F.col("v")
+        below, at_low, inside, at_high = left.agg(
+            F.count_if(v < low), F.count_if(v == low), F.count_if((v > low) & (v < high)),
+            F.count_if((v == high) & (v > low))).first()
+        if below <= k < below + at_low:
+            return float(low)
+        if 0 <= k - below - at_low < inside:
+            left = left.filter((v > low) & (v < high))
+            k, n = k - below - at_low, inside
+        elif 0 <= k - below - at_low - inside < at_high:
+            return float(high)
+        else:  # the approximation was off by more than the margin
+            margin *= 4
 
 
 def exact_quantile(df: DataFrame, col: str, q: float) -> float | None:

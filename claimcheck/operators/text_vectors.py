@@ -106,9 +106,8 @@ def tfidf_weights(docs: DataFrame, vocab: DataFrame,
                   key: tuple[str, ...] = DOC_KEY) -> DataFrame:
     """Long form (key..., term, tf, weight) of L2-normalised TF-IDF.
 
-    The vocabulary is joined by broadcast behind a row-count check (its size
-    is bounded by ``vocab_size``); the per-document norm is a window over
-    the document key.
+    The vocabulary (at most ``vocab_size`` terms) is written once and then
+    broadcast; the per-document norm is a window over the document key.
     """
     key = list(key)
     v = vocab.select("term", "term_index", idf(F.col("doc_freq"), F.col("n_docs")).alias("idf"))

@@ -75,6 +75,7 @@ def fit_or_load_text_model(spark: SparkSession, folder: str, params: Params = DE
     if model is not None:
         model.save(path)
     vocab.write.mode("overwrite").parquet(path + "-vocabulary")
+    vocab.unpersist()
     M.save_metrics(metrics, metrics_path)
     return model, spark.read.parquet(metrics_path)
 

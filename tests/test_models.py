@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from claimcheck.config import DEFAULT
 from claimcheck.operators import features as FE
 from claimcheck.operators import isolation_forest as IF
 from claimcheck.operators import models as M
@@ -147,3 +148,33 @@ def test_donor_model_learns_from_both_labels(spark, tmp_path):
     model.write().save(str(tmp_path / "donors"))
     scores = M.donor_probabilities(model, donors).join(donors, "donor").collect()
     assert all((r["inflation_score"] > 0.5) == bool(r["inflation_label"]) for r in scores)
+
+
+def test_train_models_reports_every_model(spark, sf001):
+    rows = {(r["model"], r["metric"]): r for r in training.train_models(spark, sf001).collect()}
+    flagged = training.isolation_forest_scores(spark, sf001).groupBy("prediction").count().collect()
+    counts = {r["prediction"]: r["count"] for r in flagged}
+    rate = training.anomaly_rate(spark, sf001).first()
+    assert (rate["rows"], rate["anomalies"]) == (sum(counts.values()), counts[-1])
+    assert rate["anomalies"] == round(DEFAULT.contamination * rate["rows"])
+    assert rows["anomaly", "anomaly_rate"]["value"] == counts[-1] / sum(counts.values())
+    assert {model for model, _ in rows} == {"text", "anomaly", "inflation"}
+
+
+def test_fallback_threshold_is_the_percentile_of_the_gap(spark):
+    donors = spark.createDataFrame([(float(i),) for i in range(11)], "marker_reality_gap double")
+    assert tuple(FE.fallback_threshold(donors).first()) == (8.0, 11, 2, False)
+    alike = spark.createDataFrame([(1.0,)] * 3, "marker_reality_gap double")
+    assert tuple(FE.fallback_threshold(alike).first()) == (1.0, 3, 0, True)
+
+
+def test_wide_features_hold_unit_text_vectors_and_codes(spark, sf001):
+    wide = training.wide_features(spark, sf001)
+    assert wide.count() == training.cleaned(spark, sf001).count()
+    size = DEFAULT.title_features + DEFAULT.description_features + 2
+    for row in wide.limit(20).collect():
+        values = row["features"].toArray()
+        assert len(values) == row["size"] == size
+        for part in (values[:DEFAULT.title_features], values[DEFAULT.title_features:-2]):
+            assert math.isclose(float(part @ part), 1.0, abs_tol=1e-9) or not part.any()
+        assert all(code >= 0 and code == int(code) for code in values[-2:])

@@ -11,19 +11,26 @@ from claimcheck.operators import selection as SEL
 
 
 def test_kth_smallest_refines_to_exact_values(spark, monkeypatch):
-    monkeypatch.setattr(SEL, "FETCH_LIMIT", 50)
+    monkeypatch.setattr(SEL, "ACCURACY", 100)
     rng = np.random.default_rng(7)
     vals = np.concatenate([rng.lognormal(10, 2, 3000), np.full(500, 1234.5),
-                           rng.normal(0, 1e-9, 200)])
+                           rng.normal(0, 1e-9, 200), [np.inf, np.inf, -np.inf]])
     df = spark.createDataFrame([(float(v),) for v in vals], "v double")
     s = np.sort(vals)
-    for k in (0, 1, 499, 1500, 3000, 3699):
+    for k in (0, 1, 499, 1500, 3000, 3699, 3700, 3702):
         assert SEL.kth_smallest(df, "v", k) == s[k]
 
 
+def test_kth_smallest_between_two_heavy_values(spark):
+    df = spark.createDataFrame([(float(i >= 300),) for i in range(601)] + [(None,)], "v double")
+    assert [SEL.kth_smallest(df, "v", k) for k in (0, 299, 300, 600)] == [0.0, 0.0, 1.0, 1.0]
+    with pytest.raises(ValueError):
+        SEL.kth_smallest(df, "v", 601)
+
+
 @pytest.mark.parametrize("q", [0.0, 0.25, 0.5, 0.8, 1.0])
 def test_exact_quantile_is_linear_interpolation(spark, monkeypatch, q):
-    monkeypatch.setattr(SEL, "FETCH_LIMIT", 40)
+    monkeypatch.setattr(SEL, "ACCURACY", 50)
     vals = [float(x) for x in np.random.default_rng(3).integers(0, 90, 777)]
     df = spark.createDataFrame([(v,) for v in vals], "v double")
     assert math.isclose(SEL.exact_quantile(df, "v", q), float(np.quantile(vals, q)))

@@ -31,6 +31,10 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Most words that the dictionary may hold; it is sent to every task.
 DICTIONARY_WORDS = 1 << 19
+#: Slices of text whose word counts a task adds up before it hands them on, and
+#: the rows that it hands on at once.
+MERGED_SLICES = 32
+MERGED_ROWS = 20_000
 
 
 class Model(NamedTuple):
@@ -110,7 +114,12 @@ def take_runs(values: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.nda
 def count_words(docs: DataFrame) -> DataFrame:
     """(word, count) over the whole texts of ``docs``; each task counts its own first."""
 
+    def merged(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        words = pa.Table.from_batches(held).group_by("word", use_threads=False).aggregate([("count", "sum")])
+        return words.rename_columns(["word", "count"]).to_batches(MERGED_ROWS)
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in slices(batches):
             data, _, begin, hashes = split_words(batch.column("text"))
             _, one, count = np.unique(hashes, return_index=True, return_counts=True)
@@ -118,7 +127,12 @@ def count_words(docs: DataFrame) -> DataFrame:
             words = pa.LargeStringArray.from_buffers(
                 len(one), pa.py_buffer(np.r_[0, np.cumsum(size)].astype(np.int64)),
                 pa.py_buffer(take_runs(data, begin[one], size)))
-            yield pa.RecordBatch.from_arrays([words.cast(pa.string()), pa.array(count)], ["word", "count"])
+            held.append(pa.RecordBatch.from_arrays([words.cast(pa.string()), pa.array(count)], ["word", "count"]))
+            if len(held) == MERGED_SLICES:
+                yield from merged(held)
+                held = []
+        if held:
+            yield from merged(held)
 
     return (limit_batches(docs).select("text").mapInArrow(counted, "word string, count bigint")
             .groupBy("word").agg(F.sum("count").alias("count")))

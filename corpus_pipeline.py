@@ -21,8 +21,15 @@ from claimcheck.session import sub_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text has no language; the others get theirs."""
-    predict = language_of(learn_prototypes(docs.filter(~held_out())))
+    """Drop documents whose text has no language; the others get theirs.
+
+    Without labels to learn languages from, only texts without letters go, and
+    ``lang`` stays as it is.
+    """
+    prototypes = learn_prototypes(docs.filter(~held_out()))
+    if not prototypes:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    predict = language_of(prototypes)
     return (docs.withColumn("lang", predict("text")["lang"]).filter(F.col("lang") != UNKNOWN)
             .select(*docs.columns))
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from claimcheck.llm.language import identify_languages
+from corpus_pipeline import keep_known_languages
 
 
 def test_held_out_accuracy(spark, sf001):
@@ -28,3 +29,9 @@ def test_nothing_to_learn(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id int, text string, lang string")
     assert identify_languages(docs).first().lang_pred == "und"
     assert identify_languages(docs.limit(0)).count() == 0
+
+
+def test_a_corpus_without_labels_is_kept(spark):
+    rows = [(1, "some text", None), (2, "Ünï", None), (3, "123 !?", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    assert sorted(map(tuple, keep_known_languages(spark, docs, "").collect())) == rows[:2]

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimcheck.llm.arrays import find_words, limit_batches, mix, slices, text_bytes
+from claimcheck.llm.near_duplicates import row_key
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -186,10 +187,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, similarity: float
 
 
 def without_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item; a null doc_id is kept
-    only if no document with a null doc_id holds one."""
-    found = find_contamination(docs, benchmark).select(F.col("doc_id").alias("found_id")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left_anti")
+    """The rows of ``docs`` that hold no benchmark item.
+
+    Each row is judged by its own text, also where rows share a doc_id or have none.
+    """
+    keyed = docs.withColumn("_key", row_key())
+    found = find_contamination(keyed.select(F.col("_key").alias("doc_id"), "text"), benchmark)
+    return keyed.join(found.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(*docs.columns)
 
 
 def contamination_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -30,6 +30,14 @@ def test_passages_are_found_and_clean_documents_left(spark):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 3, 4, 5, 6, 10]
 
 
+def test_clean_rows_stay_beside_contaminated_ones_of_the_same_id(spark):
+    rows = [(None, ITEM), (None, "clean text"), (None, None), (1, ITEM), (1, "clean too"), (1, "clean too")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = without_contamination(docs, tables(spark)[1]).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [
+        (0, ""), (0, "clean text"), (1, "clean too"), (1, "clean too")]
+
+
 def test_items_may_come_in_several_runs(spark, monkeypatch):
     docs, items = tables(spark)
     monkeypatch.setattr(contamination, "ITEM_BYTES_AT_ONCE", 1)

@@ -1,7 +1,7 @@
 """Finds benchmark passages inside documents.
 
 Every benchmark item is compared with the windows of a document that are as
-long as the item.  Window and item have a SimHash fingerprint of their
+long as the item; a document shorter than the item is one window.  Window and item have a SimHash fingerprint of their
 five-word shingles; a multi-index over the fingerprint's blocks finds every
 item within a given number of differing bits, and the weighted similarity of
 the shingles themselves then confirms or drops it.
@@ -95,12 +95,18 @@ class Items:
                  for item in self.blocks.get((length, block, (value >> 8 * block & 255) ^ flip), ())}
         return [i for i in found if (self.prints[i] ^ value).bit_count() <= self.distance]
 
-    def windows(self, words: np.ndarray, text: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """(length, starts, shingle hashes) of the windows that can match.
+    def windows(self, words: np.ndarray, text: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """(item length, starts, sizes, shingle hashes) of the windows that can match.
+
+        A window is as long as the items it is compared with, or a whole text
+        that is shorter.
 
         Similarity s needs at least s times the window's shingles to occur in
-        items of its length; windows with fewer are left out, and no other.
+        items of that length, and a shorter text s times the item's; windows
+        with fewer are left out, and no other.
         """
+        first = np.flatnonzero(np.r_[True, text[1:] != text[:-1]])
+        size = np.diff(np.r_[first, len(text)])
         for width, (every, by_length) in self.known.items():
             hashes = shingle_hashes(words, width)
             place = np.minimum(np.searchsorted(every, hashes), len(every) - 1)
@@ -109,14 +115,20 @@ class Items:
                 per = length - width + 1
                 least = int(np.ceil(SIMILARITY * per - 1e-9))
                 at = hits[own[place[hits]]]
-                if len(at) < least or len(words) < length:
+                if len(at) < least:
                     continue
                 # a window with enough hits begins within ``per`` places before one of them
                 starts = np.unique((at[:, None] - np.arange(per)).ravel())
                 starts = starts[(starts >= 0) & (starts <= len(words) - length)]
                 held = np.searchsorted(at, starts + per) - np.searchsorted(at, starts)
                 enough = (held >= least) & (text[starts] == text[starts + length - 1])
-                yield length, starts[enough], hashes
+                starts = starts[enough]
+                short = (size < length) & (size - width + 1 >= least)
+                begin, span = first[short], size[short]
+                held = np.searchsorted(at, begin + span - width + 1) - np.searchsorted(at, begin)
+                yield (length, np.r_[starts, begin[held >= least]],
+                       np.r_[np.full(len(starts), length), span[held >= least]], hashes)
+
 
 def _matches(items: Items, similarity: float, schema: pa.Schema):
     def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,16 +137,15 @@ def _matches(items: Items, similarity: float, schema: pa.Schema):
             words = find_words(LOWER[data], offsets)
             firsts = np.searchsorted(words.text, np.arange(batch.num_rows))
             best: dict[tuple[int, int], tuple[float, int, int]] = {}
-            for length, starts, hashes in items.windows(words.hash, words.text):
-                per = length - min(SHINGLE_WORDS, length) + 1
-                for start in starts.tolist():
-                    window = hashes[start:start + per]
+            for length, starts, sizes, hashes in items.windows(words.hash, words.text):
+                for start, size in zip(starts.tolist(), sizes.tolist()):
+                    window = hashes[start:start + size - min(SHINGLE_WORDS, length) + 1]
                     for item in items.within(length, fingerprint(window)):
                         score = weighted_similarity(Counter(window.tolist()), items.shingles[item])
                         row = int(words.text[start])
                         at = int(start - firsts[row])
                         if score >= similarity and (score, -at) > best.get((row, item), (0.0, 0))[:2]:
-                            best[row, item] = score, -at, length
+                            best[row, item] = score, -at, size
             rows = [r for r, _ in best]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(rows, pa.int64())),

@@ -38,6 +38,12 @@ def test_clean_rows_stay_beside_contaminated_ones_of_the_same_id(spark):
         (0, ""), (0, "clean text"), (1, "clean too"), (1, "clean too")]
 
 
+def test_a_document_shorter_than_the_item_is_found(spark):
+    rows = [(1, ITEM.rsplit(" ", 1)[0]), (2, ITEM.split(" ", 3)[3]), (3, " ".join(ITEM.split()[:20])), (4, "Just three")]
+    found = find_contamination(spark.createDataFrame(rows, "doc_id int, text string"), tables(spark)[1]).collect()
+    assert sorted(map(tuple, found)) == [(1, 0, 25 / 26, 0, 29), (2, 0, 23 / 26, 0, 27)]
+
+
 def test_items_may_come_in_several_runs(spark, monkeypatch):
     docs, items = tables(spark)
     monkeypatch.setattr(contamination, "ITEM_BYTES_AT_ONCE", 1)
@@ -56,14 +62,16 @@ def test_every_window_within_the_similarity_is_found(spark, sf001):
     items = spark.read.parquet(f"{sf001}/benchmark.parquet")
     wanted = {r.item_id: r.text.lower().split() for r in items.collect()}
     shingles = {i: {tuple(w[k:k + 5]) for k in range(len(w) - 4)} for i, w in wanted.items()}
+    cut = [(-1 - r.item_id, " ".join(r.text.split()[:-1 - r.item_id % 9])) for r in items.collect()]
+    docs = docs.select("doc_id", "text").unionByName(spark.createDataFrame(cut, "doc_id bigint, text string"))
     want = set()
     for doc in docs.collect():
         words = (doc.text or "").lower().split()
         own = {tuple(words[k:k + 5]): k for k in range(len(words) - 4)}
         for item, w in wanted.items():
             if own.keys() & shingles[item]:
-                for k in range(len(words) - len(w) + 1):
-                    window = {tuple(words[j:j + 5]) for j in range(k, k + len(w) - 4)}
+                for k in range(max(1, len(words) - len(w) + 1)):
+                    window = {tuple(words[j:j + 5]) for j in range(k, min(k + len(w), len(words)) - 4)}
                     if len(window & shingles[item]) >= 0.8 * len(window | shingles[item]):
                         want.add((doc.doc_id, item))
     assert {(r.doc_id, r.item_id) for r in find_contamination(docs, items).collect()} == want

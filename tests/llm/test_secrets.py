@@ -17,6 +17,13 @@ def der(tag: int, content: bytes) -> bytes:
 RSA = der(0x30, der(2, b"\0") + b"".join(der(2, bytes([0xAA + k] * 60)) for k in range(1, 9)))
 CURVE = der(0x30, der(2, b"\1") + der(4, bytes(range(32))))
 PEM = f"-----BEGIN RSA PRIVATE KEY-----\n{base64.encodebytes(RSA).decode()}-----END RSA PRIVATE KEY-----"
+SSH = b"openssh-key-v1\0" + b"".join(len(x).to_bytes(4, "big") + x for x in (b"none", b"none", b"")) + (
+    b"\0\0\0\1" + b"".join(len(x).to_bytes(4, "big") + x for x in (bytes(range(51)), bytes(range(136)))))
+SSH_TEXT, LINES = base64.b64encode(SSH).decode(), base64.encodebytes(RSA).decode().strip()
+LOCKED = ("-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC," + "0F" * 16 + "\n\n"
+          + base64.encodebytes(bytes(range(7, 167))).decode() + "-----END RSA PRIVATE KEY-----")
+FILE = base64.b64encode(f"# mine\n{PEM}\n".encode()).decode()
+WHOLE = base64.b64encode(f"{PEM}\n".encode()).decode()
 JWT = ".".join(base64.urlsafe_b64encode(json.dumps(x).encode()).decode().rstrip("=")
                for x in ({"alg": "HS256", "typ": "JWT"}, {"sub": "somebody"})) + ".c2lnbmVk"
 FAKE = "eyJ" + "z" * 30 + ".b.c"
@@ -35,6 +42,17 @@ FAKE = "eyJ" + "z" * 30 + ".b.c"
     ("x " + base64.b64encode(CURVE).decode(), [("key", 2, 54)]),
     ("x " + base64.b64encode(CURVE[:-1] + b"aa").decode(), []),
     (RSA.hex().upper(), [("key", 0, 2 * len(RSA))]),
+    (f"tls.key: {WHOLE}\nkind: x", [("key", 9, 9 + len(WHOLE))]),
+    (f"x {FILE}", [("key", 2 + 7 * 4 // 3, 2 + len(FILE))]),
+    (base64.encodebytes(PEM.encode()).decode(), [("key", 0, len(base64.encodebytes(PEM.encode())) - 1)]),
+    (f"a {SSH_TEXT} b", [("key", 2, 2 + len(SSH_TEXT))]),
+    (f"a {SSH_TEXT[:-40]} b", []),
+    (f"Key\n{LINES}\nThen more text", [("key", 4, 4 + len(LINES))]),
+    (LOCKED, [("key", 0, len(LOCKED))]),
+    (LOCKED.replace("Bwg", "B"), []),
+    ("\n".join(RSA.hex().upper()[i:i + 60] for i in range(0, 2 * len(RSA), 60)),
+     [("key", 0, 2 * len(RSA) + 2 * len(RSA) // 60)]),
+    (base64.b64encode(bytes(range(256)) * 9).decode(), []),
     (JWT, [("jwt", 0, len(JWT))]), (FAKE, []), ("", []),
 ])
 def test_spans(text, want):

@@ -20,6 +20,8 @@ from claimcheck.llm.arrays import limit_batches
 LONG = 70
 MAX_LINKS = 0.4
 MIN_STOP_WORDS = 0.15
+#: An element with this share of the page's text wraps the page, whatever its name.
+WRAPPER = 0.8
 
 #: Frequent function words of English, French, German and Spanish.
 STOP_WORDS = set("""
@@ -37,12 +39,15 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
           "input", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
           "time", "tt", "u", "var", "wbr"}
 OPEN_ENDED = {"p", "li", "dt", "dd", "tr", "td", "th", "hr", "meta", "link", "html", "body", "col", "source", "base"}
-ASIDE = {"nav", "aside", "footer", "form", "menu", "dialog"}
+ASIDE = {"nav", "aside", "footer", "menu", "dialog"}
 MAIN = {"article", "main"}
 ASIDE_NAMES = re.compile(
     r"(^|[\s_-])(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|sidebar|side|menu|nav\w*|"
     r"breadcrumbs?|header|footer|comments?|replies|related|share|sharing|social|subscribe|newsletter|widget|popup|modal|"
     r"login|search)($|[\s_-])", re.IGNORECASE)
+#: Headers that hold the title of a text, not of the site.
+TITLE_NAMES = re.compile(r"(entry|post|article|content|story)[_-]+header", re.IGNORECASE)
+HEADER_NAMES = re.compile(r"(^|[\s_-])header(?=$|[\s_-])", re.IGNORECASE)
 
 
 class Blocks(HTMLParser):
@@ -50,11 +55,15 @@ class Blocks(HTMLParser):
 
     The place is -1 in menus, adverts and other side matter, 1 in an article,
     and 0 elsewhere.  A header counts as side matter outside an article only.
+    Forms and class names mark side matter unless the element wraps the page.
+    If that leaves no article, articles within such marks count as well.
     """
 
     def __init__(self, page: str):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int]] = []
+        self.found: list[tuple[str, int, int]] = []
+        #: (parent, tag, class names and the like); the first stands for the page.
+        self.elements: list[tuple[int, str, str]] = [(0, "", "")]
         self.open: list[tuple[str, int]] = []
         self.skip, self.link = "", False
         self.text: list[str] = []
@@ -62,11 +71,42 @@ class Blocks(HTMLParser):
         self.feed(page)
         self.close()
         self.end_block()
+        places = self.places()
+        self.blocks = [(text, linked, places[at]) for text, linked, at in self.found]
+
+    def places(self) -> list[int]:
+        """Place of each element; -2 is side matter by its tag."""
+        size, mains = [0] * len(self.elements), [0] * len(self.elements)
+        for text, linked, at in self.found:
+            size[at] += max(0, len(text) - linked)
+        for at in range(len(self.elements) - 1, 0, -1):
+            parent, tag, _ = self.elements[at]
+            if tag not in ASIDE:
+                size[parent] += size[at]
+                mains[parent] += mains[at] + (tag in MAIN)
+        for within_marks in (False, True):
+            places = [0]
+            for at, (parent, tag, names) in enumerate(self.elements[1:], 1):
+                place = places[parent]
+                if place == 1:
+                    names = HEADER_NAMES.sub(" ", names)
+                named = ASIDE_NAMES.search(TITLE_NAMES.sub(" ", names))
+                if tag in ASIDE:
+                    place = -2
+                elif tag in MAIN:
+                    place = 1 if place == 0 or place == -1 and within_marks and not named else place
+                elif place >= 0 and (named or tag == "form" or tag == "header" and place == 0):
+                    wraps = size[at] >= WRAPPER * size[0] and mains[at] == mains[0]
+                    place = place if wraps else -1
+                places.append(place)
+            if any(place == 1 and size[at] for at, place in enumerate(places)):
+                break
+        return places
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((text, self.linked, self.open[-1][1] if self.open else 0))
+            self.found.append((text, self.linked, self.open[-1][1] if self.open else 0))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -83,13 +123,9 @@ class Blocks(HTMLParser):
         self.end_block()
         if tag in OPEN_ENDED:
             return
-        place = self.open[-1][1] if self.open else 0
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        if tag in ASIDE or tag == "header" and place != 1 or tag not in MAIN and ASIDE_NAMES.search(names):
-            place = -1
-        elif tag in MAIN and place == 0:
-            place = 1
-        self.open.append((tag, place))
+        self.elements.append((self.open[-1][1] if self.open else 0, tag, names))
+        self.open.append((tag, len(self.elements) - 1))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in SKIPPED:

@@ -19,6 +19,16 @@ def test_blocks_without_an_article():
     assert main_text(page) == f"Heading\n{LONG}\nShort.\n{LONG}"
 
 
+def test_wrappers_of_the_whole_page_are_no_side_matter():
+    side = f"<nav>Menu</nav><div class='sidebar'>{LONG}</div><div id='comments'><article class='comment'>{LONG}</article></div>"
+    text = f"<div class='entry-header'><h1>Title</h1></div><p>{LONG * 9}</p>"
+    for start, end in (("<form>", "</form>"), ("<div class='site has-sidebar'>", "</div>")):
+        assert main_text(f"{start}<article>{text}</article>{side}{end}") == f"Title\n{LONG * 9}"
+        assert main_text(f"{start}<div>{text}</div>{side.split('<div id')[0]}{end}") == f"Title\n{LONG * 9}"
+    assert main_text(f"<div class='has-sidebar'><main>{text}</main></div><p>{'word ' * 900}</p>") == f"Title\n{LONG * 9}"
+    assert main_text(f"<article>{LONG}</article><div id='comments'>{LONG * 30}</div>") == LONG
+
+
 def test_odd_pages(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, "<", "x"), (4, f"<article><p>{LONG * 2000}&am", "x"), (None, "<p></p>", None)]
     pages = spark.createDataFrame(rows, "page_id int, html string, text string")

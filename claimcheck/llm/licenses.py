@@ -8,9 +8,11 @@ the same way.  The share of the template that is covered decides.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -25,25 +27,77 @@ COVERAGE = 0.8
 #: Word characters in lower case; everything else in ASCII becomes a space.
 FOLD = np.array([c if c >= 128 else ord(chr(c).lower()) if chr(c).isalnum() else 32 for c in range(256)], np.uint8)
 
+#: Whole license texts, each named by its license.
+TEXTS = Path(__file__).with_name("license_texts")
+
+MIT_GRANT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    "documentation files, to deal in the Software without restriction, including without limitation the rights to use, "
+    "copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software")
+MIT_REST = (
+    ", and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above "
+    "copyright notice and this permission notice shall be included in all copies or substantial portions of the Software. "
+    'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE '
+    "WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR "
+    "COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR "
+    "OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.")
+BSD_START = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: Redistributions of source code must retain the above copyright notice")
+BSD_BINARY = (
+    ", this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above "
+    "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials "
+    "provided with the distribution. ")
+BSD_NAMES = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission. ")
+BSD_REST = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, '
+    "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+    "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+    "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR "
+    "SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, "
+    "WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE "
+    "OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.")
+
+
+def _gnu(license: str, names: str, kind: str, version: str, date: str) -> list[tuple[str, str, str]]:
+    """Notice, file header and title of a GNU license."""
+    return [(license, names, f"This work is licensed under the GNU {kind} Public License, version {version}."),
+            (license, names, "This program is free software: you can redistribute it and/or modify it under the terms of "
+             f"the GNU {kind} Public License as published by the Free Software Foundation, either version {version} of "
+             "the License"),
+            (license, names, f"GNU {kind} Public License Version {version}, {date}")]
+
+
 #: (license, words that name it, template).  Each template is aligned around
 #: every place of its first naming word and must have all of them.
 TEMPLATES = [
     ("MIT", "mit", "Released under the MIT License."),
-    ("MIT", "sublicense", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-     "software and associated documentation files, to deal in the Software without restriction, including without "
-     "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
-     "Software"),
+    ("MIT", "sublicense", MIT_GRANT),
+    ("MIT", "sublicense", MIT_GRANT + MIT_REST),
     ("Apache-2.0", "apache 2", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "gnu general 3", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "gnu general 2", "This work is licensed under the GNU General Public License, version 2."),
-    ("LGPL-3.0", "lesser 3", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("Apache-2.0", "apache 2 january", "Apache License Version 2.0, January 2004"),
+    *_gnu("GPL-3.0", "gnu general 3", "General", "3", "29 June 2007"),
+    *_gnu("GPL-2.0", "gnu general 2", "General", "2", "June 1991"),
+    *_gnu("LGPL-3.0", "lesser 3", "Lesser General", "3", "29 June 2007"),
+    *_gnu("LGPL-2.1", "lesser 2 1", "Lesser General", "2.1", "February 1999"),
+    *_gnu("AGPL-3.0", "affero 3", "Affero General", "3", "19 November 2007"),
     ("MPL-2.0", "mozilla 2", "This file is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-NC-4.0", "nc by 4", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-SA-4.0", "sa by 4", "Licensed under CC BY-SA 4.0."),
-    ("BSD-3-Clause", "redistributions", "Redistribution and use in source and binary forms, with or without "
-     "modification, are permitted provided that the following conditions are met: Redistributions of source code must "
-     "retain the above copyright notice"),
+    ("CC-BY-NC-SA-4.0", "nc sa by 4", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-4.0", "noncommercial 4", "Creative Commons Attribution-NonCommercial 4.0 International"),
+    ("CC-BY-SA-4.0", "sharealike 4", "Creative Commons Attribution-ShareAlike 4.0 International"),
+    ("CC-BY-NC-SA-4.0", "noncommercial sharealike 4",
+     "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International"),
+    # the start that both have doesn't tell how many clauses follow
+    ("BSD", "redistributions", BSD_START),
+    ("BSD-2-Clause", "disclaimed", BSD_START + BSD_BINARY + BSD_REST),
+    ("BSD-3-Clause", "endorse disclaimed", BSD_START + BSD_BINARY + BSD_NAMES + BSD_REST),
 ]
+TEMPLATES += [(name, "spdx " + re.sub(r"\W", " ", name.lower()), f"SPDX-License-Identifier: {name}")
+              for name in sorted({t[0] for t in TEMPLATES} - {"BSD"})]
 
 
 class Template(NamedTuple):
@@ -57,8 +111,19 @@ def _hashed(text: str) -> list[int]:
     return find_words(FOLD[data], offsets).hash.tolist()
 
 
+def whole_texts() -> list[Template]:
+    """A template of each whole license text, named by its longest word that occurs once and in no other."""
+    texts = {path.stem: path.read_text("utf-8") for path in sorted(TEXTS.glob("*.txt"))}
+    count = Counter(w for text in texts.values() for w in re.findall(r"[a-z]+", text.lower()))
+    out = []
+    for name, text in texts.items():
+        own = {w for w in re.findall(r"[a-z]+", text.lower()) if count[w] == 1}
+        out.append(Template(name, _hashed(max(sorted(own), key=len)), _hashed(text)))
+    return out
+
+
 def templates() -> list[Template]:
-    return [Template(name, _hashed(words), _hashed(text)) for name, words, text in TEMPLATES]
+    return [Template(name, _hashed(words), _hashed(text)) for name, words, text in TEMPLATES] + whole_texts()
 
 
 def patience_matches(a: list[int], b: list[int]) -> list[tuple[int, int]]:

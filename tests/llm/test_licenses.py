@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from claimcheck.llm.licenses import TEMPLATES, find_licenses, patience_matches
+from claimcheck.llm.licenses import BSD_BINARY, BSD_REST, BSD_START, TEMPLATES, TEXTS, find_licenses, patience_matches
 
 NOISE = " ".join(f"under the license noise{i}" for i in range(300))
 MIT = TEMPLATES[0][2]
@@ -26,3 +26,16 @@ def test_notices(spark):
     assert [(f[0] - 10, f[1]) for f in sorted(f for f in found if f[0] and f[0] >= 10)] == [
         (i, t[0]) for i, t in enumerate(TEMPLATES)]
     assert find_licenses(docs.limit(0)).count() == 0
+
+
+def test_headers_whole_texts_and_identifiers(spark):
+    header = ("This file is part of it. It is free software: you can redistribute it and/or modify\n# it under the terms of "
+              "the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the "
+              "License, or\n# (at your option) any later version.")
+    rows = [("GPL-3.0", header), ("LGPL-2.1", header.replace("General", "Lesser General").replace("version 3", "version 2.1")),
+            ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nCopyright"),
+            ("Apache-2.0", "// SPDX-License-Identifier: Apache-2.0\nint x;"),
+            ("GPL-2.0", "SPDX-License-Identifier: GPL-2.0-only"), ("BSD-2-Clause", BSD_START + BSD_BINARY + BSD_REST),
+            *[(path.stem, path.read_text("utf-8")) for path in TEXTS.glob("*.txt")]]
+    docs = spark.createDataFrame([(i, f"{NOISE} {text} {NOISE}") for i, (_, text) in enumerate(rows)], "doc_id int, text string")
+    assert sorted((r.doc_id, r.license) for r in find_licenses(docs).collect()) == [(i, n) for i, (n, _) in enumerate(rows)]

@@ -21,27 +21,39 @@ from claimcheck.session import materialize
 
 SHARDS = 8
 VIRTUAL_NODES = 32
+#: The least number of arcs, and the hash bits by which they can be split further.
 ARCS = 1024
+SPLIT_BITS = 20
 CELLS = 32
 
 
-def ring_arc(key: Column) -> Column:
-    """Number of the equally long arc in which the hash of ``key`` falls."""
-    return F.pmod(F.xxhash64(key.cast("string")), F.lit(ARCS)).cast("int")
+def split_bits(shards: int, nodes: int) -> int:
+    """How often the arcs are halved, so that there is one at least for each virtual node."""
+    return min(SPLIT_BITS, max(0, (shards * nodes - 1) // ARCS).bit_length())
+
+
+def arc_of(value: Column, bits: int) -> Column:
+    """Number of the equally long arc in which a hash value falls.
+
+    A further bit halves every arc and leaves the order on the ring as it was.
+    """
+    within = F.shiftright(F.pmod(F.shiftright(value, 10), F.lit(1 << SPLIT_BITS)), SPLIT_BITS - bits)
+    return (F.pmod(value, F.lit(ARCS)) * (1 << bits) + within).cast("int")
 
 
 def ring(spark: SparkSession, shards: int, nodes: int) -> DataFrame:
     """(arc, shard): the shard of the next virtual node clockwise from each arc.
 
-    The arcs never change, so a further shard takes over some of them and
-    leaves the others as they were.
+    A further shard takes over some of the arcs and leaves the others as they
+    were.
     """
+    bits = split_bits(shards, nodes)
     place = F.xxhash64("shard", "node")
     placed = (spark.range(shards * nodes)
               .select((F.col("id") % shards).cast("int").alias("shard"), F.expr("id div %d" % shards).alias("node"))
-              .groupBy(F.pmod(place, F.lit(ARCS)).alias("id")).agg(F.min_by("shard", place).alias("shard")))
+              .groupBy(arc_of(place, bits).cast("bigint").alias("id")).agg(F.min_by("shard", place).alias("shard")))
     clockwise = Window.orderBy("id")
-    return (spark.range(ARCS).join(placed, "id", "left")
+    return (spark.range(ARCS << bits).join(placed, "id", "left")
             .select(F.col("id").cast("int").alias("arc"), F.coalesce(
                 F.first("shard", True).over(clockwise.rowsBetween(Window.currentRow, Window.unboundedFollowing)),
                 F.first("shard", True).over(clockwise.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
@@ -56,16 +68,21 @@ def _walk(loads: DataFrame, shards: int) -> DataFrame:
     of the ring.  The rest queues up and is walked round the ring twice; each
     virtual node that it passes takes what its shard has room for, first come
     first served.  Two rounds are enough, as the second passes every shard
-    with the whole rest in the queue.
+    on the ring with the whole rest in the queue.  Shards whose virtual nodes
+    all lost their arc to others come last and take what is left.
     """
-    total = F.sum("rows").over(Window.partitionBy())
-    share = F.floor(total / shards) + F.when(F.col("shard") < total % shards, 1).otherwise(0)
+    def share_of(total: Column) -> Column:
+        return F.floor(total / shards) + F.when(F.col("shard") < total % shards, 1).otherwise(0)
+
     before = F.coalesce(F.sum("rows").over(
         Window.partitionBy("shard").orderBy("arc").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    own = (loads.withColumn("share", share)
+    own = (loads.withColumn("share", share_of(F.sum("rows").over(Window.partitionBy())))
            .withColumn("kept", F.greatest(F.lit(0), F.least("rows", F.col("share") - before)))
            .withColumn("rest", F.col("rows") - F.col("kept")))
-    room = own.groupBy("shard").agg((F.max("share") - F.sum("kept")).alias("room"))
+    room = (loads.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"))
+            .join(own.groupBy("shard").agg(F.sum("kept").alias("kept")), "shard", "left")
+            .crossJoin(own.agg(F.sum("rows").alias("total")))
+            .select("shard", (share_of(F.col("total")) - F.coalesce("kept", F.lit(0))).alias("room")))
     queued = own.agg(F.sort_array(F.collect_list(F.struct("arc", "shard", "rest"))).alias("ring"))
     rooms = room.agg(F.transform(F.sort_array(F.collect_list(F.struct("shard", "room"))),
                                  lambda x: x["room"]).alias("rooms"))
@@ -76,7 +93,9 @@ def _walk(loads: DataFrame, shards: int) -> DataFrame:
             f"'taken', s.taken || array({take}))")
     takers = (queued.crossJoin(rooms)
               .withColumn("stops", F.expr("ring || transform(ring, x -> named_struct("
-                                          "'arc', x.arc, 'shard', x.shard, 'rest', 0L))"))
+                                          "'arc', x.arc, 'shard', x.shard, 'rest', 0L)) || "
+                                          f"transform(sequence(0, {shards - 1}), x -> named_struct("
+                                          "'arc', -1, 'shard', x, 'rest', 0L))"))
               .withColumn("taken", F.expr(f"aggregate(stops, {start}, (s, x) -> {step}).taken"))
               .select(F.posexplode(F.arrays_zip("stops", "taken")).alias("at", "stop"))
               .select("at", F.col("stop.stops.shard").alias("shard"), F.col("stop.taken").alias("taken")))
@@ -107,7 +126,7 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, nodes: int = VIRTUAL_NO
         docs.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("bigint").alias("size"),
                     F.crc32(text).alias("text_crc32"))
         .groupBy("doc_id", "size", "text_crc32").agg(F.count("*").alias("n"))
-        .withColumn("arc", F.coalesce(ring_arc(F.col("doc_id")), F.lit(0)))
+        .withColumn("arc", F.coalesce(arc_of(F.xxhash64(F.col("doc_id").cast("string")), split_bits(shards, nodes)), F.lit(0)))
         .withColumn("hash", F.xxhash64("doc_id", "size", "text_crc32"))
         .withColumn("cell", F.pmod(F.shiftright("hash", 20), F.lit(cells)).cast("int")))
     held = counted.groupBy("arc", "cell").agg(F.sum("n").alias("rows"))

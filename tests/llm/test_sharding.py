@@ -28,6 +28,20 @@ def test_few_rows_move_when_a_shard_is_added(spark):
     assert sum(few[i] != more[i] for i in few) < 0.5 * len(few)
 
 
+def test_many_shards_are_all_filled(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "'x' as text")
+    sizes = Counter(r.shard for r in assign_shards(docs, shards=700, nodes=1).collect())
+    assert sizes.total() == 3000 and set(sizes) == set(range(700))
+    assert max(sizes.values()) - min(sizes.values()) <= 1
+
+
+def test_splitting_the_arcs_moves_few_rows(spark):
+    docs = spark.range(20000).selectExpr("id as doc_id", "'x' as text")
+    few = {r.doc_id: r.shard for r in assign_shards(docs, 32).collect()}
+    more = {r.doc_id: r.shard for r in assign_shards(docs, 33).collect()}
+    assert sum(few[i] != more[i] for i in few) < 0.5 * len(few)
+
+
 def test_fewer_rows_than_shards(spark):
     docs = spark.createDataFrame([(1, "a"), (2, "b")], "doc_id int, text string")
     assert len({r.shard for r in assign_shards(docs).collect()}) == 2

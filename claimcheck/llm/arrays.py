@@ -92,9 +92,9 @@ def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     return mix((sums[end] - sums[start]) * _powers(_BASE_INVERSE, bits)[start])
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Words are runs of anything but ASCII white space; none spans two texts."""
-    inside = ~SPACES[data]
+def find_words(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACES) -> Words:
+    """Words are runs of bytes outside ``gaps``, by default of all but ASCII white space; none spans two texts."""
+    inside = ~gaps[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]

@@ -157,7 +157,7 @@ def _matches(items: Items, similarity: float, schema: pa.Schema):
     return matches
 
 
-def _item_runs(benchmark: DataFrame) -> Iterator[tuple[list[int], list[str]]]:
+def item_runs(benchmark: DataFrame) -> Iterator[tuple[list[int], list[str]]]:
     """Items in runs of bounded size, read one partition at a time."""
     ids, texts, size = [], [], 0
     for row in benchmark.select("item_id", "text").toLocalIterator():
@@ -191,7 +191,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, similarity: float
                         pa.string() if f.dataType == T.StringType() else
                         pa.float64() if f.dataType == T.DoubleType() else pa.int64()) for f in schema])
     found = docs.sparkSession.createDataFrame([], schema)
-    for ids, texts in _item_runs(benchmark):
+    for ids, texts in item_runs(benchmark):
         matches = _matches(Items(ids, texts, distance), similarity, arrow)
         found = found.unionByName(limit_batches(docs).select("doc_id", "text").mapInArrow(matches, schema))
     return found

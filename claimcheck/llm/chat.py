@@ -62,9 +62,10 @@ LAYOUTS = {
 
 
 def field_paths(record: object, at: str = "") -> set[str]:
-    """Paths of all leaves; list items share one path."""
+    """Paths of all leaves; list items share one path, and odd keys are quoted."""
     if isinstance(record, dict):
-        return set().union(*(field_paths(v, f"{at}.{k}" if at else k) for k, v in record.items()))
+        names = {k: k if k.isidentifier() else json.dumps(k) for k in record}
+        return set().union(*(field_paths(v, f"{at}.{names[k]}" if at else names[k]) for k, v in record.items()))
     if isinstance(record, list):
         return set().union(*(field_paths(v, at + "[]") for v in record))
     return {at}
@@ -75,6 +76,8 @@ def schema_fingerprint(paths: set[str] | tuple[str, ...]) -> str:
 
 
 MAPPINGS = {schema_fingerprint(paths): layout for paths, layout in LAYOUTS.items()}
+#: Fields that layouts consist of; others, such as an id, don't change a record's layout.
+KNOWN_FIELDS = set().union(*LAYOUTS)
 
 
 def canonical_turns(text: str | None) -> tuple[str | None, list[tuple[str, str]] | None]:
@@ -85,12 +88,13 @@ def canonical_turns(text: str | None) -> tuple[str | None, list[tuple[str, str]]
     """
     try:
         record = json.loads(text or "")
-    except ValueError:
+        paths = field_paths(record)
+    except (ValueError, RecursionError):  # broken, or nested deeper than the parser goes
         return None, None
-    mark = schema_fingerprint(field_paths(record))
+    mark = schema_fingerprint(paths & KNOWN_FIELDS)
     layout = MAPPINGS.get(mark)
-    if layout is None:
-        return mark, None
+    if layout is None or layout.turns and not all(isinstance(turn, dict) for turn in record[layout.turns]):
+        return schema_fingerprint(paths), None
     if layout.turns:
         turns = [(str(turn.get(layout.role) or ""), str(turn.get(layout.text) or ""))
                  for turn in record[layout.turns]]

@@ -118,8 +118,10 @@ class Items:
                 if len(at) < least:
                     continue
                 # a window with enough hits begins within ``per`` places before one of them
-                starts = np.unique((at[:, None] - np.arange(per)).ravel())
-                starts = starts[(starts >= 0) & (starts <= len(words) - length)]
+                near = np.zeros(len(words) + 1, np.int32)
+                np.add.at(near, np.maximum(at - per + 1, 0), 1)
+                np.add.at(near, at + 1, -1)
+                starts = np.flatnonzero(np.cumsum(near)[:max(0, len(words) - length + 1)] > 0)
                 held = np.searchsorted(at, starts + per) - np.searchsorted(at, starts)
                 enough = (held >= least) & (text[starts] == text[starts + length - 1])
                 starts = starts[enough]

@@ -60,8 +60,10 @@ def symbols(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     heads = np.r_[0, np.cumsum((data & 0xC0) != 0x80)][offsets]
     out = np.zeros(len(codes) + len(column) + 1, np.uint8)
     text = np.repeat(np.arange(len(column)), np.diff(heads))
-    out[np.arange(len(codes)) + text + 1] = np.where(
-        codes < 1 << 16, _LETTER_TABLE[np.minimum(codes, 0xFFFF)], LETTERS - 1)
+    found = _LETTER_TABLE[np.minimum(codes, 0xFFFF)]
+    beyond = np.flatnonzero(codes >= 1 << 16)
+    found[beyond] = [(LETTERS - 1) * chr(c).isalpha() for c in codes[beyond].tolist()]
+    out[np.arange(len(codes)) + text + 1] = found
     owner = np.repeat(np.arange(len(column)), np.diff(heads) + 1)
     owner = np.r_[owner, len(column) - 1] if len(column) else owner
     keep = np.r_[True, (out[1:] > 0) | (out[:-1] > 0)]
@@ -132,6 +134,8 @@ def language_of(prototypes: dict[str, np.ndarray]):
     The score is the cosine, at least 0.  ``und`` with score 0 stands for
     texts without letters (null and empty ones too), and for all texts if
     nothing was learned; of equal cosines the first language by name wins.
+    The function counts as nondeterministic, which keeps Spark from working a
+    language out twice where a filter on it follows.
     """
     names = sorted(prototypes)
     matrix = np.array([prototypes[n] for n in names] or np.zeros((1, DIMENSIONS)), np.float32)
@@ -150,7 +154,7 @@ def language_of(prototypes: dict[str, np.ndarray]):
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
                                           ["lang", "score"])
 
-    return predict
+    return predict.asNondeterministic()
 
 
 def held_out(doc_id: Column | str = "doc_id") -> Column:

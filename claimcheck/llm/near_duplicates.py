@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from claimcheck.llm.arrays import limit_batches, slices
 from claimcheck.llm.components import connected_components
 from claimcheck.llm.gray_index import near_links
+from claimcheck.llm.hot_groups import join_groups
 from claimcheck.session import materialize
 
 SHINGLE_WORDS = 3
@@ -76,13 +77,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS,
     node, so thousands of copies cost one.
     """
     marked = materialize(fingerprints(docs, width))
-    nodes = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    nodes = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
     members = connected_components(near_links(nodes.select("fingerprint"), distance))
     grouped = (nodes.join(members.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
                .withColumn("component", F.coalesce("component", "fingerprint")))
     lowest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = grouped.join(lowest, "component").select("fingerprint", "component", "component_id")
-    return marked.join(labels, "fingerprint").select("doc_id", "row_key", "fingerprint", "component", "component_id")
+    labels = materialize(grouped.join(lowest, "component").select("fingerprint", "component", "component_id", "copies"))
+    return (join_groups(marked, labels, "fingerprint", "copies")
+            .select("doc_id", "row_key", "fingerprint", "component", "component_id"))
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:

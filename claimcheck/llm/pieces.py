@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +32,9 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Most words that the dictionary may hold; it is sent to every task.
 DICTIONARY_WORDS = 1 << 19
+#: Longest word for the lattice, whose fold takes time with the cube of the length;
+#: longer ones (texts without spaces, encoded data) are merged in place.
+LATTICE_CHARS = 64
 #: Slices of text whose word counts a task adds up before it hands them on, and
 #: the rows that it hands on at once.
 MERGED_SLICES = 32
@@ -73,17 +77,22 @@ def merge_word(word: str, model: Model) -> list[int]:
     The pair of neighbours that makes the best-ranked piece is merged first,
     the leftmost of equal ones, until no pair makes a piece.
     """
-    rank, none = model.ranks.get, (np.inf, 0)
+    rank = model.ranks.get
     parts = list(word)
-    pairs = [rank(a + b, none) for a, b in zip(parts, parts[1:])]
-    while pairs and (best := min(pairs)) != none:
-        at = pairs.index(best)
-        parts[at] += parts.pop(at + 1)
-        pairs.pop(at)
-        if at:
-            pairs[at - 1] = rank(parts[at - 1] + parts[at], none)
-        if at < len(pairs):
-            pairs[at] = rank(parts[at] + parts[at + 1], none)
+    before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
+    merges = [(rank(pair), at, pair) for at, pair in enumerate(map("".join, zip(parts, parts[1:]))) if pair in model.ranks]
+    heapify(merges)
+    while merges:
+        _, at, pair = heappop(merges)
+        right = after[at]
+        if right == len(parts) or not parts[at] or parts[at] + parts[right] != pair:
+            continue  # one of the two has been merged otherwise
+        parts[at], parts[right], after[at] = pair, "", after[right]
+        if after[at] < len(parts):
+            before[after[at]] = at
+        for left in (before[at], at):
+            if left >= 0 and after[left] < len(parts) and (pair := parts[left] + parts[after[left]]) in model.ranks:
+                heappush(merges, (rank(pair), left, pair))
     return [i for p in parts for i in ([model.ranks[p][1]] if p in model.ranks else
                                        [model.bytes_from + b for b in p.encode()])]
 
@@ -139,12 +148,13 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def frequent_words(docs: DataFrame, most: int = DICTIONARY_WORDS) -> DataFrame:
-    """The words seen most often, at most ``most``, counted over all documents.
+    """The words of up to LATTICE_CHARS characters seen most often, at most
+    ``most``, counted over all documents.
 
     All words above a count are taken; the count is the lowest one that keeps
     the bound.
     """
-    counted = materialize(count_words(docs))
+    counted = materialize(count_words(docs).filter(F.length("word") <= LATTICE_CHARS))
     kinds = counted.groupBy("count").agg(F.count("*").alias("words"))
     least = (kinds.withColumn("above", F.sum("words").over(Window.orderBy(F.desc("count"))))
              .filter(F.col("above") <= most).agg(F.min("count").alias("least")))

@@ -209,7 +209,7 @@ def is_signed_token(text: str) -> bool:
     and the second is JSON too."""
     try:
         header, body = (json.loads(_decode(part)) for part in text.split(".")[:2])
-    except ValueError:
+    except (ValueError, RecursionError):  # no token nests deeper than the parser goes
         return False
     return isinstance(header, dict) and isinstance(header.get("alg"), str) and isinstance(body, dict)
 
@@ -253,20 +253,23 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
     Spans that overlap are replaced as one, under the kind that starts first.
     Texts without a secret, null and empty ones stay as they are.
     """
-    @F.arrow_udf("string")
-    def masked(texts: pa.Array) -> pa.Array:
-        def mask(text: str | None) -> str | None:
-            if text is None:
-                return None
-            out, at = [], 0
-            for kind, start, end in find_secrets(text):
-                if start >= at:
-                    out += [text[at:start], f"[{kind}]"]
-                at = max(at, end)
-            return "".join(out) + text[at:] if out else text
-        return pa.array([mask(t.as_py()) for t in texts], pa.string())
-
-    return limit_batches(docs).withColumn("text", masked("text"))
+    def mask(text: str | None) -> str | None:
+        if text is None:
+            return None
+        out, at = [], 0
+        for kind, start, end in find_secrets(text):
+            if start >= at:
+                out += [text[at:start], f"[{kind}]"]
+            at = max(at, end)
+        return "".join(out) + text[at:] if out else text
+
+    def masked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            at = batch.schema.get_field_index("text")
+            texts = pa.array([mask(t.as_py()) for t in batch.column(at)], batch.schema.types[at])
+            yield batch.set_column(at, batch.schema.field(at), texts)
+
+    return limit_batches(docs).mapInArrow(masked, docs.schema)
 
 
 def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:

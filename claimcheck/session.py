@@ -74,14 +74,23 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Used where one derived table feeds several steps: each of them then scans
     only the columns it needs from the written copy instead of recomputing
-    it, and the copy survives the loss of executors.
+    it, and the copy survives the loss of executors.  It is removed when the
+    application ends.
     """
     spark = df.sparkSession
     path = sub_dir(spark, "tables", uuid.uuid4().hex)
     df.write.parquet(path)
+    fs, p = _fs(spark, path)
+    fs.deleteOnExit(p)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Remove a table that this run has written and no longer reads."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -17,16 +17,16 @@ from claimcheck.llm.language import UNKNOWN, held_out, language_of, learn_protot
 from claimcheck.llm.near_duplicates import one_of_each_group
 from claimcheck.llm.pieces import MODEL_FILE, encode_and_decode
 from claimcheck.llm.secrets import mask_secrets
-from claimcheck.session import sub_dir
+from claimcheck.session import remove_written, sub_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text has no language; the others get theirs.
 
     Without labels to learn languages from, only texts without letters go, and
-    ``lang`` stays as it is.
+    ``lang`` stays as it is or absent.
     """
-    prototypes = learn_prototypes(docs.filter(~held_out()))
+    prototypes = learn_prototypes(docs.filter(~held_out())) if "lang" in docs.columns else {}
     if not prototypes:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     predict = language_of(prototypes)
@@ -45,8 +45,11 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets in the texts by the names of their kinds."""
-    return mask_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Replace secrets in the texts by the names of their kinds; n_chars follows if there is one."""
+    masked = mask_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return masked
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,11 +67,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in ``sf_dir``."""
+    """Apply all stages to the table ``documents`` in ``sf_dir``.
+
+    It needs the columns doc_id and text, and keeps all others up to the last
+    stage.  A stage's copy is removed once its successor is written, so a run
+    holds two copies of the corpus at most.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    folder = sub_dir(spark, "corpus", uuid.uuid4().hex)
+    folder, before = sub_dir(spark, "corpus", uuid.uuid4().hex), None
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if before:
+            remove_written(spark, before)
+        before = path
     return docs

@@ -36,3 +36,13 @@ def test_tables(spark):
     odd = spark.createDataFrame([(None, 1), ("{", 2), ('{"other": 1}', 3)], "record string, formatted int")
     assert [r.formatted for r in format_records(odd).collect()] == [None] * 3
     assert conversation_records(turns.limit(0)).count() == 0
+
+
+def test_further_fields_and_odd_records():
+    turns = [{"role": "user", "content": "hi", "name": None}, {"role": "assistant", "content": "yes"}]
+    assert canonical_turns(json.dumps({"id": 7, "meta": {"tags": ["a"]}, "messages": turns}))[1] == [
+        ("user", "hi"), ("assistant", "yes")]
+    for odd in ({"messages[].role": 1, "messages[].content": 2}, {"messages": [*turns, "text"]}, {"prompt": "a", "answer": "b"}, []):
+        mark, found = canonical_turns(json.dumps(odd))
+        assert mark and found is None
+    assert canonical_turns('{"messages":' + "[" * 100_000 + "]" * 100_000 + "}") == (None, None)

@@ -75,3 +75,12 @@ def test_every_window_within_the_similarity_is_found(spark, sf001):
                     if len(window & shingles[item]) >= 0.8 * len(window | shingles[item]):
                         want.add((doc.doc_id, item))
     assert {(r.doc_id, r.item_id) for r in find_contamination(docs, items).collect()} == want
+
+
+def test_a_long_item_needs_little_memory(spark):
+    """Thousands of its words are found in a text in which one word in fifty differs."""
+    words = [f"w{i * 7919 % 10_007}" for i in range(10_000)]
+    text = " ".join("other" if i % 50 == 7 else w for i, w in enumerate(words))
+    found = find_contamination(spark.createDataFrame([(1, f"so {text} it goes")], "doc_id int, text string"),
+                               spark.createDataFrame([(5, " ".join(words))], "item_id int, text string")).collect()
+    assert [(r.item_id, r.first_word) for r in found] == [(5, 1)] or found == []

@@ -17,10 +17,10 @@ def test_odd_rows(spark):
     rows = [(i, f"the quick brown fox number {i}", "en", 1) for i in range(20)]
     rows += [(i, f"der schnelle braune fuchs nummer {i}", "de", 1) for i in range(20, 40)]
     rows += [(40, None, "en", 1), (41, "", None, 1), (42, "123 !?", "en", 1), (None, "the brown fox", None, 1),
-             (43, "der fuchs 😀 " * 40000, None, 1)]
+             (43, "der fuchs 😀 " * 40000, None, 1), (44, "😀 🎉 !", None, 1)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, score int")
     found = {r.doc_id: r for r in identify_languages(docs).collect()}
-    assert [found[i].lang_pred for i in (40, 41, 42, None, 43)] == ["und", "und", "und", "en", "de"]
+    assert [found[i].lang_pred for i in (40, 41, 42, None, 43, 44)] == ["und", "und", "und", "en", "de", "und"]
     assert all(0 <= r.score <= 1 for r in found.values())
     assert all(r.lang_pred == ("en" if r.doc_id < 20 else "de") for r in found.values() if r.doc_id is not None and r.doc_id < 40)
 

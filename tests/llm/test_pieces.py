@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 import sentencepiece
@@ -44,3 +45,13 @@ def test_the_sign_for_a_space_comes_back(spark, path):
 
 def test_empty_table(spark, path):
     assert encode_and_decode(spark.createDataFrame([], "doc_id int, text string"), path).count() == 0
+
+
+def test_long_words_take_seconds(spark, path):
+    texts = ["漢字仮名" * 25_000, "internationalisation" * 50, "aGVsbG8gd29ybGQ" * 7_000]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
+    plain = sentencepiece.SentencePieceProcessor(model_file=path)
+    start = time.monotonic()
+    got = {r.doc_id: r for r in encode_and_decode(docs, path).collect()}
+    assert time.monotonic() - start < 60
+    assert all(got[i].ids == plain.encode(t) and got[i].text == t for i, t in enumerate(texts))

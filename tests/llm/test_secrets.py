@@ -66,3 +66,12 @@ def test_columns(spark):
     assert found == {r[1]: find_secrets(r[1] or "") for r in rows}
     assert sorted(r.text or "" for r in mask_secrets(docs).collect()) == ["", "", "[assign] end", "a [jwt]", "clean"]
     assert mask_secrets(docs.limit(0)).count() == 0
+
+
+def test_a_token_of_nested_brackets_is_none():
+    """Made-up token whose body nests deeper than a JSON parser goes."""
+    def part(text):
+        return base64.urlsafe_b64encode(text.encode()).decode().rstrip("=")
+
+    token = f'{part(json.dumps({"alg": "HS256"}))}.{part("[" * 100_000 + "]" * 100_000)}.x'
+    assert not [s for s in find_secrets(f"see {token}") if s[0] == "jwt"]

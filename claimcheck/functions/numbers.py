@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 # exponent.  Thousands separators, NaN and words are not numbers.
 PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
-# Larger amounts are typing errors: no budget comes near, and they would push
-# every sum they enter out of range.
-MAX_AMOUNT = 1e15
-
 # Money is summed as an exact decimal so the result does not depend on the
-# order in which partitions are combined.
+# order in which partitions are combined.  Amounts and sums from MOST_MONEY on
+# don't fit it and are added as doubles.
 MONEY = "decimal(38,10)"
+MOST_MONEY = 1e27
 
 
 def _col(c: str | Column) -> Column:
@@ -28,32 +26,37 @@ def amount_text(c: str | Column) -> Column:
     return F.when(t == "", F.lit(None)).otherwise(t)
 
 
-def is_amount(c: str | Column) -> Column:
-    """True when the (trimmed, non-empty) text is a plain decimal number.
+def parse_amount(c: str | Column) -> Column:
+    """Parsed double of a plain decimal number within a double's range, else null."""
+    t = amount_text(c)
+    value = t.try_cast("double")
+    return F.when(t.rlike(PLAIN_NUMBER) & (F.abs(value) < float("inf")), value)
 
-    Null (or empty) text gives null, so callers tell missing from malformed.
-    """
-    return amount_text(c).rlike(PLAIN_NUMBER)
 
+def _within(c: Column, low: Column, high: Column) -> Column:
+    """``c`` held between two limits; null stays null."""
+    return F.when(c < low, low).when(c > high, high).otherwise(c)
 
-def parse_amount(c: str | Column) -> Column:
-    """Parsed double of a plain decimal number, else null.
 
-    Numbers beyond MAX_AMOUNT in either direction are null too.
-    """
-    t = amount_text(c)
-    value = t.try_cast("double")
-    return F.when(t.rlike(PLAIN_NUMBER) & (F.abs(value) <= MAX_AMOUNT), value)
+def _exact_sum(c: Column) -> Column:
+    return F.when(F.max(F.abs(c)) < MOST_MONEY, F.try_sum(c.try_cast(MONEY)))
 
 
 def money_sum(c: str | Column) -> Column:
-    """Exact sum of a double money column."""
-    return F.sum(_col(c).cast(MONEY))
+    """Exact sum of a double money column as a decimal; sums beyond MOST_MONEY stay at it."""
+    c = _col(c)
+    return F.coalesce(_exact_sum(c), _within(F.sum(c), F.lit(-MOST_MONEY), F.lit(MOST_MONEY)).cast(MONEY))
+
+
+def money_total(c: str | Column) -> Column:
+    """Sum of a double money column as a double: exact before the last rounding, up to MOST_MONEY."""
+    c = _col(c)
+    return F.coalesce(_exact_sum(c).cast("double"), F.sum(c))
 
 
 def truncate(c: str | Column) -> Column:
-    """Truncate toward zero to a whole number (bigint)."""
-    return _col(c).cast("bigint")
+    """Truncate toward zero to a whole number (bigint); larger ones become the largest bigint."""
+    return _within(_col(c), F.lit(-2 ** 63), F.lit(2 ** 63 - 1)).cast("bigint")
 
 
 def round_half_even(c: str | Column, digits: int) -> Column:

@@ -68,8 +68,3 @@ def word_count(normalised: str | Column) -> Column:
     """Space-separated words of an already normalised text; 0 when empty."""
     c = _col(normalised)
     return F.when(c == "", F.lit(0)).otherwise(F.size(F.split(c, " ")))
-
-
-def contains_ci(text: str | Column, keyword: str) -> Column:
-    """Case-insensitive substring test on raw text; null -> false."""
-    return F.coalesce(F.lower(_col(text)).contains(keyword.lower()), F.lit(False))

@@ -7,7 +7,8 @@ a number, a marker missing, a marker outside 0..2.
 
 Rows that pass are de-duplicated on (ProjectTitle, parsed USD_Commitment):
 among rows sharing a key the one with the earliest reported_at, then the
-smallest crs_id, then the smallest disbursement is kept.  The choice is an
+smallest crs_id, then the smallest disbursement, then the smallest of the
+other columns in table order is kept.  The choice is an
 aggregate (``min`` of a struct whose leading fields are the ordering), so it
 is combined map-side before the shuffle; a key held by millions of rows sends
 one row per map task over the network instead of all of them.
@@ -19,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimcheck.config import DEFAULT, MARKER_COLUMNS, Params
 from claimcheck.functions.numbers import amount_text, parse_amount
@@ -68,19 +70,27 @@ def with_validation(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:
             .withColumn("disbursement_value", parse_amount("USD_Disbursement")))
 
 
+def typed_rows(checked: DataFrame) -> DataFrame:
+    """The valid ones of rows with a ``reason``, their amounts as numbers."""
+    return (checked.filter(F.col("reason").isNull())
+            .withColumn("USD_Commitment", F.col("commitment_value"))
+            .withColumn("USD_Disbursement",
+                        F.coalesce("disbursement_value", F.lit(0.0)))
+            .drop("reason", "commitment_value", "disbursement_value"))
+
+
+def with_defaults(rows: DataFrame) -> DataFrame:
+    """Missing descriptions become '', missing donor names 'Unknown'."""
+    return (rows.withColumn("ShortDescription", F.coalesce("ShortDescription", F.lit("")))
+            .withColumn("DonorName", F.coalesce("DonorName", F.lit("Unknown"))))
+
+
 def valid_rows(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Rows passing validation, with typed and defaulted project columns.
 
     Repeats are still present; extra raw columns are carried along.
     """
-    v = with_validation(raw, params).filter(F.col("reason").isNull())
-    return (v
-            .withColumn("ShortDescription", F.coalesce("ShortDescription", F.lit("")))
-            .withColumn("DonorName", F.coalesce("DonorName", F.lit("Unknown")))
-            .withColumn("USD_Commitment", F.col("commitment_value"))
-            .withColumn("USD_Disbursement",
-                        F.coalesce("disbursement_value", F.lit(0.0)))
-            .drop("reason", "commitment_value", "disbursement_value"))
+    return with_defaults(typed_rows(with_validation(raw, params)))
 
 
 def rejected_activities(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:
@@ -94,10 +104,14 @@ def rejected_activities(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:
 KEY = ("ProjectTitle", "USD_Commitment")
 # Ordering that decides which row of a key is kept.
 KEEP_ORDER = ("reported_at", "crs_id", "USD_Disbursement")
-# Raw columns a job may carry from the kept row, in the order in which they
-# break the (rare) ties left after KEEP_ORDER and the project columns.
-EXTRA_ORDER = ("recipient_code", "purpose_code", "FlowName", "AgencyName", "RecipientName",
-               "SectorName", "PurposeName")
+# The other columns in table order, which break the (rare) ties left after
+# KEEP_ORDER.  Long descriptions take part by their hash, so that no long text
+# is shuffled.
+TIE_ORDER = ("Year", "donor_code", "DonorName", "AgencyName", "recipient_code", "RecipientName", "FlowName",
+             "purpose_code", "SectorName", "PurposeName", "ShortDescription", "LongDescription", *MARKER_COLUMNS)
+# Further columns of the kept row, for the jobs that need them.
+CARRIED_COLUMNS = ("donor_code", "AgencyName", "recipient_code", "RecipientName", "FlowName", "purpose_code",
+                   "SectorName", "PurposeName", "reported_at")
 
 
 def keep_first(rows: DataFrame, key: Sequence[str] = KEY,
@@ -112,19 +126,27 @@ def keep_first(rows: DataFrame, key: Sequence[str] = KEY,
             .select(*key, *[F.col(f"w.{c}").alias(c) for c in (*order, *carried)]))
 
 
+def hash_long_text(rows: DataFrame) -> DataFrame:
+    """Long descriptions replaced by their hash, unless they are already."""
+    if rows.schema["LongDescription"].dataType == T.LongType():
+        return rows
+    return rows.withColumn("LongDescription", F.when(F.col("LongDescription").isNotNull(), F.xxhash64("LongDescription")))
+
+
+def kept_projects(typed: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The kept row of every project, from ``typed_rows``."""
+    return with_defaults(keep_first(hash_long_text(typed), payload=[*TIE_ORDER, *[c for c in extra if c not in TIE_ORDER]])).select(
+        *CLEAN_COLUMNS, *[c for c in extra if c not in CLEAN_COLUMNS])
+
+
 def clean_activities(raw: DataFrame, params: Params = DEFAULT,
                      extra: Sequence[str] = ()) -> DataFrame:
     """Validated, defaulted, de-duplicated project table.
 
-    ``extra`` names raw columns (e.g. recipient_code) to take from the kept
-    row as well.
+    ``extra`` names further columns of ``raw`` (e.g. recipient_code, or one
+    that the caller has worked out from a row) to take from the kept row.
     """
-    payload = [c for c in CLEAN_COLUMNS if c not in KEY and c not in KEEP_ORDER]
-    ordered_extra = sorted((c for c in extra if c not in payload),
-                           key=lambda c: (EXTRA_ORDER.index(c) if c in EXTRA_ORDER
-                                          else len(EXTRA_ORDER), c))
-    kept = keep_first(valid_rows(raw, params), payload=[*payload, *ordered_extra])
-    return kept.select(*CLEAN_COLUMNS, *[c for c in extra if c not in CLEAN_COLUMNS])
+    return kept_projects(typed_rows(with_validation(raw, params)), extra)
 
 
 def strict_clean(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:
@@ -178,10 +200,10 @@ parsed AS (
     nullif(trim(USD_Commitment), '') AS c_text,
     nullif(trim(USD_Disbursement), '') AS d_text,
     CASE WHEN regexp_full_match(nullif(trim(USD_Commitment), ''), {_NUMBER_SQL})
-         AND abs(TRY_CAST(trim(USD_Commitment) AS DOUBLE)) <= 1e15
+         AND isfinite(TRY_CAST(trim(USD_Commitment) AS DOUBLE))
          THEN TRY_CAST(trim(USD_Commitment) AS DOUBLE) END AS c_val,
     CASE WHEN regexp_full_match(nullif(trim(USD_Disbursement), ''), {_NUMBER_SQL})
-         AND abs(TRY_CAST(trim(USD_Disbursement) AS DOUBLE)) <= 1e15
+         AND isfinite(TRY_CAST(trim(USD_Disbursement) AS DOUBLE))
          THEN TRY_CAST(trim(USD_Disbursement) AS DOUBLE) END AS d_val
   FROM aid_activities),
 checked AS (
@@ -200,16 +222,15 @@ checked AS (
 valid AS (
   SELECT * EXCLUDE (USD_Commitment, USD_Disbursement, ShortDescription, DonorName),
     coalesce(ShortDescription, '') AS ShortDescription,
-    coalesce(DonorName, 'Unknown') AS DonorName,
+    coalesce(DonorName, 'Unknown') AS DonorName, ShortDescription AS raw_short, DonorName AS raw_donor,
     c_val AS USD_Commitment, coalesce(d_val, 0.0) AS USD_Disbursement
   FROM checked WHERE reason IS NULL),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY ProjectTitle, USD_Commitment
-    ORDER BY reported_at, crs_id, USD_Disbursement, Year NULLS FIRST, ShortDescription,
-      DonorName, ClimateMitigation, ClimateAdaptation, Environment, Biodiversity,
-      recipient_code NULLS FIRST, purpose_code NULLS FIRST, FlowName NULLS FIRST,
-      AgencyName NULLS FIRST, RecipientName NULLS FIRST, SectorName NULLS FIRST,
-      PurposeName NULLS FIRST) AS rn
+    ORDER BY reported_at, crs_id, USD_Disbursement, Year NULLS FIRST, donor_code NULLS FIRST,
+      raw_donor NULLS FIRST, AgencyName NULLS FIRST, recipient_code NULLS FIRST, RecipientName NULLS FIRST,
+      FlowName NULLS FIRST, purpose_code NULLS FIRST, SectorName NULLS FIRST, PurposeName NULLS FIRST,
+      raw_short NULLS FIRST, ClimateMitigation, ClimateAdaptation, Environment, Biodiversity) AS rn
   FROM valid),
 cleaned AS (SELECT * FROM ranked WHERE rn = 1)
 """

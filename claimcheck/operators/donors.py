@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimcheck.config import DEFAULT, Params
-from claimcheck.functions.numbers import money_sum, percent, percent1
+from claimcheck.functions.numbers import money_total, percent, percent1
 from claimcheck.operators.clean import cleaning_ctes, valid_rows
 from claimcheck.operators.joins import join_lookup
 from claimcheck.operators.score import total_markers
@@ -45,8 +45,8 @@ def marker_delivery(raw: DataFrame, donors: DataFrame, params: Params = DEFAULT)
         valid_rows(raw, params).groupBy("donor_code", "crs_id").agg(latest.alias("last"))
         .groupBy("donor_code", (F.col("last.markers") > 0).alias("marked"))
         .agg(F.count(F.lit(1)).alias("activities"),
-             money_sum("last.USD_Commitment").cast("double").alias("committed"),
-             money_sum("last.USD_Disbursement").cast("double").alias("disbursed"),
+             money_total("last.USD_Commitment").alias("committed"),
+             money_total("last.USD_Disbursement").alias("disbursed"),
              F.count(F.when(F.col("last.USD_Disbursement") <= 0, 1)).alias("unpaid_activities")),
         donors.select("donor_code", F.col("DonorName").alias("donor")), on="donor_code", how="left")
         .select("donor_code", "marked", "donor", "activities", "committed", "disbursed",

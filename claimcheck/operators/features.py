@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimcheck.config import DEFAULT, MARKER_COLUMNS, Params
-from claimcheck.functions.numbers import round_half_even
+from claimcheck.functions.numbers import money_total, round_half_even
 from claimcheck.functions.text import keyword_count
 from claimcheck.operators.score import total_markers
 from claimcheck.operators.selection import exact_quantile
@@ -141,17 +141,23 @@ def approx_low_investment_flag(clean: DataFrame, accuracy: int = 100000) -> Data
                     .cast("int").alias("flag")))
 
 
-def donor_inflation_features(clean: DataFrame) -> DataFrame:
-    """Donor-level marker rates and sums, money, and the inflation label."""
+def donor_features(clean: DataFrame) -> DataFrame:
+    """Donor-level marker rates and sums, money, and the inflation label.
+
+    ``weighted_gap`` tells how far a donor's mean marker sum lies above the one
+    that its money gets, which weights every project by its commitment.
+    """
     m = [F.coalesce(F.col(x), F.lit(0)) for x in MARKER_COLUMNS]
     names = ("mitigation", "adaptation", "environment", "biodiversity")
     aggs = [F.count(F.lit(1)).alias("total_projects")]
     for name, col in zip(names, m):
         aggs += [F.avg(col).alias(f"{name}_rate"), F.sum(col).cast("double").alias(f"{name}_sum")]
     aggs += [F.avg("USD_Commitment").alias("avg_investment"),
-             F.sum(F.col("USD_Commitment").cast("decimal(38,10)")).cast("double")
-             .alias("total_investment"),
-             F.avg(total_markers(fill_null=True)).alias("avg_climate_score")]
+             money_total("USD_Commitment").alias("total_investment"),
+             F.avg(total_markers(fill_null=True)).alias("avg_climate_score"),
+             (F.avg(total_markers(fill_null=True))
+              - F.sum(total_markers(fill_null=True) * F.col("USD_Commitment")) / F.sum("USD_Commitment"))
+             .alias("weighted_gap")]
     g = clean.groupBy(F.col("DonorName").alias("donor")).agg(*aggs)
     rounded = [c for c in g.columns if c not in ("donor", "total_projects")]
     for c in rounded:
@@ -171,7 +177,28 @@ def donor_inflation_features(clean: DataFrame) -> DataFrame:
                     "environment_sum", "biodiversity_rate", "biodiversity_sum",
                     "avg_investment", "total_investment", "avg_climate_score",
                     "actual_green_investment_pct", "high_marker_rate",
-                    "marker_reality_gap", "inflation_label"))
+                    "marker_reality_gap", "inflation_label", "weighted_gap"))
+
+
+def donor_inflation_features(clean: DataFrame) -> DataFrame:
+    """The reported donor table, without the gap that only the model's label needs."""
+    return donor_features(clean).drop("weighted_gap")
+
+
+def with_model_label(donors: DataFrame) -> DataFrame:
+    """Adds ``model_label``, what the donor model learns.
+
+    It is the inflation label.  If fewer than two donors have either of its
+    values, donors whose weighted gap lies strictly above the 80th percentile
+    count as inflated instead.
+    """
+    one = donors.agg(F.sum("inflation_label").alias("_positives"), F.count(F.lit(1)).alias("_donors"),
+                     F.percentile("weighted_gap", 0.8).alias("_cut"))
+    known = F.least("_positives", F.col("_donors") - F.col("_positives")) >= 2
+    return (donors.crossJoin(one)
+            .withColumn("model_label", F.when(known, F.col("inflation_label"))
+                        .otherwise((F.col("weighted_gap") > F.col("_cut")).cast("int")))
+            .drop("_positives", "_donors", "_cut"))
 
 
 def fallback_threshold(donors: DataFrame) -> DataFrame:

@@ -163,6 +163,63 @@ class Forest:
         return np.power(2.0, -mean / self.norm)
 
 
+class Explained(Forest):
+    """A forest that tells how much each feature shortens a row's path.
+
+    ``reach`` holds, for every node, the mean path length of the sampled rows
+    below it.  A row starts with the root's; each split that it passes changes
+    it, and the feature of the split is answerable for the change.
+    """
+
+    def __init__(self, nodes: pd.DataFrame, sample: int):
+        super().__init__(nodes, sample)
+        sizes = {t: part["size"].to_numpy() for t, part in nodes.sort_values(["tree", "node"]).groupby("tree")}
+        self.reach = []
+        for tree, (feat, _, left, right, depth, extra) in zip(self.trees, self.parts):
+            size, mean = sizes[tree], depth + extra
+            for at in np.flatnonzero(feat >= 0)[::-1]:  # nodes below have higher numbers
+                below = [left[at], right[at]]
+                mean[at] = (size[below] * mean[below]).sum() / size[at]
+            self.reach.append(mean)
+
+    def reasons(self, x: np.ndarray) -> tuple[np.ndarray, float]:
+        """(shortening by row and feature, mean path length of the sampled rows), means over all trees."""
+        gained, rows = np.zeros(x.shape), np.arange(len(x))
+        for (feat, thr, left, right, _, _), reach in zip(self.parts, self.reach):
+            at = np.zeros(len(x), np.int64)
+            while (inner := feat[at] >= 0).any():
+                r, here = rows[inner], at[inner]
+                at[inner] = np.where(x[r, feat[here]] < thr[here], left[here], right[here])
+                gained[r, feat[here]] += reach[here] - reach[at[inner]]
+        return gained / len(self.parts), float(np.mean([reach[0] for reach in self.reach]))
+
+
+def anomaly_reasons(flagged: DataFrame, nodes: DataFrame, key: list[str], names: tuple[str, ...], rows: int,
+                    features: str = "scaled_features", params: Params = DEFAULT) -> DataFrame:
+    """Why rows were isolated: path lengths, each feature's share in them, and the largest.
+
+    ``flagged`` has the key, the features and ``anomaly_score``; ``rows`` is
+    the number of rows that the forest was fitted on.
+    """
+    forest = Explained(nodes.toPandas(), min(params.forest_sample, max(rows, 1)))
+    schema = T.StructType([*[flagged.schema[c] for c in (*key, "anomaly_score")], T.StructField("path_length", T.DoubleType()),
+                           T.StructField("base_length", T.DoubleType()), T.StructField("_shares", T.ArrayType(T.DoubleType()))])
+
+    def explain(batches):
+        for pdf in batches:
+            if len(pdf):
+                shares, base = forest.reasons(np.array(pdf[features].tolist(), dtype=float))
+                out = pdf[[*key, "anomaly_score"]].copy()
+                out["path_length"], out["base_length"], out["_shares"] = base - shares.sum(axis=1), base, list(shares)
+                yield out
+
+    order = F.array(*[F.lit(n) for n in names])
+    return (flagged.select(*key, "anomaly_score", features).mapInPandas(explain, schema)
+            .withColumn("contributions", F.map_from_arrays(order, "_shares"))
+            .withColumn("main_reason", F.element_at(order, F.array_position("_shares", F.array_max("_shares")).cast("int")))
+            .drop("_shares"))
+
+
 def score_rows(df: DataFrame, nodes: DataFrame, key: list[str],
                features: str = "scaled_features", params: Params = DEFAULT) -> DataFrame:
     """Adds ``anomaly_score`` in (0,1); larger means more isolated."""

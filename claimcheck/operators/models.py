@@ -16,8 +16,8 @@
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
@@ -30,10 +30,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimcheck.config import DEFAULT, Params
-from claimcheck.operators.features import INFLATION_FEATURES
+from claimcheck.operators.features import INFLATION_FEATURES, with_model_label
 from claimcheck.operators.selection import hash_rank, stratified_quotas
 from claimcheck.operators.text_vectors import DOC_KEY, vocabulary_list
-from claimcheck.session import materialize
+from claimcheck.session import materialize, side_by_side
 
 
 # -- split and folds ---------------------------------------------------------
@@ -222,6 +222,17 @@ def fewer_waves(df: DataFrame) -> DataFrame:
     return df.coalesce(wanted) if parts > wanted else df
 
 
+def balanced_regression(rows: int, params: Params = DEFAULT, inverse_strength: float | None = None,
+                        max_iter: int | None = None) -> LogisticRegression:
+    """The text model's regression for so many training rows with weights ``_w``."""
+    c = params.lr_inverse_strength if inverse_strength is None else inverse_strength
+    return LogisticRegression(featuresCol="_features", labelCol="_label", weightCol="_w",
+                              rawPredictionCol="_raw", probabilityCol="_prob",
+                              predictionCol="_pred", regParam=1.0 / (c * rows),
+                              elasticNetParam=0.0, standardization=False, fitIntercept=True,
+                              maxIter=max_iter or params.lr_max_iter, tol=1e-6)
+
+
 def fit_text_model(train: DataFrame, vocab: DataFrame, label: str = "text_label",
                    params: Params = DEFAULT, inverse_strength: float | None = None,
                    max_iter: int | None = None) -> TextModel | None:
@@ -230,13 +241,7 @@ def fit_text_model(train: DataFrame, vocab: DataFrame, label: str = "text_label"
     counts = label_counts(train, label)
     if len(counts) < 2 or not terms:
         return None
-    n = sum(counts.values())
-    c = params.lr_inverse_strength if inverse_strength is None else inverse_strength
-    lr = LogisticRegression(featuresCol="_features", labelCol="_label", weightCol="_w",
-                            rawPredictionCol="_raw", probabilityCol="_prob",
-                            predictionCol="_pred", regParam=1.0 / (c * n),
-                            elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                            maxIter=max_iter or params.lr_max_iter, tol=1e-6)
+    lr = balanced_regression(sum(counts.values()), params, inverse_strength, max_iter)
     stages = feature_stages(terms, idf)
     data = class_weights(train, label, counts).withColumn("_label", F.col(label).cast("double"))
     model = Pipeline(stages=[*stages, lr]).fit(fewer_waves(data))
@@ -333,36 +338,134 @@ def donor_feature_vector(donors: DataFrame) -> DataFrame:
         filled.withColumn("total_projects", F.col("total_projects").cast("double")))
 
 
+class TreeSetting(NamedTuple):
+    """How boosted trees are grown.
+
+    With ``patience``, no round follows once so many successive ones have not
+    lowered the loss on watched rows by LEAST_GAIN.
+    """
+
+    rounds: int
+    step: float
+    depth: int
+    patience: int | None = None
+
+
+LEAST_GAIN = 0.0001
+# Rounds tried before the watched loss is looked at; then ever more.
+FIRST_ROUNDS = 50
+
+
+def rounds_needed(losses: list[float], patience: int) -> int:
+    """The round at which ``patience`` successive ones have brought no better loss, or all."""
+    best, idle = float("inf"), 0
+    for done, loss in enumerate(losses, 1):
+        best, idle = (loss, 0) if loss < best - LEAST_GAIN else (best, idle + 1)
+        if idle == patience:
+            return done
+    return len(losses)
+
+
+def fit_trees(train: DataFrame, setting: TreeSetting, seed: int, watched: DataFrame | None = None):
+    """Boosted trees on the ``_features`` and ``_label`` of donors.
+
+    Each round depends on the earlier ones alone, so a fit with fewer rounds
+    has the same trees as the beginning of a longer one.
+    """
+    def fit(rounds: int):
+        return (GBTClassifier(featuresCol="_features", labelCol="_label", maxIter=rounds, stepSize=setting.step,
+                              maxDepth=setting.depth, seed=seed, predictionCol="_pred")
+                .setProbabilityCol("_prob").setRawPredictionCol("_raw").fit(train))
+
+    if setting.patience is None:
+        return fit(setting.rounds)
+    tried = min(FIRST_ROUNDS, setting.rounds)
+    while True:
+        model = fit(tried)
+        needed = rounds_needed(model.evaluateEachIteration(watched), setting.patience)
+        if needed < tried:
+            return fit(needed)
+        if tried == setting.rounds:
+            return model
+        tried = min(4 * tried, setting.rounds)
+
+
+def default_setting(params: Params = DEFAULT) -> TreeSetting:
+    return TreeSetting(params.gbt_rounds, params.gbt_step, params.gbt_depth)
+
+
+def split_donors(donors: DataFrame, params: Params = DEFAULT) -> DataFrame:
+    """Donors with ``_label``, ``_features`` and ``split``, written once and in one
+    part, as the trees pass over these few rows thousands of times."""
+    labelled = donor_feature_vector(with_model_label(donors)).withColumn("_label", F.col("model_label").cast("double"))
+    return materialize(stratified_split(materialize(labelled), "model_label", key=("donor",), params=params).coalesce(1))
+
+
+def can_train(counts: dict) -> bool:
+    """Whether two or more donors have each label."""
+    return min(counts.get(0, 0), counts.get(1, 0)) >= 2
+
+
+def donor_auc(model, donors: DataFrame) -> float | None:
+    scored = model.transform(donors).withColumn("p", vector_to_array("_prob")[1])
+    return binary_auc(scored, "p", "model_label")[0]
+
+
 def donor_inflation_model(donors: DataFrame, params: Params = DEFAULT):
-    """Boosted trees on donor features.  Returns (model or None, metrics row).
+    """Boosted trees on ``features.donor_features``.  Returns (model or None, metrics row).
 
-    With a single-class label no model is fitted and the AUC is null; the
-    noise-based fallback label is reported separately (fallback_threshold).
+    No model is fitted, and the AUC is null, when fewer than two donors have
+    either value of the label.
     """
-    counts = label_counts(donors, "inflation_label")
-    n = sum(counts.values())
-    positives = counts.get(1, 0)
-    spark = donors.sparkSession
-    if len(counts) < 2:
-        return None, spark.createDataFrame([(n, positives, False, None)],
-                                           "donors bigint, positives bigint, trained boolean, auc double")
-    split = stratified_split(donor_feature_vector(donors), "inflation_label",
-                             key=("donor",), params=params).persist()
-    train = split.filter(F.col("split") == "train").withColumn(
-        "_label", F.col("inflation_label").cast("double"))
-    test = split.filter(F.col("split") == "test")
-    gbt = GBTClassifier(featuresCol="_features", labelCol="_label", maxIter=params.gbt_rounds,
-                        stepSize=params.gbt_step, maxDepth=params.gbt_depth, seed=params.seed,
-                        predictionCol="_pred").setProbabilityCol("_prob").setRawPredictionCol("_raw")
-    trained = len(label_counts(train, "inflation_label")) == 2
-    model = gbt.fit(train) if trained else None
-    auc = None
-    if model is not None:
-        scored = model.transform(test).withColumn("p", vector_to_array("_prob")[1])
-        auc, _, _ = binary_auc(scored, "p", "inflation_label")
-    split.unpersist()
-    return model, spark.createDataFrame([(n, positives, model is not None, auc)],
-                                        "donors bigint, positives bigint, trained boolean, auc double")
+    split = split_donors(donors, params)
+    counts = label_counts(split, "model_label")
+    model = auc = None
+    if can_train(counts):
+        model = fit_trees(split.filter("split = 'train'"), default_setting(params), params.seed)
+        auc = donor_auc(model, split.filter("split = 'test'"))
+    return model, donors.sparkSession.createDataFrame(
+        [(sum(counts.values()), counts.get(1, 0), model is not None, auc)],
+        "donors bigint, positives bigint, trained boolean, auc double")
+
+
+# The settings that the tuning compares with the default ones.
+TUNED_SETTINGS = ("default", "override", "early_stopping")
+OVERRIDE = TreeSetting(200, 0.05, 5)
+MOST_ROUNDS, PATIENCE = 1000, 10
+
+
+class Tuned(NamedTuple):
+    """A fitted setting: its model, held-out AUC, and loss on the validation donors."""
+
+    name: str
+    setting: TreeSetting
+    model: object
+    auc: float | None
+    loss: float
+
+
+def tune_donor_model(donors: DataFrame, params: Params = DEFAULT) -> list[Tuned]:
+    """The donor model under three settings, the best first; empty when it can't be trained.
+
+    A tenth of the training donors is kept for validation: it ends the rounds
+    of the setting with early stopping, and its loss decides between the
+    settings.  The held-out donors of ``donor_inflation_model`` only judge.
+    """
+    split = split_donors(donors, params)
+    if not can_train(label_counts(split, "model_label")):
+        return []
+    inner = materialize(stratified_split(split.filter("split = 'train'").drop("split"), "model_label", key=("donor",),
+                                         params=params.but(test_share=0.1, seed=params.seed + 1)).coalesce(1))
+    fitted, watched = inner.filter("split = 'train'"), inner.filter("split = 'test'")
+    usual = default_setting(params)
+    settings = dict(zip(TUNED_SETTINGS, (usual, OVERRIDE, usual._replace(rounds=MOST_ROUNDS, patience=PATIENCE))))
+
+    def tune(name: str) -> Tuned:
+        model = fit_trees(fitted, settings[name], params.seed, watched)
+        return Tuned(name, settings[name], model, donor_auc(model, split.filter("split = 'test'")),
+                     model.evaluateEachIteration(watched)[-1])
+
+    return sorted(side_by_side(tune, settings), key=lambda t: t.loss)
 
 
 def donor_probabilities(model, donors: DataFrame) -> DataFrame:
@@ -377,10 +480,6 @@ def save_metrics(metrics: DataFrame, path: str) -> None:
     metrics.coalesce(1).write.mode("overwrite").parquet(path)
 
 
-def model_path(base: str, name: str) -> str:
-    return os.path.join(base, "models", name)
-
-
 # Reference SQL (DuckDB dialect) of the rule-score AUC: positives and
 # negatives per distinct score, then the Mann-Whitney count.
 def _rule_score_auc_sql() -> str:

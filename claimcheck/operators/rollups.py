@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from claimcheck.config import (DEFAULT, LEVEL_CAUTION, LEVEL_HIGH, LEVEL_NORMAL,
                                RISK_LEVELS, Params)
-from claimcheck.functions.numbers import money_sum, percent, percent1, truncate
+from claimcheck.functions.numbers import money_sum, money_total, percent, percent1, truncate
 from claimcheck.operators.joins import join_lookup
 
 FLAGS = ("text_inconsistency", "investment_inconsistency", "excessive_markers")
@@ -95,12 +95,12 @@ def yearly_trend_revisions(scored: DataFrame) -> DataFrame:
     running sums go over one row for each pair of years.
     """
     gained = scored.groupBy(F.col("Year").alias("year"), F.year("reported_at").alias("as_of_year")).agg(
-        F.count(F.lit(1)).alias("new_projects"), money_sum("USD_Commitment").alias("money"),
+        F.count(F.lit(1)).alias("new_projects"), money_total("USD_Commitment").alias("money"),
         _count_if(F.col("risk_level") != LEVEL_NORMAL).alias("flagged"))
     so_far = Window.partitionBy("year").orderBy("as_of_year").rowsBetween(Window.unboundedPreceding, 0)
     return gained.select(
         "year", "as_of_year", "new_projects", F.sum("new_projects").over(so_far).alias("total_projects"),
-        F.sum("money").over(so_far).cast("double").alias("total_investment"),
+        F.sum("money").over(so_far).alias("total_investment"),
         F.sum("flagged").over(so_far).alias("flagged_projects")).withColumn(
         "flagged_percentage", percent("flagged_projects", "total_projects"))
 
@@ -172,7 +172,7 @@ def pattern_analysis(scored: DataFrame) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("n")]
     for i, cond in enumerate(patterns.values()):
         aggs += [_count_if(cond).alias(f"c{i}"),
-                 F.sum(F.when(cond, F.col("USD_Commitment").cast("decimal(38,10)")))
+                 money_sum(F.when(cond, F.col("USD_Commitment")))
                  .alias(f"m{i}")]
     one = scored.agg(*aggs)
     rows = F.explode(F.array(*[
@@ -218,7 +218,7 @@ def overall_stats(scored: DataFrame) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("n"), money_sum("USD_Commitment").alias("s")]
     for i, name in enumerate(RISK_LEVELS):
         aggs += [_count_if(lvl == name).alias(f"n{i}"),
-                 F.sum(F.when(lvl == name, F.col("USD_Commitment").cast("decimal(38,10)")))
+                 money_sum(F.when(lvl == name, F.col("USD_Commitment")))
                  .alias(f"s{i}")]
     aggs += [_count_if(F.col(f)).alias(f) for f in FLAGS]
     one = scored.agg(*aggs)

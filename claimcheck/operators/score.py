@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from claimcheck.config import (DEFAULT, LEVEL_CAUTION, LEVEL_HIGH, LEVEL_NORMAL,
                                MARKER_COLUMNS, WIDER, Params)
-from claimcheck.functions.numbers import money_sum
+from claimcheck.functions.numbers import money_total
 from claimcheck.functions.text import any_keyword, ascii_normalise
 
 SCORED_COLUMNS = (
@@ -95,7 +95,7 @@ def score_changes(clean: DataFrame, old: Params, new: Params) -> DataFrame:
 def level_moves(changes: DataFrame) -> DataFrame:
     """Changed projects and their money per pair of old and new level."""
     return changes.groupBy("old_level", "new_level").agg(
-        F.count(F.lit(1)).alias("projects"), money_sum("USD_Commitment").cast("double").alias("money"))
+        F.count(F.lit(1)).alias("projects"), money_total("USD_Commitment").alias("money"))
 
 
 # Reference SQL (DuckDB dialect) of the rule score, built on the cleaning CTEs.

@@ -98,6 +98,26 @@ def vocabulary(docs: DataFrame, params: Params = DEFAULT) -> DataFrame:
                       "doc_freq", "total_count", "n_docs")
 
 
+def term_counts(docs: DataFrame, by: str) -> DataFrame:
+    """(by, term, doc_freq, total_count): documents of each group with a term, and its occurrences there."""
+    return (term_rows(docs, (by,)).groupBy(by, F.col("e.term").alias("term"))
+            .agg(F.count(F.lit(1)).alias("doc_freq"), F.sum("e.tf").cast("long").alias("total_count")))
+
+
+def group_vocabularies(counts: DataFrame, sizes: DataFrame, by: str, params: Params = DEFAULT) -> DataFrame:
+    """The ``vocabulary`` of every group, from its term counts and its number of documents ``n_docs``.
+
+    Map tasks keep the best ``vocab_size`` terms of a group before the shuffle.
+    """
+    cand = (join_lookup(counts, sizes.select(by, "n_docs"), on=by, how="inner")
+            .filter((F.col("doc_freq") >= params.min_doc_freq)
+                    & (F.col("doc_freq") <= F.lit(params.max_doc_freq_share) * F.col("n_docs"))))
+    best = Window.partitionBy(by).orderBy(F.desc("total_count"), F.asc("term"))
+    return (cand.withColumn("_place", F.row_number().over(best)).filter(F.col("_place") <= params.vocab_size)
+            .select(by, "term", (F.row_number().over(Window.partitionBy(by).orderBy("term")) - 1).cast("int")
+                    .alias("term_index"), "doc_freq", "total_count", "n_docs"))
+
+
 def idf(doc_freq: Column, n_docs: Column) -> Column:
     return F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + doc_freq)) + F.lit(1.0)
 

@@ -11,13 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from claimcheck.config import DEFAULT, WIDER, Params
+from claimcheck.operators import claims as CL
 from claimcheck.operators import clean as C
 from claimcheck.operators import donors as D
 from claimcheck.operators import features as FE
+from claimcheck.operators import history as H
 from claimcheck.operators import keywords as K
 from claimcheck.operators import organisations as O
+from claimcheck.operators import quantiles as Q
 from claimcheck.operators import rollups as R
 from claimcheck.operators import score as S
+from claimcheck.operators import taxonomy as TX
 from claimcheck.operators import text_vectors as TV
 from claimcheck.operators import titles as TT
 from claimcheck.plans import pipeline
@@ -30,10 +34,8 @@ SPREADSHEET_COLUMNS = tuple(c for c in S.SCORED_COLUMNS if c not in ("DonorName"
 
 def _clean(spark: SparkSession, folder: str, params: Params = DEFAULT,
            extra: tuple[str, ...] = ()) -> DataFrame:
-    """The written cleaned table; computed anew only for further columns."""
-    if not extra:
-        return pipeline.clean_activities(spark, folder, params)
-    return C.clean_activities(tables.read_activities(spark, folder), params, extra)
+    """The written cleaned table, with further columns of the kept rows."""
+    return pipeline.clean_activities(spark, folder, params, extra)
 
 
 def _scored(spark: SparkSession, folder: str, params: Params = DEFAULT,
@@ -228,6 +230,39 @@ def org_summary(spark: SparkSession, folder: str, params: Params = DEFAULT) -> D
     return O.org_summary(O.org_stats(_clean(spark, folder, params), params=params))
 
 
+def keyword_candidates(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    """Words typical of marked projects that the keyword list misses."""
+    return CL.keyword_candidates(_clean(spark, folder, params), params)
+
+
+def claim_evidence(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    """Whether descriptions back the topics that titles name."""
+    return CL.claim_evidence(tables.read_activities(spark, folder), params)
+
+
+def taxonomy_usage(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    """Usage of every term of a taxonomy, here made from the keywords and the short descriptions."""
+    raw = tables.read_activities(spark, folder)
+    return TX.taxonomy_usage(raw, TX.taxonomy_from_descriptions(raw, params), params)
+
+
+# -- history and summaries that grow with new reports -----------------------
+
+def activity_history(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    """Versions of every activity; the written history has all columns."""
+    path = os.path.join(pipeline.run_dir(spark, folder, params), "history")
+    H.build_history(tables.read_activities(spark, folder)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*H.ACTIVITY, "version", "valid_from", "valid_to", "reports", "changed_columns",
+                                           "USD_Disbursement")
+
+
+def commitment_quantiles(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    """Median and 90th percentile of commitments at four levels, from the written summaries."""
+    path = os.path.join(pipeline.run_dir(spark, folder, params), "commitment_summaries")
+    Q.commitment_summaries(_clean(spark, folder, params)).write.mode("overwrite").parquet(path)
+    return Q.commitment_quantiles(spark.read.parquet(path))
+
+
 # -- title tools -------------------------------------------------------------
 
 def normalised_titles(spark: SparkSession, folder: str) -> DataFrame:

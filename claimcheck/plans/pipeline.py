@@ -34,7 +34,7 @@ SCORED = "scored"
 REPORT = "report"
 # Part of every fingerprint: raised when a stage's results change, so tables
 # written by older code are made anew.
-VERSION = 2
+VERSION = 3
 SUMMARY_COLUMNS = ("raw_rows bigint, rejected_rows bigint, duplicates_removed bigint, projects bigint, "
                    "mean_commitment double, max_commitment double, mean_mitigation double, mean_environment double")
 
@@ -81,15 +81,8 @@ def run_clean(spark: SparkSession, raw_path: str, out_path: str,
     checked = C.with_validation(raw, params).observe(
         seen, F.count(F.lit(1)).alias("raw_rows"),
         F.count(F.when(F.col("reason").isNull(), 1)).alias("valid_rows"))
-    valid = (checked.filter(F.col("reason").isNull())
-             .withColumn("ShortDescription", F.coalesce("ShortDescription", F.lit("")))
-             .withColumn("DonorName", F.coalesce("DonorName", F.lit("Unknown")))
-             .withColumn("USD_Commitment", F.col("commitment_value"))
-             .withColumn("USD_Disbursement", F.coalesce("disbursement_value", F.lit(0.0)))
-             .drop("reason", "commitment_value", "disbursement_value"))
-    payload = [c for c in C.CLEAN_COLUMNS if c not in C.KEY and c not in C.KEEP_ORDER]
     kept_obs = Observation("kept")
-    cleaned = (C.keep_first(valid, payload=payload).select(*C.CLEAN_COLUMNS)
+    cleaned = (C.kept_projects(C.typed_rows(checked), C.CARRIED_COLUMNS)
                .observe(kept_obs, F.count(F.lit(1)).alias("kept"),
                         F.avg("USD_Commitment").alias("mean_commitment"),
                         F.max("USD_Commitment").alias("max_commitment"),
@@ -190,9 +183,13 @@ def run_folder(spark: SparkSession, folder: str, params: Params = DEFAULT,
                    run_dir(spark, folder, params), params, until)
 
 
-def clean_activities(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
-    """The cleaned table, written first if it isn't up to date."""
-    return run_folder(spark, folder, params, CLEANED)
+def clean_activities(spark: SparkSession, folder: str, params: Params = DEFAULT,
+                     extra: tuple[str, ...] = ()) -> DataFrame:
+    """The cleaned table, written first if it isn't up to date.
+
+    ``extra`` names further columns of it, see ``CARRIED_COLUMNS``.
+    """
+    return run_folder(spark, folder, params, CLEANED).select(*C.CLEAN_COLUMNS, *extra)
 
 
 def cleaning_summary(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:

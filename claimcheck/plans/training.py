@@ -12,17 +12,18 @@ import hashlib
 import json
 import os
 
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimcheck.config import DEFAULT, Params
 from claimcheck.functions.text import unicode_normalise
-from claimcheck.operators import clean as C
 from claimcheck.operators import features as FE
 from claimcheck.operators import isolation_forest as IF
 from claimcheck.operators import models as M
 from claimcheck.operators import text_vectors as TV
 from claimcheck.operators import titles as TT
+from claimcheck.operators.joins import join_lookup
 from claimcheck.plans import pipeline
 from claimcheck.session import (files_signature, materialize, path_exists, sub_dir,
                                 write_text_file)
@@ -37,9 +38,7 @@ def input_fingerprint(spark: SparkSession, folder: str, params: Params = DEFAULT
 
 
 def cleaned(spark: SparkSession, folder: str, params: Params = DEFAULT, extra=()) -> DataFrame:
-    if not extra:
-        return pipeline.clean_activities(spark, folder, params)
-    return C.clean_activities(tables.read_activities(spark, folder), params, extra)
+    return pipeline.clean_activities(spark, folder, params, extra)
 
 
 def documents(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
@@ -54,7 +53,7 @@ def written_documents(spark: SparkSession, folder: str, params: Params = DEFAULT
         "ProjectTitle", "USD_Commitment", "text_label", "terms"))
 
 
-def _model_dir(spark: SparkSession, folder: str, params: Params, name: str) -> str:
+def model_dir(spark: SparkSession, folder: str, params: Params, name: str) -> str:
     return sub_dir(spark, "models", input_fingerprint(spark, folder, params), name)
 
 
@@ -63,7 +62,7 @@ def fit_or_load_text_model(spark: SparkSession, folder: str, params: Params = DE
 
     Returns (model or None, metrics DataFrame).
     """
-    path = _model_dir(spark, folder, params, "text")
+    path = model_dir(spark, folder, params, "text")
     metrics_path = path + "-metrics"
     if path_exists(spark, os.path.join(metrics_path, "_SUCCESS")):
         metrics = spark.read.parquet(metrics_path)
@@ -135,7 +134,7 @@ def cross_validated_auc(spark: SparkSession, folder: str, params: Params = DEFAU
     vocab = TV.vocabulary(docs, params).persist()
     folds = M.cross_validated_auc(docs, vocab, params)
     vocab.unpersist()
-    M.save_metrics(M.cv_summary(folds), _model_dir(spark, folder, params, "text-folds"))
+    M.save_metrics(M.cv_summary(folds), model_dir(spark, folder, params, "text-folds"))
     return folds
 
 
@@ -149,7 +148,7 @@ def hyperparameter_search(spark: SparkSession, folder: str, params: Params = DEF
     best, results = M.hyperparameter_search(docs, vocab, params)
     vocab.unpersist()
     if best is not None:
-        best.save(_model_dir(spark, folder, params, "text-best"))
+        best.save(model_dir(spark, folder, params, "text-best"))
     return results
 
 
@@ -174,15 +173,20 @@ def stratified_split(spark: SparkSession, folder: str, params: Params = DEFAULT)
 KEY = ["ProjectTitle", "USD_Commitment"]
 
 
-def fit_or_load_forest(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
-    """Scored rows of the isolation forest (saved on first use)."""
-    path = _model_dir(spark, folder, params, "forest")
+def fit_or_load_forest(spark: SparkSession, folder: str, params: Params = DEFAULT,
+                       forest: Params | None = None) -> DataFrame:
+    """Scored rows of the isolation forest (saved on first use).
+
+    ``forest`` may hold other settings of the forest over the same projects.
+    """
+    forest = forest or params
+    path = model_dir(spark, folder, forest, "forest")
     scores_path = path + "-scores"
     if not path_exists(spark, os.path.join(scores_path, "_SUCCESS")):
         # sampling, scoring, the cut and the scaler all read the features
         feats = materialize(FE.anomaly_features(cleaned(spark, folder, params))
                             .select(*FE.ANOMALY_COLUMNS))
-        flagged, nodes = IF.isolation_forest(feats, KEY, params=params)
+        flagged, nodes = IF.isolation_forest(feats, KEY, params=forest)
         nodes.write.mode("overwrite").parquet(path + "-nodes")
         scaler = feats.agg(*[F.avg(c).alias(f"mean_{c}") for c in FE.ANOMALY_FEATURES],
                            *[F.stddev_pop(F.col(c).cast("double")).alias(f"std_{c}")
@@ -200,6 +204,15 @@ def isolation_forest_scores(spark: SparkSession, folder: str, params: Params = D
         "ProjectTitle", "USD_Commitment", "anomaly_score", "prediction")
 
 
+def anomaly_reasons(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    """How much each feature contributed to the isolation of every flagged project."""
+    scores = fit_or_load_forest(spark, folder, params)
+    feats = FE.anomaly_features(cleaned(spark, folder, params)).select(*KEY, "scaled_features")
+    flagged = scores.filter("prediction = -1").select(*KEY, "anomaly_score").join(feats, KEY)
+    nodes = spark.read.parquet(model_dir(spark, folder, params, "forest") + "-nodes")
+    return IF.anomaly_reasons(flagged, nodes, KEY, FE.ANOMALY_FEATURES, scores.count(), params=params)
+
+
 def anomaly_rate(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
     """Share of cleaned projects flagged by the isolation forest."""
     return IF.anomaly_rate(fit_or_load_forest(spark, folder, params))
@@ -207,11 +220,50 @@ def anomaly_rate(spark: SparkSession, folder: str, params: Params = DEFAULT) ->
 
 # -- donor model -------------------------------------------------------------------
 
+def fit_or_load_donor_model(spark: SparkSession, folder: str, params: Params = DEFAULT):
+    """The saved donor model of this input (None if there is none) and its metrics."""
+    path = model_dir(spark, folder, params, "inflation")
+    if not path_exists(spark, f"{path}-metrics/_SUCCESS"):
+        model, metrics = M.donor_inflation_model(FE.donor_features(cleaned(spark, folder, params)), params)
+        if model is not None:
+            model.write().overwrite().save(path)
+        M.save_metrics(metrics, f"{path}-metrics")
+    metrics = spark.read.parquet(f"{path}-metrics")
+    return GBTClassificationModel.load(path) if metrics.first()["trained"] else None, metrics
+
+
 def donor_inflation_model(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
     """Boosted trees on donor features, with held-out AUC."""
-    donors = FE.donor_inflation_features(cleaned(spark, folder, params))
-    _, metrics = M.donor_inflation_model(donors, params)
-    return metrics
+    return fit_or_load_donor_model(spark, folder, params)[1]
+
+
+# The documented changes of the outlier forest that the tuning tries.
+FOREST_OVERRIDE = {"forest_trees": 200, "contamination": 0.03}
+
+
+def tree_model_tuning(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    """Forest and donor model under their default and other settings.
+
+    The best donor model by validation loss is saved with its settings, and
+    the returned metrics are saved beside it.
+    """
+    rows = []
+    for setting, forest in (("default", params), ("override", params.but(**FOREST_OVERRIDE))):
+        rate = IF.anomaly_rate(fit_or_load_forest(spark, folder, params, forest)).first()["anomaly_rate"]
+        rows.append(("anomaly", setting, True, forest.forest_trees, "anomaly_rate", float(rate)))
+    tuned = M.tune_donor_model(FE.donor_features(cleaned(spark, folder, params)), params)
+    rows += [("inflation", t.name, True, t.model.getNumTrees, "auc", t.auc) for t in tuned]
+    rows += [("inflation", name, False, None, "auc", None) for name in M.TUNED_SETTINGS if not tuned]
+    path = model_dir(spark, folder, params, "inflation-tuned")
+    if tuned:
+        best = tuned[0]
+        best.model.write().overwrite().save(path)
+        write_text_file(spark, f"{path}.json", json.dumps(
+            {"setting": best.name, **best.setting._asdict(), "fitted_rounds": best.model.getNumTrees,
+             "validation_loss": best.loss}, indent=2))
+    M.save_metrics(spark.createDataFrame(
+        rows, "model string, setting string, trained boolean, rounds int, metric string, value double"), f"{path}-metrics")
+    return spark.read.parquet(f"{path}-metrics")
 
 
 def ensemble_score(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
@@ -220,12 +272,10 @@ def ensemble_score(spark: SparkSession, folder: str, params: Params = DEFAULT) -
     text = _text_probability(spark, folder, params, TV.with_terms(FE.text_features(clean, params), params=params)).select(
         *KEY, "DonorName", F.coalesce(F.col("probability"), F.lit(0.0)).alias("text_score"))
     anomaly = fit_or_load_forest(spark, folder, params).select(*KEY, "anomaly_score")
-    donors = FE.donor_inflation_features(clean)
-    model, _ = M.donor_inflation_model(donors, params)
-    infl = M.donor_probabilities(model, donors)
+    model, _ = fit_or_load_donor_model(spark, folder, params)
+    infl = M.donor_probabilities(model, FE.donor_features(clean)).withColumnRenamed("donor", "DonorName")
     wt, wa, wi = params.ensemble_weights
-    j = (text.join(anomaly, KEY, "left")
-         .join(F.broadcast(infl), text["DonorName"] == infl["donor"], "left"))
+    j = join_lookup(text.join(anomaly, KEY, "left"), infl, "DonorName")
     return j.select(*KEY, "text_score",
                     F.coalesce(F.col("anomaly_score"), F.lit(0.0)).alias("anomaly_score"),
                     F.coalesce(F.col("inflation_score"), F.lit(0.0)).alias("inflation_score")
@@ -240,13 +290,9 @@ def train_models(spark: SparkSession, folder: str, params: Params = DEFAULT) ->
     model, text_metrics = fit_or_load_text_model(spark, folder, params)
     t = text_metrics.first()
     fit_or_load_forest(spark, folder, params)
-    rate = spark.read.parquet(_model_dir(spark, folder, params, "forest") + "-metrics").first()
-    donors = FE.donor_inflation_features(cleaned(spark, folder, params))
-    gbt, donor_metrics = M.donor_inflation_model(donors, params)
-    d = donor_metrics.first()
-    base = _model_dir(spark, folder, params, "")
-    if gbt is not None:
-        gbt.write().overwrite().save(os.path.join(base, "inflation"))
+    rate = spark.read.parquet(model_dir(spark, folder, params, "forest") + "-metrics").first()
+    d = fit_or_load_donor_model(spark, folder, params)[1].first()
+    base = model_dir(spark, folder, params, "")
     config = {"keywords": list(params.keywords),
               "anomaly_features": list(FE.ANOMALY_FEATURES),
               "inflation_features": list(FE.INFLATION_FEATURES),

@@ -6,9 +6,15 @@ import os
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def build_session(master: str | None = None, app: str = "claimcheck",
                   shuffle_partitions: int | None = None,
@@ -85,6 +91,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def side_by_side(work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4) -> list[Result]:
+    """``work`` of every item, in order; up to ``at_once`` items run their Spark jobs at the same time.
+
+    Small jobs, such as the steps of an optimiser, leave most of a cluster
+    idle; several of them fill it.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        return list(pool.map(work, items))
+
+
 def remove_written(spark: SparkSession, path: str) -> None:
     """Remove a table that this run has written and no longer reads."""
     fs, p = _fs(spark, path)

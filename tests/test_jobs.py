@@ -64,5 +64,5 @@ def test_search_saves_the_best_model(spark, sf001):
     rows = training.hyperparameter_search(spark, sf001).collect()
     best = [r for r in rows if r.best]
     assert len(best) == 1 and best[0].auc == max(r.auc for r in rows) and best[0].test_auc > 0.7
-    path = training._model_dir(spark, sf001, DEFAULT, "text-best")
+    path = training.model_dir(spark, sf001, DEFAULT, "text-best")
     assert M.TextModel.load(path).terms

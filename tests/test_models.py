@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import random
 
@@ -14,6 +15,7 @@ from claimcheck.operators import isolation_forest as IF
 from claimcheck.operators import models as M
 from claimcheck.operators import selection as SEL
 from claimcheck.plans import training
+from claimcheck.session import read_text_file
 
 
 def _brute_auc(pairs):
@@ -137,9 +139,56 @@ def test_ensemble_is_the_weighted_blend(spark, sf001):
         assert 0.0 <= r["ensemble"] <= 1.0
 
 
+def test_donor_model_learns_the_fallback_label(spark, sf001):
+    """No donor has the first label, so those with a wide gap are the positive ones."""
+    donors = FE.donor_features(training.cleaned(spark, sf001))
+    gaps = sorted(r["weighted_gap"] for r in donors.collect())
+    at = 0.8 * (len(gaps) - 1)
+    cut = gaps[int(at)] + (at % 1) * (gaps[int(at) + 1] - gaps[int(at)])
+    labels = {r["donor"]: r["model_label"] for r in FE.with_model_label(donors).collect()}
+    assert labels == {r["donor"]: int(r["weighted_gap"] > cut) for r in donors.collect()}
+    got = training.donor_inflation_model(spark, sf001).first()
+    assert got["trained"] and got["positives"] == sum(labels.values()) > 1 and 0 <= got["auc"] <= 1
+    assert training.ensemble_score(spark, sf001).filter("inflation_score > 0").count() > 0
+
+
+def test_rounds_end_after_idle_ones():
+    assert M.rounds_needed([5.0, 4.0, 3.99995, 4.1, 3.0, 3.0, 3.0], 2) == 4
+    assert M.rounds_needed([3.0, 2.0, 1.0], 2) == 3
+    assert M.rounds_needed([1.0, 2.0, 3.0], 2) == 3
+
+
+def test_tuning_saves_the_best_donor_model(spark, sf001):
+    rows = {(r["model"], r["setting"]): r for r in training.tree_model_tuning(spark, sf001).collect()}
+    assert len(rows) == 5 and all(r["trained"] for r in rows.values())
+    assert [rows["anomaly", s]["rounds"] for s in ("default", "override")] == [100, 200]
+    assert abs(rows["anomaly", "override"]["value"] - 0.03) < 0.001
+    assert rows["inflation", "early_stopping"]["rounds"] <= 1000 and rows["inflation", "override"]["rounds"] == 200
+    path = training.model_dir(spark, sf001, DEFAULT, "inflation-tuned")
+    saved = json.loads(read_text_file(spark, f"{path}.json"))
+    assert saved["fitted_rounds"] == rows["inflation", saved["setting"]]["rounds"]
+    assert training.GBTClassificationModel.load(path).getNumTrees == saved["fitted_rounds"]
+
+
+def test_reasons_add_up_and_name_the_odd_feature(spark):
+    rnd = random.Random(7)
+    rows = [(f"k{i}", [rnd.gauss(0, 1) for _ in range(3)] + [0.0]) for i in range(600)] + [("odd", [0.1, 50.0, -0.1, 0.0])]
+    df = spark.createDataFrame(rows, "k string, f array<double>")
+    scored, nodes = IF.isolation_forest(df, ["k"], "f")
+    names = ("a", "b", "c", "fixed")
+    got = IF.anomaly_reasons(scored.join(df, "k"), nodes, ["k"], names, len(rows), "f").collect()
+    assert len(got) == len(rows)
+    for r in got:
+        assert math.isclose(sum(r.contributions.values()), r.base_length - r.path_length, abs_tol=1e-6)
+        assert r.contributions["fixed"] == 0
+        assert r.main_reason == max(names, key=r.contributions.get)
+        assert math.isclose(r.anomaly_score, 2 ** (-r.path_length / IF.average_path([256])[0]))
+    assert next(r for r in got if r.k == "odd").main_reason == "b"
+
+
 def test_donor_model_learns_from_both_labels(spark, tmp_path):
     """Donors made up for the test: a high marker rate goes with the label."""
-    rows = [{"donor": f"donor {i}", "inflation_label": int(i % 3 == 0),
+    rows = [{"donor": f"donor {i}", "inflation_label": int(i % 3 == 0), "weighted_gap": 0.0,
              **{c: float((i % 3 == 0) * 2 + i % 5 / 10) for c in M.INFLATION_FEATURES}} for i in range(60)]
     donors = spark.createDataFrame(rows)
     model, metrics = M.donor_inflation_model(donors)

@@ -7,17 +7,21 @@ import os
 
 import pytest
 
+from claimcheck.operators import claims as CL
 from claimcheck.operators import clean as C
 from claimcheck.operators import donors as D
 from claimcheck.operators import features as FE
+from claimcheck.operators import history as H
 from claimcheck.operators import keywords as K
 from claimcheck.operators import models as M
 from claimcheck.operators import organisations as O
 from claimcheck.operators import rollups as R
 from claimcheck.operators import score as S
+from claimcheck.operators import taxonomy as TX
 from claimcheck.operators import text_vectors as TV
 from claimcheck.operators import titles as TT
-from claimcheck.plans import jobs, training
+from claimcheck.plans import jobs, streams, training
+from claimcheck.streaming.intake_monitor import INTAKE_COUNTS_SQL
 from tests.oracle import assert_same, duck
 
 CASES = {
@@ -66,9 +70,20 @@ CASES = {
     "vocabulary": (jobs.vocabulary, TV.VOCABULARY_SQL),
     "tfidf_weights": (jobs.tfidf_weights, TV.TFIDF_WEIGHTS_SQL),
     "rule_score_auc": (training.rule_score_auc, M.RULE_SCORE_AUC_SQL),
+    "keyword_candidates": (jobs.keyword_candidates, CL.KEYWORD_CANDIDATES_SQL),
+    "claim_evidence": (jobs.claim_evidence, CL.CLAIM_EVIDENCE_SQL),
+    "activity_history": (jobs.activity_history, H.ACTIVITY_HISTORY_SQL),
+    "stream_intake_monitor": (streams.stream_intake_monitor, INTAKE_COUNTS_SQL),
 }
 
 
+def test_taxonomy_matches_sql(spark, sf0001, monkeypatch):
+    want = duck(sf0001), TX.TAXONOMY_USAGE_SQL
+    assert_same(jobs.taxonomy_usage(spark, sf0001), *want)
+    monkeypatch.setattr(TX, "RUN_CHARS", 20_000)  # several automata
+    assert_same(jobs.taxonomy_usage(spark, sf0001), *want)
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_sql(spark, sf001, name):
     fn, sql = CASES[name]

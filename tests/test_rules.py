@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from claimcheck.config import LEVEL_CAUTION, LEVEL_NORMAL
 from claimcheck.functions.text import ascii_normalise, keyword_list, unicode_normalise
 from claimcheck.operators import score as S
-from claimcheck.functions.numbers import parse_amount
+from claimcheck.functions.numbers import money_sum, money_total, parse_amount, truncate
 from claimcheck.operators import titles as TT
 
 CLEAN_SCHEMA = ("crs_id string, Year int, ProjectTitle string, ShortDescription string, "
@@ -124,8 +124,12 @@ def test_all_marker_combinations(spark):
     assert seen == {0, 25, 35, 40, 60}
 
 
-def test_absurd_amounts_are_rejected_and_harm_no_sum(spark):
-    amounts = ["1e999", "1E+30", "12345678901234567890", "2500"]
+def test_every_finite_amount_counts_and_harms_no_sum(spark):
+    amounts = ["1e999", "-1e999", "1E+300", "12345678901234567890", "2500", "0.1", "0.2"]
     got = spark.createDataFrame([(a,) for a in amounts], "amount string").select(
         parse_amount("amount").alias("value"))
-    assert [r.value for r in got.collect()] == [None, None, None, 2500.0]
+    assert [r.value for r in got.collect()] == [None, None, 1e300, 12345678901234567890.0, 2500.0, 0.1, 0.2]
+    sums = [money_total("value").alias("total"), truncate(money_sum("value")).alias("whole")]
+    assert tuple(got.agg(*sums).first()) == (1e300, 2 ** 63 - 1)
+    assert tuple(got.filter("value < 1").agg(*sums).first()) == (0.3, 0)
+    assert tuple(got.filter("value < 0").agg(*sums).first()) == (None, None)

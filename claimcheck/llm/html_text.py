@@ -3,7 +3,8 @@
 The first pass labels what is clear: long blocks rich in stop words are text,
 blocks made of links and blocks in menus, adverts and the like are not.  Short
 blocks stay open; the second pass gives them the label of the nearest decided
-neighbour.
+neighbour.  Pages in languages without listed stop words are judged by length
+and links alone.
 """
 
 from __future__ import annotations
@@ -38,7 +39,14 @@ SKIPPED = {"script", "style", "noscript", "template", "title", "svg", "iframe",
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
           "input", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
           "time", "tt", "u", "var", "wbr"}
-OPEN_ENDED = {"p", "li", "dt", "dd", "tr", "td", "th", "hr", "meta", "link", "html", "body", "col", "source", "base"}
+#: Tags without content or a meaning of their own.
+PASSED = {"hr", "meta", "link", "html", "body", "col", "source", "base"}
+#: Elements that may stay unclosed, and the tags at which the next one or its parent begins.
+OPEN_ENDED = {"p": set(), "li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"},
+              "th": {"tr", "table"}}
+LIKE = {"dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
+#: Skipped elements whose content is markup, so the end of an outer element ends them too.
+SKIPPED_MARKUP = {"noscript", "template", "svg", "object", "button", "select"}
 ASIDE = {"nav", "aside", "footer", "menu", "dialog"}
 MAIN = {"article", "main"}
 ASIDE_NAMES = re.compile(
@@ -66,6 +74,7 @@ class Blocks(HTMLParser):
         self.elements: list[tuple[int, str, str]] = [(0, "", "")]
         self.open: list[tuple[str, int]] = []
         self.skip, self.link = "", False
+        self.skipped: list[str] = []
         self.text: list[str] = []
         self.linked = 0
         self.feed(page)
@@ -109,11 +118,24 @@ class Blocks(HTMLParser):
             self.found.append((text, self.linked, self.open[-1][1] if self.open else 0))
         self.text, self.linked = [], 0
 
+    def end_unclosed(self, tag: str) -> None:
+        """Close an open paragraph, and an open item or cell if ``tag`` begins the next one."""
+        if self.open and self.open[-1][0] == "p":
+            self.open.pop()
+        if tag in OPEN_ENDED and tag != "p":
+            for at in range(len(self.open) - 1, -1, -1):
+                if self.open[at][0] in OPEN_ENDED[tag]:
+                    break
+                if self.open[at][0] in LIKE.get(tag, {tag}):
+                    del self.open[at:]
+                    break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.skip:
+            self.skipped.append(tag)
             return
         if tag in SKIPPED:
-            self.skip = tag
+            self.skip, self.skipped = tag, []
         elif tag == "a":
             self.link = True
         elif tag == "br":
@@ -121,23 +143,30 @@ class Blocks(HTMLParser):
         if tag in INLINE or tag in SKIPPED:
             return
         self.end_block()
-        if tag in OPEN_ENDED:
+        if tag in PASSED:
             return
+        self.end_unclosed(tag)
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         self.elements.append((self.open[-1][1] if self.open else 0, tag, names))
         self.open.append((tag, len(self.elements) - 1))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in SKIPPED:
+        if tag not in SKIPPED and not self.skip:
             self.handle_starttag(tag, attrs)
-            if tag not in INLINE and tag not in OPEN_ENDED:
+            if tag not in INLINE and tag not in PASSED:
                 self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if self.skip:
-            if tag == self.skip:
+            if tag in self.skipped:
+                while self.skipped.pop() != tag:
+                    pass
+                return
+            outer = self.skip in SKIPPED_MARKUP and tag not in INLINE and any(name == tag for name, _ in self.open)
+            if tag == self.skip or outer:
                 self.skip = ""
-            return
+            if not outer:
+                return
         if tag == "a":
             self.link = False
         if tag in INLINE or tag in SKIPPED:
@@ -154,18 +183,31 @@ class Blocks(HTMLParser):
             self.linked += len("".join(data.split())) if self.link else 0
 
 
-def first_label(text: str, linked: int, place: int) -> bool | None:
-    """Whether a block is text; None if it is too short to tell."""
-    if place < 0 or linked > MAX_LINKS * len(text):
-        return False
-    if place > 0:
-        return True
-    if len(text) < LONG:
-        return None
+def is_long(text: str) -> bool:
+    """Whether a block is long enough to judge; Chinese and Japanese characters count threefold."""
+    return len(text) + 2 * sum(c >= "\u2e80" for c in text[:LONG]) >= LONG
+
+
+def has_stop_words(text: str) -> bool:
     words = re.findall(r"\w+", text.lower())
     return sum(w in STOP_WORDS for w in words) >= MIN_STOP_WORDS * len(words)
 
 
+def first_label(text: str, linked: int, place: int, known: bool = True) -> bool | None:
+    """Whether a block is text; None if it is too short to tell.
+
+    In an article all is text but for its side matter.  ``known`` tells
+    whether the page's language has listed stop words.
+    """
+    if place != 0:
+        return place > 0
+    if linked > MAX_LINKS * len(text):
+        return False
+    if not is_long(text):
+        return None
+    return has_stop_words(text) if known else True
+
+
 def main_text(page: str | None) -> str:
     """The page's text blocks, each on a line of its own; empty if it has none.
 
@@ -173,7 +215,8 @@ def main_text(page: str | None) -> str:
     equally near neighbours follows the next one, as headings do.
     """
     blocks = Blocks(page or "").blocks
-    labels = [first_label(*b) for b in blocks]
+    known = any(place >= 0 and is_long(text) and has_stop_words(text) for text, _, place in blocks)
+    labels = [first_label(*b, known) for b in blocks]
     decided = [i for i, label in enumerate(labels) if label is not None]
     before = after = -1
     out = []

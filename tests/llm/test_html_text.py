@@ -29,6 +29,30 @@ def test_wrappers_of_the_whole_page_are_no_side_matter():
     assert main_text(f"<article>{LONG}</article><div id='comments'>{LONG * 30}</div>") == LONG
 
 
+def test_class_names_count_on_every_tag():
+    page = (f"<article><p class=advert>{LONG}<p>{LONG}<p class='cookie-notice'>{LONG}</p><ul><li>One<li class=comment><p>{LONG}</p>"
+            f"<li>Two</ul><table><tr class=promo><td>{LONG}<td>{LONG}<tr><td>Cell<td class=ad>{LONG}</table>{LONG}</article>")
+    assert main_text(page) == f"{LONG}\nOne\nTwo\nCell\n{LONG}"
+
+
+def test_links_inside_an_article_stay():
+    page = f"<article><h1><a href=1>Title</a></h1><p>See <a href=2>all of the notes</a>.</p><ul><li><a href=3>Note</a></ul>{LONG}</article>"
+    assert main_text(page) == f"Title\nSee all of the notes.\nNote\n{LONG}"
+
+
+def test_unclosed_buttons_end_with_their_parent():
+    page = f"<article><div><button>Copy</div><p>{LONG} <button><div>x</div></button>And more.</p><p><select><option>1</p>{LONG}</article>"
+    assert main_text(page) == f"{LONG} And more.\n{LONG}"
+
+
+def test_other_languages_are_judged_by_length_and_links():
+    menu = "<div>" + "".join(f"<a href={i}>Раздел номер {i}</a> " for i in range(9)) + "</div>"
+    russian = "Это рассказ о доме, который построили у моря, и обо всех людях, которые жили в нём с тех пор."
+    chinese = "这是一个关于海边房子的故事,也讲述了从那时起住在里面的所有人的故事。"
+    for text in (russian, chinese):
+        assert main_text(f"{menu}<h1>Дом</h1><p>{text}</p><p>{text}</p>{menu}<div>2024</div>") == f"Дом\n{text}\n{text}"
+
+
 def test_odd_pages(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, "<", "x"), (4, f"<article><p>{LONG * 2000}&am", "x"), (None, "<p></p>", None)]
     pages = spark.createDataFrame(rows, "page_id int, html string, text string")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimcheck.config import DEFAULT, WIDER, Params
 from claimcheck.operators import claims as CL
 from claimcheck.operators import clean as C
+from claimcheck.operators import co_reports as CR
 from claimcheck.operators import donors as D
 from claimcheck.operators import features as FE
 from claimcheck.operators import history as H
@@ -246,6 +247,16 @@ def taxonomy_usage(spark: SparkSession, folder: str, params: Params = DEFAULT) -
     return TX.taxonomy_usage(raw, TX.taxonomy_from_descriptions(raw, params), params)
 
 
+def co_reported_projects(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:
+    """Projects that two donors probably both reported; the money counted twice is written beside."""
+    out = os.path.join(pipeline.run_dir(spark, folder, params), "co_reported")
+    members = CR.co_reported_projects(_clean(spark, folder, params, ("donor_code", "recipient_code")))
+    members.write.mode("overwrite").parquet(f"{out}/projects")
+    members = spark.read.parquet(f"{out}/projects")
+    CR.counted_twice(members).write.mode("overwrite").parquet(f"{out}/total")
+    return members.drop("group")
+
+
 # -- history and summaries that grow with new reports -----------------------
 
 def activity_history(spark: SparkSession, folder: str, params: Params = DEFAULT) -> DataFrame:

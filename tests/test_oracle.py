@@ -9,6 +9,7 @@ import pytest
 
 from claimcheck.operators import claims as CL
 from claimcheck.operators import clean as C
+from claimcheck.operators import co_reports as CR
 from claimcheck.operators import donors as D
 from claimcheck.operators import features as FE
 from claimcheck.operators import history as H
@@ -71,6 +72,7 @@ CASES = {
     "tfidf_weights": (jobs.tfidf_weights, TV.TFIDF_WEIGHTS_SQL),
     "rule_score_auc": (training.rule_score_auc, M.RULE_SCORE_AUC_SQL),
     "keyword_candidates": (jobs.keyword_candidates, CL.KEYWORD_CANDIDATES_SQL),
+    "co_reported_projects": (jobs.co_reported_projects, CR.CO_REPORTED_PROJECTS_SQL),
     "claim_evidence": (jobs.claim_evidence, CL.CLAIM_EVIDENCE_SQL),
     "activity_history": (jobs.activity_history, H.ACTIVITY_HISTORY_SQL),
     "stream_intake_monitor": (streams.stream_intake_monitor, INTAKE_COUNTS_SQL),

@@ -41,16 +41,21 @@ def claim_evidence(raw: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Whether the descriptions of projects whose titles hold a keyword hold one too.
 
     Descriptions are searched where they are read, so what is shuffled to find
-    a project's kept row is a short list instead of a long text.
+    a project's kept row is a short list instead of a long text.  Titles are
+    filtered last: an earlier filter would be moved to the scan and normalise
+    every title once for each keyword.
     """
-    found = with_keywords(raw, params).filter(F.size("detected_keywords") > 0).withColumns({
-        "_short": unicode_normalise("ShortDescription"), "_long": unicode_normalise("LongDescription")})
+    claims = F.size("detected_keywords") > 0
+    found = with_keywords(raw, params).withColumns({
+        f"_{name}": unicode_normalise(F.when(claims, F.col(column)))
+        for name, column in (("short", "ShortDescription"), ("long", "LongDescription"))})
     hits = F.array_compact(F.array(*[F.when(F.col("_short").contains(k) | F.col("_long").contains(k), F.lit(k))
                                      for k in params.keywords]))
     status = (F.when((F.col("_short") == "") & (F.col("_long") == ""), "no_description")
               .when(F.size("description_keywords") > 0, "backed").otherwise("unbacked"))
     judged = found.withColumn("description_keywords", hits).withColumn("status", status)
     return (clean_activities(judged, params, ("detected_keywords", "description_keywords", "status"))
+            .filter(claims)
             .select(*KEY, F.col("detected_keywords").alias("title_keywords"), "description_keywords", "status"))
 
 

@@ -22,17 +22,15 @@ from typing import NamedTuple
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import (CountVectorizerModel, ElementwiseProduct, Normalizer,
-                                VectorAssembler)
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimcheck.config import DEFAULT, Params
 from claimcheck.operators.features import INFLATION_FEATURES, with_model_label
 from claimcheck.operators.selection import hash_rank, stratified_quotas
-from claimcheck.operators.text_vectors import DOC_KEY, vocabulary_list
+from claimcheck.operators.text_vectors import DOC_KEY, feature_stages, vocabulary_list
 from claimcheck.session import materialize, side_by_side
 
 
@@ -132,18 +130,6 @@ class TextModel:
                 .drop("_tf", "_tfidf", "_features", "_raw", "_prob", "_pred"))
 
 
-def feature_stages(terms: list[str], idf: list[float], terms_col: str = "terms",
-                   prefix: str = ""):
-    """Row-local stages from a term list to normalised TF-IDF vectors
-    (output column ``{prefix}_features``)."""
-    cv = CountVectorizerModel.from_vocabulary(terms, inputCol=terms_col,
-                                              outputCol=f"{prefix}_tf")
-    scale = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol=f"{prefix}_tf",
-                               outputCol=f"{prefix}_tfidf")
-    norm = Normalizer(p=2.0, inputCol=f"{prefix}_tfidf", outputCol=f"{prefix}_features")
-    return [cv, scale, norm]
-
-
 # A term no tokeniser output can equal (tokens never hold a NUL character);
 # used to pad a short vocabulary to its fixed width.
 _PAD = "\u0000pad"

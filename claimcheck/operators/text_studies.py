@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from claimcheck.config import DEFAULT, MARKER_COLUMNS, Params
 from claimcheck.operators import models as M
 from claimcheck.operators.selection import hash_rank, seeded_hash
-from claimcheck.operators.text_vectors import DOC_KEY, group_vocabularies, term_counts, vocabulary, vocabulary_list
+from claimcheck.operators.text_vectors import (DOC_KEY, feature_stages, group_vocabularies, term_counts, vocabulary,
+                                               vocabulary_list)
 from claimcheck.session import materialize, side_by_side
 
 # Parts of the projects; each is judged by models that learned from the others.
@@ -48,7 +49,7 @@ def marker_probabilities(docs: DataFrame, params: Params = DEFAULT) -> DataFrame
     terms, idf, _ = vocabulary_list(vocabulary(docs, params))
     if not terms:  # no text tells anything
         return docs.select(*DOC_KEY, *MARKER_COLUMNS, *[F.lit(0.5).alias(p) for p in PROBABILITIES])
-    vectors = Pipeline(stages=M.feature_stages(terms, idf)).fit(docs).transform(docs)
+    vectors = Pipeline(stages=feature_stages(terms, idf)).fit(docs).transform(docs)
     part = F.pmod(seeded_hash(DOC_KEY, params.seed), F.lit(CROSS_FIT_PARTS))
     rows = materialize(vectors.select(*DOC_KEY, *MARKER_COLUMNS, "_features", part.alias("_part")))
     tasks = [(p, marker) for p in range(CROSS_FIT_PARTS) for marker in MARKER_COLUMNS]

@@ -15,7 +15,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import NGram, RegexTokenizer, StopWordsRemover
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import (CountVectorizerModel, ElementwiseProduct, NGram, Normalizer, RegexTokenizer,
+                                StopWordsRemover)
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -118,27 +121,37 @@ def group_vocabularies(counts: DataFrame, sizes: DataFrame, by: str, params: Par
                     .alias("term_index"), "doc_freq", "total_count", "n_docs"))
 
 
-def idf(doc_freq: Column, n_docs: Column) -> Column:
-    return F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + doc_freq)) + F.lit(1.0)
+def feature_stages(terms: list[str], idf: list[float], terms_col: str = "terms",
+                   prefix: str = ""):
+    """Row-local stages from a term list to normalised TF-IDF vectors
+    (output column ``{prefix}_features``)."""
+    cv = CountVectorizerModel.from_vocabulary(terms, inputCol=terms_col,
+                                              outputCol=f"{prefix}_tf")
+    scale = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol=f"{prefix}_tf",
+                               outputCol=f"{prefix}_tfidf")
+    norm = Normalizer(p=2.0, inputCol=f"{prefix}_tfidf", outputCol=f"{prefix}_features")
+    return [cv, scale, norm]
 
 
 def tfidf_weights(docs: DataFrame, vocab: DataFrame,
                   key: tuple[str, ...] = DOC_KEY) -> DataFrame:
-    """Long form (key..., term, tf, weight) of L2-normalised TF-IDF.
+    """Long form (key..., term, term_index, tf, weight) of L2-normalised TF-IDF.
 
-    The vocabulary (at most ``vocab_size`` terms) is written once and then
-    broadcast; the per-document norm is a window over the document key.
+    Every document is turned into its sparse vectors of counts and weights
+    where it is read, so nothing is shuffled.  The terms joined to them are at
+    most ``vocab_size``.
     """
-    key = list(key)
-    v = vocab.select("term", "term_index", idf(F.col("doc_freq"), F.col("n_docs")).alias("idf"))
-    exploded = term_rows(docs, key).select(
-        *key, F.col("e.term").alias("term"), F.col("e.tf").cast("int").alias("tf"))
-    j = join_lookup(exploded, v, on="term", how="inner")
-    raw = F.col("tf") * F.col("idf")
-    w = Window.partitionBy(*key)
-    return (j.withColumn("_raw", raw)
-            .withColumn("weight", F.col("_raw") / F.sqrt(F.sum(F.col("_raw") ** 2).over(w)))
-            .select(*key, "term", "term_index", "tf", "weight"))
+    terms, idf_values, _ = vocabulary_list(vocab)
+    if not terms:
+        return docs.limit(0).select(*key, F.lit("").alias("term"), F.lit(0).alias("term_index"), F.lit(0).alias("tf"),
+                                    F.lit(0.0).alias("weight"))
+    vectors = PipelineModel(feature_stages(terms, idf_values)).transform(docs.select(*key, "terms"))
+    counts, weights = F.unwrap_udt("_tf"), F.unwrap_udt("_features")
+    entry = F.explode(F.arrays_zip(counts["indices"].alias("at"), counts["values"].alias("tf"), weights["values"].alias("weight")))
+    names = docs.sparkSession.createDataFrame(list(enumerate(terms)), "term_index int, term string")
+    return (vectors.select(*key, entry.alias("e"))
+            .select(*key, F.col("e.at").alias("term_index"), F.col("e.tf").cast("int").alias("tf"), "e.weight")
+            .join(F.broadcast(names), "term_index").select(*key, "term", "term_index", "tf", "weight"))
 
 
 def vocabulary_list(vocab: DataFrame) -> tuple[list[str], list[float], int]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimcheck.llm.hot_groups import join_groups
 from claimcheck.session import materialize
 
 
@@ -14,10 +15,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates two steps that keep components and shrink every one to a star
     around its smallest node: first each node hands its larger neighbours to
-    its smallest one, then its smaller neighbours.  A node with very many
-    neighbours only meets an aggregate of one row per node, so no task gathers
-    its edges.  Each pass is written to the shared folder, which also cuts the
-    lineage.
+    its smallest one, then its smaller neighbours.  Nodes with very many neighbours
+    get their smallest one by broadcast, so no task gathers their edges.  Each
+    step is written to the shared folder, which also cuts the lineage.
     """
     links = materialize(edges.filter("a <> b")
                         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
@@ -25,14 +25,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        wide = (both.filter("b > a").join(lowest, "a")
-                .select(F.col("b").alias("a"), F.col("low").alias("b"))
-                .filter("a <> b"))
-        lowest = wide.groupBy("a").agg(F.min("b").alias("low"))
-        narrow = wide.join(lowest, "a")
-        links = materialize(narrow.select("a", F.col("low").alias("b"))
-                            .unionByName(narrow.select(F.col("b").alias("a"), F.col("low").alias("b")))
+        lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"), F.count_if(F.expr("b > a")).alias("larger"))
+        wide = materialize(join_groups(both.filter("b > a"), lowest, "a", "larger")
+                           .select(F.col("b").alias("a"), F.col("low").alias("b"))
+                           .filter("a <> b").distinct())
+        lowest = wide.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("smaller"))
+        links = materialize(join_groups(wide, lowest, "a", "smaller")
+                            .select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
                             .filter("a <> b").distinct())
         now = links.agg(F.count("*").alias("n"),
                         F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("sum")).first()

@@ -12,6 +12,7 @@ import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 from typing import NamedTuple
 
@@ -126,6 +127,12 @@ def templates() -> list[Template]:
     return [Template(name, _hashed(words), _hashed(text)) for name, words, text in TEMPLATES] + whole_texts()
 
 
+@lru_cache(maxsize=1)
+def identifiers() -> list[Template]:
+    """The SPDX name of each license, as words."""
+    return [Template(name, _hashed(name), _hashed(name)) for name in sorted({t[0] for t in TEMPLATES} - {"BSD"})]
+
+
 def patience_matches(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     """Pairs of equal places in ``a`` and ``b``, both increasing."""
     head = 0
@@ -172,6 +179,28 @@ def find_notices(words: list[int], places: np.ndarray, template: Template) -> li
     return found
 
 
+def joined_licenses(words: list[int], first: int) -> list[tuple[int, int, int, Template]]:
+    """Notices of all licenses in the SPDX line that begins at ``first``, if two or more are joined by OR or AND.
+
+    A line such as ``MIT OR Apache-2.0`` names its licenses one after the
+    other; -only and -or-later belong to the name before them.
+    """
+    only, or_, and_, later = _hashed("only or and later")
+    at, found = first + 3, []
+    while True:
+        fits = [t for t in identifiers() if words[at:at + len(t.words)] == t.words]
+        if not fits:
+            break
+        name = max(fits, key=lambda t: len(t.words))
+        found.append((len(name.words), at, at + len(name.words) - 1, name))
+        at += len(name.words)
+        at += 1 if words[at:at + 1] == [only] else 2 if words[at:at + 2] == [or_, later] else 0
+        if words[at:at + 1] not in ([or_], [and_]):
+            break
+        at += 1
+    return found if len(found) > 1 else []
+
+
 def without_overlaps(found: list[tuple[int, int, int, Template]]) -> list[tuple[int, int, int, Template]]:
     """Of notices that share words, the one that covers most."""
     kept: list[tuple[int, int, int, Template]] = []
@@ -185,10 +214,11 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     """(doc_id, license, coverage, start, end) of every license notice.
 
     Places count code points, the end is exclusive.  Letters match in either
-    case, and punctuation is ignored.  Documents without a notice, null and
+    case, and punctuation is ignored.  An SPDX line that joins licenses by OR or
+    AND has a row for each, at its name.  Documents without a notice, null and
     empty ones have no row; a notice given twice has two.
     """
-    known = templates()
+    known, spdx = templates(), _hashed("spdx")[0]
     schema = T.StructType([docs.schema["doc_id"], T.StructField("license", T.StringType()),
                            T.StructField("coverage", T.DoubleType()), T.StructField("start", T.LongType()),
                            T.StructField("end", T.LongType())])
@@ -208,7 +238,12 @@ def find_licenses(docs: DataFrame) -> DataFrame:
                     found[text] += find_notices(words.hash[lo:hi].tolist(), own, template)
             for text in sorted(found):
                 lo = np.searchsorted(words.text, text)
-                for covered, first, last, template in without_overlaps(found[text]):
+                notices = []
+                for notice in without_overlaps(found[text]):
+                    joined = notice[3].names[0] == spdx and joined_licenses(
+                        words.hash[lo:np.searchsorted(words.text, text + 1)].tolist(), notice[1])
+                    notices += joined or [notice]
+                for covered, first, last, template in notices:
                     rows.append(text)
                     out.append((template.license, covered / len(template.words),
                                 int(chars[words.start[lo + first]] - chars[offsets[text]]),

@@ -39,3 +39,14 @@ def test_headers_whole_texts_and_identifiers(spark):
             *[(path.stem, path.read_text("utf-8")) for path in TEXTS.glob("*.txt")]]
     docs = spark.createDataFrame([(i, f"{NOISE} {text} {NOISE}") for i, (_, text) in enumerate(rows)], "doc_id int, text string")
     assert sorted((r.doc_id, r.license) for r in find_licenses(docs).collect()) == [(i, n) for i, (n, _) in enumerate(rows)]
+
+
+def test_identifiers_joined_in_one_line(spark):
+    rows = {"MIT OR Apache-2.0": ["Apache-2.0", "MIT"], "Apache-2.0 OR MIT": ["Apache-2.0", "MIT"],
+            "(GPL-2.0-or-later AND BSD-3-Clause) OR MPL-2.0": ["BSD-3-Clause", "GPL-2.0", "MPL-2.0"],
+            "GPL-2.0-only OR GPL-3.0-only": ["GPL-2.0", "GPL-3.0"], "CC-BY-NC-SA-4.0": ["CC-BY-NC-SA-4.0"], "MIT or so": ["MIT"]}
+    docs = spark.createDataFrame([(k, f"é // SPDX-License-Identifier: {k}\nimport os") for k in rows], "doc_id string, text string")
+    found = find_licenses(docs).join(docs, "doc_id").selectExpr(
+        "doc_id", "license", "substring(text, start + 1, end - start) AS named").collect()
+    assert {k: sorted(r.license for r in found if r.doc_id == k) for k in rows} == rows
+    assert all(r.named == r.license for r in found if " OR " in r.doc_id)

@@ -17,6 +17,7 @@ from claimcheck.functions.numbers import money_total
 from claimcheck.functions.text import unicode_normalise
 from claimcheck.operators.clean import KEY, cleaning_ctes
 from claimcheck.operators.claims import normalised_sql
+from claimcheck.operators.joins import join_large
 from claimcheck.session import materialize
 
 MOST_YEARS_APART = 1
@@ -46,7 +47,7 @@ def project_links(projects: DataFrame, years: int = MOST_YEARS_APART, share: flo
     right = rows.select(*columns)
     left = (rows.select(*columns).withColumn("Year", F.explode(F.sequence(F.col("Year") - years, F.col("Year") + years)))
             .withColumn("_range", F.explode(F.array("_range", F.col("_range") + 1))))
-    pairs = left.alias("l").join(right.alias("r"), ["recipient_code", "Year", "_range", "_word"])
+    pairs = join_large(left.alias("l"), right.alias("r"), ["recipient_code", "Year", "_range", "_word"])
     smaller, larger = F.col("l.USD_Commitment"), F.col("r.USD_Commitment")
     both = F.size(F.array_intersect("l.words", "r.words"))
     alike = both / (F.size("l.words") + F.size("r.words") - both)
@@ -60,19 +61,22 @@ def project_links(projects: DataFrame, years: int = MOST_YEARS_APART, share: flo
 def linked_groups(links: DataFrame) -> DataFrame:
     """(id, group): every id in ``links`` with the smallest id that it is linked to, directly or through others.
 
-    In each pass ids take the smallest group among their neighbours, and then
-    that group's own group, so long chains need few passes.
+    In each pass an id and the head of its group take the smallest group among
+    the id's neighbours, and then that group's own group, so long chains need
+    few passes.  Groups only ever fall, so their sum tells when none has changed.
     """
     both = materialize(links.select("a", "b").union(links.select("b", "a")))
     groups = materialize(both.groupBy(F.col("a").alias("id")).agg(F.least("a", F.min("b")).alias("group")))
-    while True:
-        near = (both.join(groups, both["b"] == groups["id"]).groupBy("a").agg(F.min("group").alias("near")))
-        lower = groups.join(near, groups["id"] == near["a"]).select("id", "group", F.least("group", "near").alias("low"))
-        onward = groups.select(F.col("id").alias("low"), F.col("group").alias("lowest"))
-        after = materialize(lower.join(onward, "low").select("id", F.col("group").alias("_before"), F.col("lowest").alias("group")))
-        groups = after.drop("_before")
-        if after.filter(F.col("group") != F.col("_before")).isEmpty():
-            return groups
+    before = None
+    while (now := groups.agg(F.sum(F.col("group").cast("decimal(38,0)"))).first()) != before:
+        before = now
+        near = join_large(both, groups, both["b"] == groups["id"]).groupBy("a").agg(F.min("group").alias("near"))
+        lower = (join_large(groups, near, groups["id"] == near["a"])
+                 .select(F.explode(F.array("id", "group")).alias("id"), F.least("group", "near").alias("low")))
+        lower = materialize(lower.groupBy("id").agg(F.min("low").alias("low")))
+        onward = lower.select(F.col("id").alias("low"), F.col("low").alias("group"))
+        groups = materialize(join_large(lower, onward, "low").select("id", "group"))
+    return groups
 
 
 def co_reported_projects(clean: DataFrame) -> DataFrame:
@@ -87,12 +91,12 @@ def co_reported_projects(clean: DataFrame) -> DataFrame:
     links = materialize(project_links(projects))
     best = (links.select(F.col("a").alias("id"), "similarity").union(links.select("b", "similarity"))
             .groupBy("id").agg(F.max("similarity").alias("best_similarity")))
-    members = materialize(projects.select("id", *KEY, "donor_code").join(linked_groups(links), "id").join(best, "id"))
+    members = materialize(join_large(join_large(projects.select("id", *KEY, "donor_code"), linked_groups(links), "id"), best, "id"))
     # the smallest title of the largest amount leads
     groups = members.groupBy("group").agg(
         F.count(F.lit(1)).alias("group_projects"), money_total("USD_Commitment").alias("_money"),
         F.min(F.struct((-F.col("USD_Commitment")).alias("less"), F.col("ProjectTitle").alias("title"))).alias("_lead"))
-    return members.join(groups, "group").select(
+    return join_large(members, groups, "group").select(
         "group", *KEY, "donor_code", "best_similarity", "group_projects", F.col("_lead.title").alias("lead_title"),
         (-F.col("_lead.less")).alias("lead_commitment"), (F.col("_money") + F.col("_lead.less")).alias("excess_commitment"))
 

@@ -35,3 +35,12 @@ def test_long_chains_and_no_links(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(60)], "a bigint, b bigint")
     assert {r["group"] for r in CR.linked_groups(chain).collect()} == {0}
     assert CR.linked_groups(chain.limit(0)).collect() == []
+
+
+def test_growing_tables_are_not_broadcast(spark, capsys):
+    projects = spark.createDataFrame([(i, i % 2, 1, 2020, 100.0, ["solar", "road"]) for i in range(6)],
+                                     "id bigint, donor_code bigint, recipient_code bigint, Year int, USD_Commitment double, words array<string>")
+    links = CR.project_links(CR.materialize(projects))
+    assert links.count() == 9
+    links.explain()
+    assert "Broadcast" not in capsys.readouterr().out

@@ -209,7 +209,9 @@ def flag_cutoff(docs: DataFrame, params: Params = DEFAULT) -> tuple[M.TextModel
         return None, None
     parts = (validation.withColumn("part", F.lit("validation"))
              .unionByName(split.filter("split = 'test'").withColumn("part", F.lit("test"))))
-    table = materialize(cutoff_table(model.probability(parts)))
+    # written first, or the model would score a project again for each of the 99 cut-offs
+    scored = materialize(model.probability(parts).select("part", "text_label", "probability"))
+    table = materialize(cutoff_table(scored))
     best = (table.filter("part = 'validation'").orderBy(F.desc("f2"), "cutoff_percent").limit(1)
             .select(F.col("cutoff_percent").alias("best")))
     return model, table.crossJoin(best).withColumn("chosen", F.col("cutoff_percent") == F.col("best")).drop("best")

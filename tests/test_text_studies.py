@@ -83,6 +83,20 @@ def test_cutoffs_equal_direct_counts(spark):
         assert abs(r["f2"] - 5 * hits / (4 * positives + len(flagged))) < 1e-12
 
 
+def test_each_project_is_scored_once_for_all_cutoffs(spark, monkeypatch, capsys):
+    count = TS.cutoff_table
+
+    def explained(scored):
+        scored.explain()
+        return count(scored)
+
+    monkeypatch.setattr(TS, "cutoff_table", explained)
+    rows = [(*t[:2], int(t[3]), t[2]) for t in _texts(200)]
+    TS.flag_cutoff(spark.createDataFrame(rows, f"{KEYS}, text_label int, terms array<string>"))
+    plan = capsys.readouterr().out
+    assert "probability" in plan and "UDF" not in plan
+
+
 def test_one_cutoff_is_chosen_by_validation(spark, sf001):
     table = studies.flag_cutoff(spark, sf001)
     best = table.filter("part = 'validation'").orderBy(F.desc("f2"), "cutoff_percent").first()["cutoff_percent"]

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from claimcheck.config import DEFAULT, Params
 from claimcheck.operators.features import INFLATION_FEATURES, with_model_label
-from claimcheck.operators.selection import hash_rank, stratified_quotas
+from claimcheck.operators.selection import hash_rank, mark_lowest, stratified_quotas
 from claimcheck.operators.text_vectors import DOC_KEY, feature_stages, vocabulary_list
 from claimcheck.session import materialize, side_by_side
 
@@ -53,11 +53,8 @@ def stratified_split(df: DataFrame, label: str = "text_label",
     if not counts:
         return df.withColumn("split", F.lit(None).cast("string"))
     quota = stratified_quotas(counts, params.test_share)
-    q = F.create_map(*[x for c, n in quota.items() for x in (F.lit(c), F.lit(n))])
-    ranked = hash_rank(df, [label], key, params.seed, out="_rank")
-    return (ranked.withColumn("split", F.when(F.col("_rank") < q[F.col(label)], "test")
-                              .otherwise("train"))
-            .drop("_rank"))
+    marked = mark_lowest(df, label, quota, key, params.seed, "_test")
+    return marked.withColumn("split", F.when(F.col("_test"), "test").otherwise("train")).drop("_test")
 
 
 def assign_folds(df: DataFrame, label: str = "text_label",
@@ -124,8 +121,9 @@ class TextModel:
         return TextModel(pm, terms)
 
     def probability(self, docs: DataFrame, out: str = "probability") -> DataFrame:
-        """Adds the positive-class probability; ``docs`` needs ``terms``."""
-        scored = self.pipeline.transform(docs)
+        """Adds the positive-class probability; ``docs`` needs ``terms``, or the vectors of ``with_features``."""
+        ready = "_features" in docs.columns
+        scored = (self.pipeline.stages[-1] if ready else self.pipeline).transform(docs)
         return (scored.withColumn(out, vector_to_array(F.col("_prob"))[1])
                 .drop("_tf", "_tfidf", "_features", "_raw", "_prob", "_pred"))
 
@@ -219,19 +217,37 @@ def balanced_regression(rows: int, params: Params = DEFAULT, inverse_strength: f
                               maxIter=max_iter or params.lr_max_iter, tol=1e-6)
 
 
+def with_features(docs: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Adds ``_features``, the text model's TF-IDF vectors; ``docs`` as it is if there are no terms."""
+    terms, idf, _ = vocabulary_list(vocab)
+    return PipelineModel(feature_stages(terms, idf)).transform(docs).drop("_tf", "_tfidf") if terms else docs
+
+
+def fit_regression(train: DataFrame, stages: list, label: str = "text_label", params: Params = DEFAULT,
+                   inverse_strength: float | None = None, max_iter: int | None = None) -> PipelineModel | None:
+    """``stages``, which lead to ``_features``, and the regression fitted after them; None for one class."""
+    counts = label_counts(train, label)
+    if len(counts) < 2:
+        return None
+    lr = balanced_regression(sum(counts.values()), params, inverse_strength, max_iter)
+    data = class_weights(train, label, counts).withColumn("_label", F.col(label).cast("double"))
+    return Pipeline(stages=[*stages, lr]).fit(fewer_waves(data))
+
+
 def fit_text_model(train: DataFrame, vocab: DataFrame, label: str = "text_label",
                    params: Params = DEFAULT, inverse_strength: float | None = None,
                    max_iter: int | None = None) -> TextModel | None:
-    """Fit on ``train`` (needs ``terms`` and the label); None for one class."""
+    """Fit on ``train``; None for one class.
+
+    It needs the label and ``terms``, or the vectors that ``with_features``
+    makes with the same vocabulary.
+    """
     terms, idf, _ = vocabulary_list(vocab)
-    counts = label_counts(train, label)
-    if len(counts) < 2 or not terms:
+    if not terms:
         return None
-    lr = balanced_regression(sum(counts.values()), params, inverse_strength, max_iter)
     stages = feature_stages(terms, idf)
-    data = class_weights(train, label, counts).withColumn("_label", F.col(label).cast("double"))
-    model = Pipeline(stages=[*stages, lr]).fit(fewer_waves(data))
-    return TextModel(model, terms)
+    fitted = fit_regression(train, [] if "_features" in train.columns else stages, label, params, inverse_strength, max_iter)
+    return TextModel(PipelineModel([*stages, fitted.stages[-1]]), terms) if fitted else None
 
 
 def evaluate_text_model(model: TextModel | None, test: DataFrame,
@@ -250,8 +266,8 @@ def text_model_train(docs: DataFrame, vocab: DataFrame, params: Params = DEFAULT
     Returns the model (None when the labels have one class) and the one-row
     metrics (train_rows, test_rows, positives_test, auc).
     """
-    split = stratified_split(docs, label, params=params)
-    split = split.persist()
+    columns = [c for c in (*DOC_KEY, label, "terms", "_features") if c in docs.columns]
+    split = stratified_split(docs.select(*columns), label, params=params).persist()
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
     model = fit_text_model(train, vocab, label, params)

@@ -5,8 +5,7 @@ Terms: lower-cased text split into runs of two or more word characters
 by the pairs of adjacent remaining tokens.  Tokenising, stop-word removal and
 pairing are MLlib transformers (JVM, row-local).
 
-Term counts per document are computed inside the row (a sort of the
-document's own terms), so the only shuffle of the
+Repeats within a document are found inside the row, so the only shuffle of the
 vocabulary is one grouped count per term, combined map-side.  TF-IDF uses
 idf = ln((1 + N) / (1 + df)) + 1 and L2 normalisation per document.
 """
@@ -43,43 +42,6 @@ def with_terms(df: DataFrame, text_col: str = "combined_text", out: str = "terms
             .drop("_tokens", "_kept", "_pairs"))
 
 
-def with_term_counts(docs: DataFrame, terms: str = "terms", out: str = "counts") -> DataFrame:
-    """Adds ``out``: the distinct terms of each document with their counts.
-
-    Row-local: the terms are sorted; a run of equal terms starts where a term
-    differs from its predecessor, and its count is the distance to the next
-    run start.  The sorted terms and the run starts are their own columns,
-    since an expression used inside a lambda is evaluated again for every
-    element.  Cost is one sort of the document's terms, so long texts stay
-    cheap.
-    """
-    s, st = F.col("_sorted"), F.col("_starts")
-    n = F.size(s)
-    return (docs
-            .withColumn("_sorted", F.sort_array(F.col(terms)))
-            .withColumn("_starts", F.filter(
-                F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-                lambda i: (i <= n) & ((i == 1) | (F.try_element_at(s, i)
-                                                != F.try_element_at(s, i - 1)))))
-            .withColumn(out, F.transform(st, lambda b, j: F.struct(
-                F.try_element_at(s, b).alias("term"),
-                (F.coalesce(F.try_element_at(st, j + 2), n + 1) - b).alias("tf"))))
-            .drop("_sorted", "_starts"))
-
-
-def term_rows(docs: DataFrame, key) -> DataFrame:
-    """One row (key..., e) per distinct term of a document, e = (term, tf).
-
-    ``explode_outer`` keeps Catalyst from inferring a non-empty filter on the
-    counts and pushing the whole count expression below its own projections,
-    which would evaluate it again inside every lambda call; the empty
-    documents' null rows are dropped after the generator instead.
-    """
-    return (with_term_counts(docs)
-            .select(*key, F.explode_outer("counts").alias("e"))
-            .filter(F.col("e").isNotNull()))
-
-
 def vocabulary(docs: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Kept terms: in >= min_doc_freq documents and <= max share of them,
     the ``vocab_size`` most frequent (ties by term), indexed in term order.
@@ -88,10 +50,7 @@ def vocabulary(docs: DataFrame, params: Params = DEFAULT) -> DataFrame:
     index window then runs over at most ``vocab_size`` rows.
     """
     n_docs = docs.agg(F.count(F.lit(1)).alias("n_docs"))
-    per_term = (term_rows(docs, ())
-                .groupBy(F.col("e.term").alias("term"))
-                .agg(F.count(F.lit(1)).alias("doc_freq"),
-                     F.sum("e.tf").cast("long").alias("total_count")))
+    per_term = term_counts(docs)
     cand = (per_term.crossJoin(n_docs)
             .filter((F.col("doc_freq") >= params.min_doc_freq)
                     & (F.col("doc_freq") <= F.lit(params.max_doc_freq_share) * F.col("n_docs"))))
@@ -101,10 +60,18 @@ def vocabulary(docs: DataFrame, params: Params = DEFAULT) -> DataFrame:
                       "doc_freq", "total_count", "n_docs")
 
 
-def term_counts(docs: DataFrame, by: str) -> DataFrame:
-    """(by, term, doc_freq, total_count): documents of each group with a term, and its occurrences there."""
-    return (term_rows(docs, (by,)).groupBy(by, F.col("e.term").alias("term"))
-            .agg(F.count(F.lit(1)).alias("doc_freq"), F.sum("e.tf").cast("long").alias("total_count")))
+def term_counts(docs: DataFrame, *by: str) -> DataFrame:
+    """(by..., term, doc_freq, total_count): documents of each group with a term, and its occurrences there.
+
+    A document gives its terms twice, once all of them and once without
+    repeats.  ``explode_outer`` keeps Catalyst from inferring a filter that
+    would make the terms a second time; the null rows of documents without
+    terms are dropped after it.
+    """
+    once = F.stack(F.lit(2), F.lit(0), F.col("terms"), F.lit(1), F.array_distinct("terms")).alias("once", "terms")
+    return (docs.select(*by, once).select(*by, "once", F.explode_outer("terms").alias("term"))
+            .filter(F.col("term").isNotNull()).groupBy(*by, "term")
+            .agg(F.sum("once").alias("doc_freq"), F.sum(1 - F.col("once")).alias("total_count")))
 
 
 def group_vocabularies(counts: DataFrame, sizes: DataFrame, by: str, params: Params = DEFAULT) -> DataFrame:

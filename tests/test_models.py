@@ -79,6 +79,16 @@ def test_text_model_learns_the_rule(spark, sf001):
     assert 0.0 <= lo_hi[0] <= lo_hi[1] <= 1.0
 
 
+def test_scoring_reads_the_vectors_of_the_fit(spark, sf0001, monkeypatch):
+    training.text_model_train(spark, sf0001)
+    direct = M.TextModel.load(training.model_dir(spark, sf0001, DEFAULT, "text")).probability(
+        training.documents(spark, sf0001)).select(*training.KEY, "probability")
+    want = {r[:2]: r[2] for r in direct.collect()}
+    monkeypatch.setattr(training.TV, "with_terms", None)
+    got = {r[:2]: r[2] for r in training.text_model_scores(spark, sf0001).collect()}
+    assert got.keys() == want.keys() and all(math.isclose(got[k], want[k]) for k in want)
+
+
 def test_isolation_forest_rate_and_repeatability(spark):
     rnd = random.Random(5)
     rows = [(f"k{i}", [rnd.gauss(0, 1) for _ in range(3)] + [rnd.choice([0.0, 1.0])])

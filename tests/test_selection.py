@@ -54,6 +54,17 @@ def test_hash_rank_ignores_partitioning(spark):
     assert sorted(a.collect()) == sorted(b.collect())
 
 
+@pytest.mark.parametrize("bits", [2, 16])
+def test_lowest_rows_are_those_of_the_lowest_ranks(spark, bits):
+    df = spark.createDataFrame([(i % 3, f"k{i}") for i in range(600)], "g int, key string")
+    quota = {0: 57, 1: 0, 2: 200}
+    got = SEL.mark_lowest(df, "g", quota, ["key"], 42, "low", bits).filter("low").collect()
+    ranked = SEL.hash_rank(df, ["g"], ["key"], seed=42).collect()
+    assert sorted((r["g"], r["key"]) for r in got) == sorted((r["g"], r["key"]) for r in ranked if r["hash_rank"] < quota[r["g"]])
+    twins = spark.createDataFrame([(0, "same")] * 10, "g int, key string")
+    assert SEL.mark_lowest(twins, "g", {0: 4}, ["key"], 42, "low", bits).filter("low").count() == 4
+
+
 @pytest.mark.parametrize("counts", [{0: 3621, 1: 206}, {0: 5, 1: 5}, {0: 1, 1: 1, 2: 1},
                                     {0: 7}])
 def test_stratified_quotas(counts):

@@ -144,22 +144,32 @@ def retraining_backtest(docs: DataFrame, params: Params = DEFAULT) -> DataFrame:
 
     ``docs`` has ``Year``, ``text_label`` and ``terms``.  Terms are counted
     once for each year; a year's vocabulary adds up the counts before it.
+    Each project becomes one vector of the terms of all vocabularies, in which
+    a year's model gives those outside its own vocabulary no weight.
     """
-    rows = materialize(docs.filter(F.col("Year").isNotNull()).select("Year", "text_label", "terms").hint("rebalance", "Year"))
-    found = {(r["Year"], r["text_label"]): r["n"] for r in
-             rows.groupBy("Year", "text_label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    years = sorted({year for year, _ in found})[1:]
+    dated = docs.filter(F.col("Year").isNotNull())
+    years = sorted(r["Year"] for r in dated.select("Year").distinct().collect())[1:]
     later = F.explode(F.filter(F.lit(years).cast("array<int>"), lambda y: y > F.col("Year"))).alias("test_year")
-    terms = (term_counts(rows, "Year").select("term", "doc_freq", "total_count", later).groupBy("test_year", "term")
+    terms = (term_counts(dated, "Year").select("term", "doc_freq", "total_count", later).groupBy("test_year", "term")
              .agg(F.sum("doc_freq").alias("doc_freq"), F.sum("total_count").alias("total_count")))
-    sizes = rows.select(later).groupBy("test_year").agg(F.count(F.lit(1)).alias("n_docs"))
+    sizes = dated.select(later).groupBy("test_year").agg(F.count(F.lit(1)).alias("n_docs"))
     vocabularies = materialize(group_vocabularies(terms, sizes, "test_year", params))
+    known = sorted(r["term"] for r in vocabularies.select("term").distinct().collect())
+    counted = (feature_stages(known, [1.0] * len(known))[0].transform(dated) if known
+               else dated.withColumn("_tf", F.lit(None).cast("int")))
+    rows = materialize(counted.select("Year", "text_label", "_tf").hint("rebalance", "Year"))
+    found = {(r["Year"], r["text_label"]): r["n"] for r in
+             rows.groupBy("Year", "text_label").agg(F.count(F.lit(1)).alias("n")).collect()}
 
     def judge(year: int) -> tuple:
         def count(years_in, labels=(0, 1)) -> int:
             return sum(n for (y, label), n in found.items() if years_in(y) and label in labels)
 
-        model = M.fit_text_model(rows.filter(F.col("Year") < year), vocabularies.filter(F.col("test_year") == year), params=params)
+        own, idf, _ = vocabulary_list(vocabularies.filter(F.col("test_year") == year))
+        weights = dict(zip(own, idf))
+        stages = feature_stages(known, [weights.get(term, 0.0) for term in known])[1:] if own else []
+        fitted = M.fit_regression(rows.filter(F.col("Year") < year), stages, params=params) if own else None
+        model = M.TextModel(fitted, known) if fitted else None
         return (year, count(lambda y: y < year), count(lambda y: y < year, (1,)), count(lambda y: y == year),
                 count(lambda y: y == year, (1,)), M.evaluate_text_model(model, rows.filter(F.col("Year") == year)))
 

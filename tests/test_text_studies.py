@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from claimcheck.config import MARKER_COLUMNS
 from claimcheck.operators import models as M
 from claimcheck.operators import text_studies as TS
+from claimcheck.operators.text_vectors import vocabulary
 from claimcheck.plans import studies
 
 KEYS = "ProjectTitle string, USD_Commitment double"
@@ -57,6 +58,19 @@ def test_later_years_leave_a_year_alone(spark):
         assert got[year]["train_projects"] + got[year]["test_projects"] == got[year + 1]["train_projects"]
 
 
+def test_yearly_models_share_one_set_of_vectors(spark, monkeypatch):
+    rows = [(2015 + i % 3, int(topic), terms + [f"only{2015 + i % 3}"]) for i, (_, _, terms, topic) in enumerate(_texts(450))]
+    docs = spark.createDataFrame(rows, "Year int, text_label int, terms array<string>")
+    read, fit = [], M.label_counts
+    monkeypatch.setattr(M, "label_counts", lambda df, label: read.append(df.columns) or fit(df, label))
+    got = {r["test_year"]: r["auc"] for r in TS.retraining_backtest(docs).collect()}
+    assert len(read) == 2 and not any("terms" in columns for columns in read)
+    for year, auc in got.items():
+        past = docs.filter(F.col("Year") < year)
+        own = M.fit_text_model(past, vocabulary(past))
+        assert abs(auc - M.evaluate_text_model(own, docs.filter(F.col("Year") == year))) < 1e-9
+
+
 def test_each_sector_gets_its_model(spark, tmp_path):
     sectors = [(1, "A"), (2, "B"), (None, None)]
     rows = [(*t[:2], *sectors[min(i % 5, 2)], int(t[3]) if i % 5 else int(i == 0), t[2]) for i, t in enumerate(_texts(500))]

@@ -107,9 +107,13 @@ def draw_samples(df: DataFrame, key: list[str], features: str, params: Params =
     share = min(1.0, factor * psi / max(n, 1))
     cut = int(-(2 ** 63) + share * (2 ** 64 - 1)) if share < 1.0 else 2 ** 63 - 1
     trees = F.sequence(F.lit(0), F.lit(params.forest_trees - 1))
+    row_hash = F.array(seeded_hash(key, params.seed))
     # the key is hashed once for each row (as a lambda's argument), then mixed with every tree's number
-    tagged = F.flatten(F.transform(F.array(seeded_hash(key, params.seed)), lambda row: F.transform(
+    tagged = F.flatten(F.transform(row_hash, lambda row: F.transform(
         trees, lambda t: F.struct(t.alias("tree"), F.xxhash64(row, t).alias("h")))))
+    # the least of a row's hashes tells whether any tree may take it: few rows of a large table need them one by one
+    df = df.filter(F.exists(row_hash, lambda row: F.least(
+        F.lit(2 ** 63 - 1), *[F.xxhash64(row, F.lit(t)) for t in range(params.forest_trees)]) <= F.lit(cut)))
     picked = F.filter(tagged, lambda s: s["h"] <= F.lit(cut))
     # explode_outer: a plain explode would infer a non-empty filter that
     # computes every tree hash a second time below the projection
@@ -143,22 +147,29 @@ class Forest:
                                nd["left"].to_numpy(), nd["right"].to_numpy(),
                                nd["depth"].to_numpy().astype(float),
                                average_path(nd["size"].to_numpy())))
+        self.walks = [self._walk(*part) for part in self.parts]
         self.norm = float(average_path(np.array([sample]))[0]) or 1.0
 
+    @staticmethod
+    def _walk(feat, thr, left, right, depth, extra) -> tuple:
+        """(feature, threshold, children, path length) by node, and the number of steps to the deepest leaf.
+
+        The children of node i stand at 2i (right) and 2i + 1 (left).  A leaf is
+        its own child, so all rows can take the same number of steps.
+        """
+        leaf, own = feat < 0, np.arange(len(feat))
+        kids = np.stack([np.where(leaf, own, right), np.where(leaf, own, left)], axis=1).ravel()
+        return np.where(leaf, 0, feat).astype(np.int64), thr, kids.astype(np.int64), depth + extra, int(depth.max())
+
     def scores(self, x: np.ndarray) -> np.ndarray:
         total = np.zeros(len(x))
-        rows = np.arange(len(x))
-        for feat, thr, left, right, depth, extra in self.parts:
+        columns, rows = np.ascontiguousarray(x.T).ravel(), np.arange(len(x))
+        for feat, thr, kids, length, steps in self.walks:
+            start = feat * len(x)
             at = np.zeros(len(x), dtype=np.int64)
-            while True:
-                f = feat[at]
-                inner = f >= 0
-                if not inner.any():
-                    break
-                r = rows[inner]
-                go_left = x[r, f[inner]] < thr[at[inner]]
-                at[inner] = np.where(go_left, left[at[inner]], right[at[inner]])
-            total += depth[at] + extra[at]
+            for _ in range(steps):
+                at = kids[2 * at + (columns[start[at] + rows] < thr[at])]
+            total += length[at]
         mean = total / max(len(self.parts), 1)
         return np.power(2.0, -mean / self.norm)
 
@@ -230,9 +241,9 @@ def score_rows(df: DataFrame, nodes: DataFrame, key: list[str],
 
     def apply(batches):
         for pdf in batches:
-            x = np.array(pdf[features].tolist(), dtype=float).reshape(len(pdf), -1)
             res = pdf[key].copy()
-            res["anomaly_score"] = forest.scores(x) if len(pdf) else np.zeros(0)
+            res["anomaly_score"] = (forest.scores(np.concatenate(pdf[features].tolist()).astype(float).reshape(len(pdf), -1))
+                                    if len(pdf) else np.zeros(0))
             yield res
     return df.select(*cols).mapInPandas(apply, out_schema)
 

@@ -6,6 +6,8 @@ import json
 import math
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,6 +116,39 @@ def test_tree_samples_have_the_requested_size(spark):
     assert len(sizes) == 100 and set(sizes.values()) == {256}
 
 
+def test_samples_are_the_rows_of_least_hash(spark):
+    df = spark.createDataFrame([(f"k{i}", [float(i)]) for i in range(3000)], "k string, f array<double>")
+    params = DEFAULT.but(forest_trees=7, forest_sample=20)
+    drawn = IF.draw_samples(df, ["k"], "f", params)
+    # rows that no tree takes go before their hashes are listed tree by tree
+    assert "Filter exists(" in drawn._jdf.queryExecution().optimizedPlan().toString()
+    got = {}
+    for r in drawn.collect():
+        got.setdefault(r["tree"], set()).add(r["f"][0])
+    row = SEL.seeded_hash(["k"], params.seed)
+    for tree in range(7):
+        first = df.orderBy(F.xxhash64(row, F.lit(tree))).limit(20).collect()
+        assert got[tree] == {r["f"][0] for r in first}
+
+
+def test_forest_scores_equal_single_walks():
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(200, 3))
+    nodes = pd.DataFrame([(tree, *node) for tree in range(5) for node in IF.grow_tree(points[tree * 30:tree * 30 + 40], rng, 6)],
+                         columns=IF.NODE_SCHEMA.names)
+    forest = IF.Forest(nodes, 40)
+
+    def length(tree: int, point: np.ndarray) -> float:
+        rows = nodes[nodes["tree"] == tree].set_index("node")
+        at = rows.loc[0]
+        while at["feature"] >= 0:
+            at = rows.loc[at["left"] if point[int(at["feature"])] < at["threshold"] else at["right"]]
+        return at["depth"] + float(IF.average_path(np.array([at["size"]]))[0])
+
+    want = [2.0 ** (-sum(length(tree, p) for tree in range(5)) / 5 / forest.norm) for p in points]
+    assert np.allclose(forest.scores(points), want, rtol=1e-12)
+
+
 def test_approx_flag_error_bound(spark, sf001):
     clean = training.cleaned(spark, sf001)
     approx = FE.approx_low_investment_flag(clean)

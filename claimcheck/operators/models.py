@@ -254,7 +254,8 @@ def evaluate_text_model(model: TextModel | None, test: DataFrame,
                         label: str = "text_label") -> float | None:
     if model is None:
         return None
-    scored = model.probability(test)
+    # the AUC takes several passes: they read the scores, not the vectors
+    scored = materialize(model.probability(test).select("probability", label))
     auc, _, _ = binary_auc(scored, "probability", label)
     return auc
 
@@ -263,11 +264,14 @@ def text_model_train(docs: DataFrame, vocab: DataFrame, params: Params = DEFAULT
                      label: str = "text_label") -> tuple[TextModel | None, DataFrame]:
     """Fit on the train split, evaluate on the test split.
 
+    ``docs`` should be a written table, as it is read several times.  It isn't
+    cached: the optimiser keeps its own copy of the training rows in memory,
+    and a second one would push that to disk, from where every step reads it.
     Returns the model (None when the labels have one class) and the one-row
     metrics (train_rows, test_rows, positives_test, auc).
     """
     columns = [c for c in (*DOC_KEY, label, "terms", "_features") if c in docs.columns]
-    split = stratified_split(docs.select(*columns), label, params=params).persist()
+    split = stratified_split(docs.select(*columns), label, params=params)
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
     model = fit_text_model(train, vocab, label, params)
@@ -279,7 +283,6 @@ def text_model_train(docs: DataFrame, vocab: DataFrame, params: Params = DEFAULT
         .alias("positives_test"))
     metrics = docs.sparkSession.createDataFrame(
         [(*counts.first(), auc)], "train_rows bigint, test_rows bigint, positives_test bigint, auc double")
-    split.unpersist()
     return model, metrics
 
 

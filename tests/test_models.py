@@ -149,6 +149,19 @@ def test_forest_scores_equal_single_walks():
     assert np.allclose(forest.scores(points), want, rtol=1e-12)
 
 
+def test_training_rows_are_not_cached_twice(spark, sf0001, monkeypatch):
+    """The optimiser keeps its own copy, so the rows that it gets come from no cache."""
+    docs = M.materialize(training.documents(spark, sf0001).select(*training.KEY, "text_label", "terms"))
+    seen = []
+
+    def fit(train, *_):
+        seen.append("InMemoryRelation" in train._jdf.queryExecution().withCachedData().toString())
+
+    monkeypatch.setattr(M, "fit_text_model", fit)
+    M.text_model_train(docs, training.TV.vocabulary(docs))
+    assert seen == [False]
+
+
 def test_approx_flag_error_bound(spark, sf001):
     clean = training.cleaned(spark, sf001)
     approx = FE.approx_low_investment_flag(clean)

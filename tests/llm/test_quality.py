@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
@@ -8,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from claimcheck.llm.quality import COUNTS, grams, judge_quality, kneser_ney, text_counts
+from claimcheck.llm.quality import (COUNTS, PLACE_WORDS, grams, judge_quality, kneser_ney, measure, text_counts,
+                                    train_model)
 
 
 def plain_counts(text: str) -> tuple[int, ...]:
@@ -63,6 +65,38 @@ def test_shuffled_words_go(spark):
     assert found.filter("doc_id % 10 = 0").count() > 30 and wrong == []
 
 
+def plain_order(texts: list[str]) -> list[tuple[int, float | None]]:
+    """Pairs that other texts have as well, and by how many nats they are more usual than the reversed ones."""
+    counts = [plain_counts(text) for text in texts]
+    pairs = [[pair for pair in zip(text.split(), text.split()[1:]) if pair[0] != pair[1]]
+             if n_words >= 50 and 2 * repeated <= n_words else [] for text, (n_words, *_, repeated) in zip(texts, counts)]
+    own = [Counter(held if 10 * symbols <= n_words else ()) for held, (n_words, _, symbols, *_) in zip(pairs, counts)]
+    total = sum(own, Counter())
+    out = []
+    for of_text, held in zip(pairs, own):
+        seen = [(total[a, b] - held[a, b], total[b, a] - held[b, a]) for a, b in of_text]
+        gains = [math.log((as_is + 1) / (turned + 1)) for as_is, turned in seen if as_is + turned]
+        out.append((len(gains), sum(gains) / len(gains) if gains else None))
+    return out
+
+
+def test_every_pair_of_words_counts(spark):
+    """Words made up for the test, 6,000 different ones, most of them rare."""
+    draw = random.Random(3)
+    texts = [" ".join(f"w{int(6000 ** draw.random())}" for _ in range(draw.randint(40, 400))) for _ in range(300)]
+    texts += [texts[0], "", "same " * 60, texts[1] + " #" * 90, "none of these are known", "w1 w2", "w2 w1"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").selectExpr("*", "'en' AS lang")
+    model, n_words = train_model(docs)
+    assert n_words == sum(len(text.split()) for text in texts)
+    want = plain_order(texts)
+    for spread in (n_words, 40 * PLACE_WORDS):
+        found = {r.doc_id: r for r in measure(docs, model, spread).collect()}
+        assert [found[i].n_known_pairs for i in range(len(texts))] == [n for n, _ in want]
+        for number, (_, gain) in enumerate(want):
+            got = found[number].order_gain
+            assert got == gain or abs(got - gain) < 1e-5
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, None, 1), (1, "", "en", 1), (None, "few words", None, 2)],
                                  "doc_id int, text string, lang string, n_words int")
